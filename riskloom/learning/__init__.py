@@ -3,5 +3,3 @@
 Learners take pooled rows of `split`, `sk_id_curr`, `target` and their inputs, which for trees and
 networks are one array column named `features`.
 """
-
-FEATURES = "features"

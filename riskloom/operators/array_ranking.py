@@ -1,0 +1,141 @@
+"""RankGauss for tables with hundreds of columns, kept as one array per row.
+
+`ranking.rank_gauss` sorts one Spark row per cell. Here the cells travel in packed bundles, which
+gives the same result at about a tenth of the cost:
+
+1. A sample cuts each column's order by value and id into slices of bounded size. As the id is part
+   of the order, a value that most rows share is cut like any other range.
+2. Tasks bundle their cells by column and slice, and a shuffle brings each slice to one task.
+3. That task sorts the slice. The bundles also say how many cells precede it, so ranks are exact.
+4. A second shuffle returns the scaled cells to tiles of rows, where the arrays are rebuilt.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from riskloom.functions.gaussian import gauss_of_ranks
+from riskloom.operators.arrays import as_list_array, as_matrix
+
+SLICE_CELLS = 8_000_000
+TILE_CELLS = 8_000_000
+SAMPLES_PER_SLICE = 20
+MAX_SAMPLE_CELLS = 64_000_000
+
+_BUNDLES = "part int, column int, preceding bigint, ids binary, values binary"
+
+
+def rank_gauss_arrays(
+    df: DataFrame, key: str, values: str, width: int, slice_cells: int = SLICE_CELLS
+) -> DataFrame:
+    """Scale each position of a float array by its rank over all rows, ties in order of `key`.
+
+    `key` is a unique bigint. Returns the key and the scaled array under the name `values`.
+    """
+    rows = df.selectExpr(key, f"CAST({values} AS array<float>) AS {values}")
+    context = df.sparkSession.sparkContext
+    n_rows, cores = rows.count(), context.defaultParallelism
+    slices = max(ceil(n_rows / slice_cells), ceil(cores / width))
+    tiles = cores * max(1, ceil(n_rows * width / TILE_CELLS / cores))
+    cuts = context.broadcast(_sample_cuts(rows, n_rows, width, slices))
+    return (
+        rows.mapInArrow(partial(_bundle_by_slice, cuts=cuts), _BUNDLES)
+        .repartition(tiles, "column", "part")
+        .groupBy("column", "part")
+        .applyInArrow(lambda bundles: _scale_slice(bundles, n_rows, tiles), _BUNDLES)
+        .repartitionById(tiles, "part")
+        .groupBy("part")
+        .applyInArrow(lambda bundles: _rebuild_tile(bundles, width, [key, values]), rows.schema)
+    )
+
+
+def _sample_cuts(
+    rows: DataFrame, n_rows: int, width: int, slices: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per column, the values and ids at which its slices end. They affect only the balance."""
+    wanted = min(SAMPLES_PER_SLICE * (slices - 1), MAX_SAMPLE_CELLS // width)
+    sample = rows.sample(min(wanted / max(n_rows, 1), 1.0), seed=1).limit(2 * wanted).toArrow()
+    if sample.num_rows == 0:
+        return np.empty((width, 0), "f4"), np.empty((width, 0), "i8")
+    values = as_matrix(sample[1].combine_chunks()).T
+    ids = np.broadcast_to(sample[0].to_numpy(), values.shape)
+    chosen = np.lexsort((ids, values))[:, np.arange(1, slices) * sample.num_rows // slices]
+    return np.take_along_axis(values, chosen, 1), np.take_along_axis(ids, chosen, 1)
+
+
+def _bundle_by_slice(
+    batches: Iterator[pa.RecordBatch], cuts: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        batch = batch.sort_by(batch.schema.names[0])
+        ids, columns = batch[0].to_numpy(), np.ascontiguousarray(as_matrix(batch[1]).T)
+        yield pa.concat_batches(
+            _bundles(_slice_of(values, ids, *cut), len(cut[0]) + 1, column, ids, values)
+            for column, (values, *cut) in enumerate(zip(columns, *cuts.value))
+        )
+
+
+def _slice_of(
+    values: np.ndarray, ids: np.ndarray, cut_values: np.ndarray, cut_ids: np.ndarray
+) -> np.ndarray:
+    """How many cuts precede each cell, by value and then id."""
+
+    def place(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        by_value = cut_values.searchsorted(values) + cut_values.searchsorted(values, "right")
+        return by_value * (len(cut_ids) + 1) + np.sort(cut_ids).searchsorted(ids)
+
+    return place(cut_values, cut_ids).searchsorted(place(values, ids))
+
+
+def _scale_slice(bundles: pa.Table, n_rows: int, tiles: int) -> pa.Table:
+    ids, values = _unbundle(bundles["ids"], "i8"), _unbundle(bundles["values"], "f4")
+    by_id = ids.argsort(kind="stable")
+    ids, values = ids[by_id], values[by_id]
+    ranks = bundles["preceding"].to_numpy().sum() + np.arange(len(ids))
+    values[values.argsort(kind="stable")] = gauss_of_ranks(ranks, n_rows)
+    # Fibonacci hashing spreads ids evenly, whatever pattern they follow.
+    tile = ((ids.view("u8") * np.uint64(0x9E3779B97F4A7C15)) >> 32) * np.uint64(tiles) >> 32
+    column = bundles["column"][0].as_py()
+    return pa.table(_bundles(tile.view("i8"), tiles, column, ids, values))
+
+
+def _rebuild_tile(bundles: pa.Table, width: int, names: list[str]) -> pa.Table:
+    cell_ids = _unbundle(bundles["ids"], "i8")
+    sizes = pc.binary_length(bundles["ids"]).to_numpy() // cell_ids.itemsize
+    columns = np.repeat(bundles["column"].to_numpy(), sizes)
+    ids = np.sort(cell_ids[columns == 0])
+    matrix = np.empty((width, len(ids)), "f4")
+    matrix[columns, ids.searchsorted(cell_ids)] = _unbundle(bundles["values"], "f4")
+    return pa.table([ids, as_list_array(matrix.T)], names)
+
+
+def _bundles(
+    part: np.ndarray, n_parts: int, column: int, ids: np.ndarray, values: np.ndarray
+) -> pa.RecordBatch:
+    """One bundle of a column's cells for every part, even an empty one."""
+    order = part.astype(np.min_scalar_type(n_parts)).argsort(kind="stable")
+    offsets = np.append(0, np.bincount(part, minlength=n_parts).cumsum())
+
+    def packed(cells: np.ndarray) -> pa.Array:
+        buffers = [(offsets * cells.itemsize).astype("i4"), cells[order]]
+        return pa.Array.from_buffers(pa.binary(), n_parts, [None, *map(pa.py_buffer, buffers)])
+
+    return pa.record_batch(
+        {
+            "part": np.arange(n_parts, dtype="i4"),
+            "column": np.full(n_parts, column, "i4"),
+            "preceding": offsets[:-1],
+            "ids": packed(ids),
+            "values": packed(values),
+        }
+    )
+
+
+def _unbundle(bundles: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(bundles.to_numpy()), dtype)

@@ -21,6 +21,10 @@ class DropList:
         """Whether the feature is to be left out."""
         return feature in self.names or any(text in feature for text in self.containing)
 
+    def keep(self, columns: Iterable[str]) -> list[str]:
+        """The columns whose features stay."""
+        return [column for column in columns if not self.matches(feature_name(column))]
+
     def unmatched(self, features: Sequence[str]) -> list[str]:
         """The entries that drop none of the features, which usually means a misspelling."""
         return [name for name in self.names if name not in features] + [

@@ -36,7 +36,7 @@ TRIAL = Settings(
     validation=Validation(runs=1),
     trees=replace(PRODUCTION.trees, max_trees=10, min_leaf_rows=64, bins=32),
     autoencoder=AutoencoderSettings((32, 32, 32), epochs=6, batch_size=64, learning_rate=0.003),
-    encoded_trees=replace(PRODUCTION.encoded_trees, max_trees=10, bins=32),
+    encoded_trees=replace(PRODUCTION.encoded_trees, max_trees=10, bins=16),
     encoded_net=NeuralSettings(
         (32, 32), max_epochs=15, batch_size=32, learning_rate=0.005, dropout=0.1
     ),

@@ -1,7 +1,7 @@
 """Helpers for running jobs: bounded results, small tables, caching and concurrent actions."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -16,6 +16,8 @@ from riskloom.errors import SizeError
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 10
 
+Action = Callable[[], Any]
+
 
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Collect a result that has to be small. A larger one is an error, never cut short."""
@@ -48,15 +50,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def concurrently(
-    spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_JOBS
-) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+@contextmanager
+def in_background(
+    spark: SparkSession, at_once: int = MAX_CONCURRENT_JOBS
+) -> Iterator[Callable[[Action], Future]]:
+    """Give a function that starts a Spark action. The block ends when all that it started have."""
 
-    def run(action: Callable[[], Any]) -> Any:
+    def run(action: Action) -> Any:
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         return action()
 
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
-        return [future.result() for future in futures]
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(run), action)
+
+
+def concurrently(
+    spark: SparkSession, actions: Iterable[Action], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with in_background(spark, at_once) as start:
+        futures = [start(action) for action in actions]
+    return [future.result() for future in futures]
