@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import clamp
-from riskloom.functions.names import Expressions, aliased, array_of, feature_name, literal, quoted
-from riskloom.functions.statistics import Spec, segment_statistics, statistics
+from riskloom.functions.names import (
+    Expressions,
+    aliased,
+    array_of,
+    choose,
+    feature_name,
+    literal,
+    quoted,
+)
+from riskloom.functions.statistics import Spec, statistics
 from riskloom.operators.joins import left_join_features, lookup_join, require_distinct_names
 
 # A quantile sketch of this accuracy misplaces a rank by at most 1 / accuracy of the group.
@@ -40,12 +48,11 @@ def roll_up_segments(
     df: DataFrame, key: str, spec: Spec, segments: Mapping[str, str | None]
 ) -> DataFrame:
     """One row per key and `segment`, empty segments included, with the statistics as doubles."""
-    wide = roll_up(df, key, segment_statistics(spec, segments))
-    rows = {
-        segment: {name: f"double({quoted(f'{segment}_{name}')})" for name in statistics(spec)}
-        for segment in segments
-    }
-    return wide.selectExpr(key, _as_rows("segment", rows))
+    member = choose("segment", {name: where or "true" for name, where in segments.items()})
+    rows = df.selectExpr("*", f"explode({array_of(map(literal, segments))}) AS segment")
+    rows = rows.where(f"{quoted(key)} IS NOT NULL").selectExpr("*", f"{member} AS _member")
+    found = {name: f"double({value})" for name, value in statistics(spec, "_member").items()}
+    return aggregate(rows, [key, "segment"], found)
 
 
 def summarize_columns(

@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from riskloom.functions.gaussian import gauss_of_ranks
-from riskloom.operators.arrays import as_list_array, as_matrix
+from riskloom.operators.arrays import as_list_array, as_matrix, bundle, chunks, unbundle
+from riskloom.runtime import task_count
 
 SLICE_CELLS = 8_000_000
 TILE_CELLS = 8_000_000
@@ -43,13 +44,14 @@ def rank_gauss_arrays(
     n_rows, cores = rows.count(), context.defaultParallelism
     slices = max(ceil(n_rows / slice_cells), ceil(cores / width))
     tiles = cores * max(1, ceil(n_rows * width / TILE_CELLS / cores))
+    tasks = task_count(df.sparkSession, tiles)
     cuts = context.broadcast(_sample_cuts(rows, n_rows, width, slices))
     return (
         rows.mapInArrow(partial(_bundle_by_slice, cuts=cuts), _BUNDLES)
-        .repartition(tiles, "column", "part")
+        .repartition(tasks, "column", "part")
         .groupBy("column", "part")
         .applyInArrow(lambda bundles: _scale_slice(bundles, n_rows, tiles), _BUNDLES)
-        .repartitionById(tiles, "part")
+        .repartitionById(tasks, "part")
         .groupBy("part")
         .applyInArrow(lambda bundles: _rebuild_tile(bundles, width, [key, values]), rows.schema)
     )
@@ -60,8 +62,9 @@ def _sample_cuts(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per column, the values and ids at which its slices end. They affect only the balance."""
     wanted = min(SAMPLES_PER_SLICE * (slices - 1), MAX_SAMPLE_CELLS // width)
-    sample = rows.sample(min(wanted / max(n_rows, 1), 1.0), seed=1).limit(2 * wanted).toArrow()
-    if sample.num_rows == 0:
+    share = min(wanted / max(n_rows, 1), 1.0)
+    sample = rows.sample(share, seed=1).limit(2 * wanted).toArrow() if wanted else None
+    if not sample:
         return np.empty((width, 0), "f4"), np.empty((width, 0), "i8")
     values = as_matrix(sample[1].combine_chunks()).T
     ids = np.broadcast_to(sample[0].to_numpy(), values.shape)
@@ -72,8 +75,8 @@ def _sample_cuts(
 def _bundle_by_slice(
     batches: Iterator[pa.RecordBatch], cuts: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        batch = batch.sort_by(batch.schema.names[0])
+    for chunk in chunks(batches):
+        batch = chunk.sort_by(chunk.schema.names[0])
         ids, columns = batch[0].to_numpy(), np.ascontiguousarray(as_matrix(batch[1]).T)
         yield pa.concat_batches(
             _bundles(_slice_of(values, ids, *cut), len(cut[0]) + 1, column, ids, values)
@@ -94,7 +97,7 @@ def _slice_of(
 
 
 def _scale_slice(bundles: pa.Table, n_rows: int, tiles: int) -> pa.Table:
-    ids, values = _unbundle(bundles["ids"], "i8"), _unbundle(bundles["values"], "f4")
+    ids, values = unbundle(bundles["ids"], "i8"), unbundle(bundles["values"], "f4")
     by_id = ids.argsort(kind="stable")
     ids, values = ids[by_id], values[by_id]
     ranks = bundles["preceding"].to_numpy().sum() + np.arange(len(ids))
@@ -102,16 +105,17 @@ def _scale_slice(bundles: pa.Table, n_rows: int, tiles: int) -> pa.Table:
     # Fibonacci hashing spreads ids evenly, whatever pattern they follow.
     tile = ((ids.view("u8") * np.uint64(0x9E3779B97F4A7C15)) >> 32) * np.uint64(tiles) >> 32
     column = bundles["column"][0].as_py()
-    return pa.table(_bundles(tile.view("i8"), tiles, column, ids, values))
+    returned = _bundles(tile.view("i8"), tiles, column, ids, values)
+    return pa.table(returned.filter(pc.binary_length(returned["ids"]).to_numpy() > 0))
 
 
 def _rebuild_tile(bundles: pa.Table, width: int, names: list[str]) -> pa.Table:
-    cell_ids = _unbundle(bundles["ids"], "i8")
+    cell_ids = unbundle(bundles["ids"], "i8")
     sizes = pc.binary_length(bundles["ids"]).to_numpy() // cell_ids.itemsize
     columns = np.repeat(bundles["column"].to_numpy(), sizes)
     ids = np.sort(cell_ids[columns == 0])
     matrix = np.empty((width, len(ids)), "f4")
-    matrix[columns, ids.searchsorted(cell_ids)] = _unbundle(bundles["values"], "f4")
+    matrix[columns, ids.searchsorted(cell_ids)] = unbundle(bundles["values"], "f4")
     return pa.table([ids, as_list_array(matrix.T)], names)
 
 
@@ -121,21 +125,12 @@ def _bundles(
     """One bundle of a column's cells for every part, even an empty one."""
     order = part.astype(np.min_scalar_type(n_parts)).argsort(kind="stable")
     offsets = np.append(0, np.bincount(part, minlength=n_parts).cumsum())
-
-    def packed(cells: np.ndarray) -> pa.Array:
-        buffers = [(offsets * cells.itemsize).astype("i4"), cells[order]]
-        return pa.Array.from_buffers(pa.binary(), n_parts, [None, *map(pa.py_buffer, buffers)])
-
     return pa.record_batch(
         {
             "part": np.arange(n_parts, dtype="i4"),
             "column": np.full(n_parts, column, "i4"),
             "preceding": offsets[:-1],
-            "ids": packed(ids),
-            "values": packed(values),
+            "ids": bundle(ids[order], offsets),
+            "values": bundle(values[order], offsets),
         }
     )
-
-
-def _unbundle(bundles: pa.ChunkedArray, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(bundles.to_numpy()), dtype)

@@ -5,7 +5,7 @@ several times slower than a loop over an array. Wide tables are therefore packed
 possible, and a list of names says which feature lies at which position.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import aliased, array_of, column_name, literal
 
+_CHUNK_BYTES = 64 << 20
+
 
 def float_array(expressions: Iterable[str]) -> str:
     """An expression that packs values into an array of 32-bit floats."""
@@ -52,3 +54,27 @@ def as_list_array(matrix: np.ndarray) -> pa.ListArray:
     cells = matrix.ravel()
     gaps = np.isnan(cells)
     return pa.ListArray.from_arrays(offsets, pa.array(cells, mask=gaps if gaps.any() else None))
+
+
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a task's batches into larger ones of bounded size, so that bundles get fuller."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _CHUNK_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def bundle(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Pack the numbers between each two offsets into one binary value, which shuffles cheaply."""
+    buffers = map(pa.py_buffer, [(offsets * numbers.itemsize).astype("i4"), numbers])
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
+def unbundle(bundles: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The numbers of all bundles, one bundle after the other."""
+    return np.frombuffer(b"".join(bundles.to_numpy()), dtype)

@@ -1,17 +1,26 @@
 """Checks on keys, links and gaps."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.errors import DataError
 from riskloom.functions.names import literal, quoted
-from riskloom.operators.aggregates import summarize_columns
+from riskloom.operators.aggregates import aggregate, summarize_columns
 from riskloom.operators.columns import feature_columns
 from riskloom.runtime import collect_bounded
 
 
+class Link(NamedTuple):
+    """Rows that refer to their parents through a column that both tables have."""
+
+    children: DataFrame
+    parents: DataFrame
+    key: str
+
+
 def require_key(df: DataFrame, key: Sequence[str], table: str) -> None:
     """Stop if a key value is null or occurs twice."""
     broken = " OR ".join(["count > 1", *(f"{quoted(column)} IS NULL" for column in key)])
@@ -44,28 +53,28 @@ def flag_completeness(df: DataFrame, strict: bool = False) -> DataFrame:
     return report
 
 
-def audit_link(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
-    """One row on how a table links to its parents: orphans, gaps, repeats and the largest key.
-
-    Rows are counted per distinct row and then per key, so a hot key is combined before any shuffle
-    brings it together.
-    """
-    copies = children.groupBy(*children.columns).agg(F.expr("count(1) AS _copies"))
-    per_key = (
-        copies.selectExpr(link, "_copies")
-        .unionByName(parents.selectExpr(link, "0L AS _copies"))
-        .groupBy(link)
-        .agg(
-            F.expr("sum(_copies) AS size"),
-            F.expr("count_if(_copies > 0) AS distinct_rows"),
-            F.expr("min(_copies) = 0 AS has_parent"),
-        )
+def audit_links(links: Mapping[str, Link]) -> DataFrame:
+    """Per `table_name`, how its rows link to their parents: orphans, gaps, repeats and skew."""
+
+    def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, parts)
+
+    sides = stacked(
+        rows.selectExpr(f"{literal(name)} AS table_name", f"{key} AS key", f"{is_child} AS is_child")
+        for name, (children, parents, key) in links.items()
+        for rows, is_child in ((children, 1), (parents, 0))
     )
-    return per_key.selectExpr(
-        "coalesce(sum(size), 0) AS n_rows",
-        "count_if(size > 0) AS n_keys",
-        "coalesce(max(size), 0) AS max_rows_per_key",
-        "coalesce(sum(if(has_parent, 0, size)), 0) AS n_orphan_rows",
-        "count_if(size = 0) AS n_childless_parents",
-        "coalesce(sum(size - distinct_rows), 0) AS n_repeated_rows",
+    per_key = aggregate(sides, ["table_name", "key"], {"n": "sum(is_child)", "orphan": "min(is_child)"})
+    totals = {
+        "n_rows": "sum(n)",
+        "n_keys": "count_if(n > 0)",
+        "max_rows_per_key": "max(n)",
+        "n_orphan_rows": "sum(n * orphan)",
+        "n_childless_parents": "count_if(n = 0)",
+    }
+    distinct = stacked(
+        link.children.distinct().selectExpr(f"{literal(name)} AS table_name", "count(1) AS kinds")
+        for name, link in links.items()
     )
+    audit = distinct.join(aggregate(per_key, ["table_name"], totals), "table_name", "left").fillna(0)
+    return audit.selectExpr("table_name", *totals, "n_rows - kinds AS n_repeated_rows")

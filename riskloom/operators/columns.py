@@ -86,13 +86,16 @@ def melt(
 ) -> DataFrame:
     """One row per cell: the `keys`, the exact feature `name` and its `value`.
 
-    Exploding one array costs far less to compile than `unpivot`, which makes a projection per
-    column.
+    Packing the columns into an array first keeps the explode narrow enough for whole-stage code
+    generation, whereas `unpivot` compiles a projection per column.
     """
     if columns is None:
         columns = [column for column in df.columns if column not in keys]
-    values = array_of(map(quoted, columns)) if columns else "CAST(array() AS array<int>)"
-    cells = df.selectExpr(*keys, f"posexplode({values}) AS (_position, value)")
+    if not columns:
+        return df.selectExpr(*keys, f"'' AS {name}", "0 AS value").limit(0)
+    values = array_of(map(quoted, columns))
+    packed = df.selectExpr(*keys, f"{values} AS _values")
+    cells = packed.selectExpr(*keys, "posexplode_outer(_values) AS (_position, value)")
     return cells.selectExpr(*keys, f"{name_at(columns, '_position')} AS {name}", "value")
 
 

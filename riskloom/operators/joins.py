@@ -67,6 +67,13 @@ def skewed_join(
     return df.join(hot, is_hot, "left_anti").join(lookup, on, "left").unionByName(hot_rows)
 
 
+def prefilter(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of an aggregation, drop the rows that match none of `keys` if that needs no shuffle."""
+    if _size_in_bytes(keys) > BROADCAST_BYTES:
+        return df
+    return df.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def with_group_size(df: DataFrame, key: str, name: str) -> DataFrame:
     """Write onto every row the number of rows with its key, without gathering a key in one task."""
     return skewed_join(df, df.groupBy(key).agg(F.expr(f"count(1) AS {quoted(name)}")), [key])

@@ -24,12 +24,26 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     ranges of equal size, and ordered pairs are counted within each range and between ranges, so no
     task sorts a whole group.
     """
-    per_score = aggregate(_classes(df, label, score, by), [*by, "_score"], _CLASS_COUNTS)
-    ranges = per_score.repartitionByRange(*by, "_score").selectExpr(
-        "*", "spark_partition_id() AS _range", f"{_TIED_PAIRS} AS _pairs"
-    )
+    ranges = _per_score(df, label, score, by).repartitionByRange(*by, "_score")
+    ranges = ranges.selectExpr("*", "spark_partition_id() AS _range")
     per_range = _merge_in_order(ranges, [*by, "_range"], "_score")
-    return _merge_in_order(per_range, by, "_range").selectExpr(*by, *_AUC_COLUMNS)
+    return auc_of_ranges(per_range, by, "_range").drop("from_ties")
+
+
+def auc_of_ranges(ranges: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Combine disjoint ranges of scores into each group's class counts and `auc`.
+
+    A range has its `_positive` and `_negative` rows, its correctly ordered `_pairs`, and the part
+    of those that is `_tied`. `from_ties` is the part of the AUC that comes from ties.
+    """
+    all_pairs = "double(_positive) * _negative"
+    return _merge_in_order(ranges, by, order).selectExpr(
+        *by,
+        "coalesce(_positive, 0) AS n_positive",
+        "coalesce(_negative, 0) AS n_negative",
+        f"try_divide(_pairs, {all_pairs}) AS auc",
+        f"coalesce(try_divide(_tied, {all_pairs}), 0D) AS from_ties",
+    )
 
 
 def approx_roc_auc(
@@ -41,16 +55,12 @@ def approx_roc_auc(
     group's error; groups whose bound exceeds the tolerance are computed exactly instead.
     """
     binned = f"floor(least(greatest({score}, 0D), 1D) * {AUC_BINS})"
-    classes = _classes(df, f"if(({score}) IS NULL, NULL, {label})", binned, by)
-    per_bin = aggregate(classes, [*by, "_score"], _CLASS_COUNTS)
-    totals = _merge_in_order(per_bin.selectExpr("*", f"{_TIED_PAIRS} AS _pairs"), by, "_score")
-    bounded = totals.selectExpr(
-        *by, *_AUC_COLUMNS, f"_inner_pairs <= {literal(tolerance)} * _positive * _negative"
-    )
-    rows = collect_bounded(bounded, "groups to rate")
-    ddl = bounded.schema[:-1].toDDL()
-    estimates = small_table(df.sparkSession, [row[:-1] for row in rows if row[-1]], ddl)
-    unsure = [row[:-1] for row in rows if not row[-1]]
+    bins = _per_score(df, f"if(({score}) IS NULL, NULL, {label})", binned, by)
+    rated = auc_of_ranges(bins, by, "_score")
+    rows, ddl = collect_bounded(rated, "groups to rate"), rated.schema.toDDL()
+    unsure = [row for row in rows if row.from_ties > tolerance]
+    sure = [row for row in rows if row.from_ties <= tolerance]
+    estimates = small_table(df.sparkSession, sure, ddl).drop("from_ties")
     if not unsure:
         return estimates
     groups = small_table(df.sparkSession, unsure, ddl)
@@ -58,11 +68,6 @@ def approx_roc_auc(
     return estimates.unionByName(roc_auc(df.join(groups, in_group, "left_semi"), label, score, by))
 
 
-def overall_auc(df: DataFrame, label: str, score: str) -> float | None:
-    """The exact AUC of a whole table."""
-    return roc_auc(df, label, score).first().auc
-
-
 def log_loss(label: str, probability: str) -> str:
     """An aggregate expression for the mean log loss, skipping rows with a null."""
     likelihood = f"CASE {label} WHEN 1 THEN {probability} WHEN 0 THEN 1 - {probability} END"
@@ -117,27 +122,19 @@ def early_stopping(epochs: DataFrame, by: Sequence[str], patience: int) -> DataF
     )
 
 
-_CLASS_COUNTS = {"_positive": "sum(_positive)", "_negative": "sum(_negative)"}
-_TIED_PAIRS = "0.5D * _positive * _negative"
-_AUC_COLUMNS = (
-    "coalesce(_positive, 0) AS n_positive",
-    "coalesce(_negative, 0) AS n_negative",
-    "try_divide(_pairs, double(_positive) * _negative) AS auc",
-)
-
-
-def _classes(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    return df.selectExpr(*by, f"{label} AS _label", f"{score} AS _score").selectExpr(
-        *by,
-        "_score",
-        "int(_score IS NOT NULL AND _label <=> 1) AS _positive",
-        "int(_score IS NOT NULL AND _label <=> 0) AS _negative",
-    )
+def _per_score(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+    """Every distinct score as a range of its own, in which all pairs tie."""
+    rows = df.selectExpr(*by, f"{label} AS _label", f"{score} AS _score")
+    classes = {"_positive": 1, "_negative": 0}
+    counts = {name: f"count_if(_score IS NOT NULL AND _label = {y})" for name, y in classes.items()}
+    halves = (f"0.5D * _positive * _negative AS {name}" for name in ("_pairs", "_tied"))
+    return aggregate(rows, [*by, "_score"], counts).selectExpr("*", *halves)
 
 
 def _merge_in_order(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Add up the parts of each group; a part's positives outrank the negatives of earlier parts."""
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     earlier = f"sum(_negative) OVER ({group} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - _negative"
-    pairs = {"_pairs": "sum(_pairs + double(_positive) * _earlier)", "_inner_pairs": "sum(_pairs)"}
-    return aggregate(parts.selectExpr("*", f"{earlier} AS _earlier"), by, _CLASS_COUNTS | pairs)
+    totals = {name: f"sum({name})" for name in ("_positive", "_negative", "_tied")}
+    totals["_pairs"] = "sum(_pairs + double(_positive) * _earlier)"
+    return aggregate(parts.selectExpr("*", f"{earlier} AS _earlier"), by, totals)

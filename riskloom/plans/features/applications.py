@@ -1,14 +1,16 @@
 """Features that come from the application itself: ratios, outside scores and typical incomes."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from riskloom.functions import arithmetic
 from riskloom.functions.arithmetic import ratio, smoothed_ratio
-from riskloom.functions.names import aliased
+from riskloom.functions.names import aliased, array_of
 from riskloom.functions.row_statistics import row_mean, row_product, row_std, row_variance
 from riskloom.operators import aggregates
-from riskloom.operators.columns import feature_columns, melt, sentinel_to_null, with_expressions
+from riskloom.operators.columns import feature_columns, sentinel_to_null, with_expressions
 from riskloom.operators.imputation import mean_impute
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import spread
@@ -111,8 +113,14 @@ def external_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairwise_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratios between all of `RATIO_INPUTS`, as one row per applicant and feature."""
-    inputs = spread(clean_applications(spark, data_dir), APPLICANT)
-    return melt(inputs.selectExpr(*ROW_KEY, *aliased(PAIRWISE_RATIOS)), ROW_KEY)
+    positions = combinations(range(len(RATIO_INPUTS)), 2)
+    pairs = array_of(f"('{name}', {a}, {b})" for name, (a, b) in zip(PAIRWISE_RATIOS, positions))
+    return (
+        spread(clean_applications(spark, data_dir), APPLICANT)
+        .selectExpr(*ROW_KEY, f"{array_of(RATIO_INPUTS)} AS inputs")
+        .selectExpr("*", f"inline({pairs}) AS (feature, a, b)")
+        .selectExpr(*ROW_KEY, "feature", f"{ratio('inputs[a]', 'inputs[b]')} AS value")
+    )
 
 
 def group_median(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.names import aliased, feature_name
 from riskloom.operators import encoding, target_encoding
-from riskloom.operators.columns import melt
+from riskloom.operators.columns import fill_constant, melt
 from riskloom.operators.encoding import fit_vocabulary, load_vocabulary, one_hot, save_vocabulary
 from riskloom.operators.imputation import filled, fit_means
 from riskloom.operators.sampling import stratified_folds
@@ -28,11 +28,20 @@ _MEANS = "position int, column_name string, mean double"
 
 
 def with_target_means(
-    applications: DataFrame, folds: int = 10, seed: int = 1, min_count: int = MIN_COUNT
+    applications: DataFrame,
+    folds: int = 10,
+    seed: int = 1,
+    min_count: int = MIN_COUNT,
+    test_fold: int | None = None,
 ) -> DataFrame:
-    """Add a `fold` and `TARGET_MEANS`, which for a training row leave out its own fold."""
+    """Add a `fold` and `TARGET_MEANS`, which for a training row leave out its own fold.
+
+    Test rows get the means of all training rows, or with `test_fold` are treated as in that fold.
+    """
     folded = stratified_folds(applications, APPLICANT, TARGET, folds, seed)
     maps = fit_target_maps(folded.where(IS_TRAIN), TEXT_COLUMNS, folds, min_count)
+    if test_fold is not None:
+        folded = fill_constant(folded, [FOLD], test_fold)
     return apply_target_maps(folded, maps, TEXT_COLUMNS)
 
 
@@ -91,6 +100,14 @@ def value_counts(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT)
     return encoding.value_counts(train, TEXT_COLUMNS, min_count)
 
 
+def frequent_category_filter(
+    spark: SparkSession, data_dir: str, column: str = "name_income_type", min_count: int = MIN_COUNT
+) -> DataFrame:
+    """The training applications whose level is frequent enough to judge its default rate by."""
+    train = read_table(spark, data_dir, "application_train")
+    return encoding.keep_frequent_levels(train, column, min_count)
+
+
 def oof_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text column as its level's default rate, without letting a row see its own label."""
     encoded = with_target_means(read_applications(spark, data_dir))

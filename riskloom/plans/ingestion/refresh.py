@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.names import literal
 from riskloom.operators.aggregates import aggregate
+from riskloom.operators.joins import prefilter
 from riskloom.plans.features.credits import credit_statistics, read_credits
 from riskloom.plans.ingestion.deliveries import accepted, delivered_records
 from riskloom.runtime import concurrently, small_table
@@ -99,9 +100,9 @@ class CreditStore:
 
     def _recompute(self, applicants: DataFrame, version: int) -> DataFrame:
         """New statistics. An applicant left without credits gets an empty row to hide its old."""
-        credits = self._credits.read(version).join(applicants, APPLICANT, "left_semi")
-        statistics = credit_statistics(credits, self._reports(version))
-        return applicants.join(statistics, APPLICANT, "left")
+        credits = materialize(self._credits.read(version).join(applicants, APPLICANT, "left_semi"))
+        reports = prefilter(self._reports(version), credits.select(CREDIT))
+        return applicants.join(credit_statistics(credits, reports), APPLICANT, "left")
 
     def _unapplied(self, archives: DataFrame) -> DataFrame:
         """The first archive with each content that the ledger doesn't have."""

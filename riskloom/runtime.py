@@ -15,6 +15,8 @@ from riskloom.errors import SizeError
 
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 10
+_SPLIT_BYTES = 128 << 20
+_HEAVY_TASK_BYTES = 16 << 20
 
 Action = Callable[[], Any]
 
@@ -34,10 +36,27 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """Partitions for a shuffle whose bytes understate its work, so that Spark mustn't merge them.
+
+    This is `wanted`, but at least one per core and otherwise at most the configured number.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(wanted, configured), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(df: DataFrame) -> int:
+    """The `task_count` for a stored or cached table whose rows each need much work."""
+    wanted = 0 if df.isStreaming else _stored_bytes(df) // _HEAVY_TASK_BYTES
+    return task_count(df.sparkSession, wanted)
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a table stored in few files, ahead of heavy work per row."""
+    """Give every core a share of a table stored in a few small files, ahead of heavy work."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if len(df.inputFiles()) >= cores else df.repartition(cores, key)
+    if len(df._jdf.inputFiles()) >= cores or _stored_bytes(df) >= cores * _SPLIT_BYTES:
+        return df
+    return df.repartition(cores, key)
 
 
 @contextmanager
@@ -71,3 +90,8 @@ def concurrently(
     with in_background(spark, at_once) as start:
         futures = [start(action) for action in actions]
     return [future.result() for future in futures]
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for a scan is the size of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,7 +1,8 @@
 """Zipped CSV deliveries: rows of `archive_id`, `file_name` and `content`.
 
-Spark can't open zip files, so tasks unzip the archives and split them into fields, a chunk at a
-time. Typing and validating the fields is left to Spark expressions.
+Spark can't open zip files, so tasks unzip the archives and cut their text into pieces of bounded
+size. A shuffle spreads the pieces, so even one huge archive is parsed by all cores. Typing and
+validating the fields is left to Spark expressions.
 """
 
 import csv
@@ -9,7 +10,7 @@ import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -19,16 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import FractionalType, NumericType, StructField, StructType
 
 from riskloom.functions.names import aliased, literal, quoted
-from riskloom.runtime import spread
+from riskloom.runtime import tasks_for
 from riskloom.sources.csv_files import NUMBER_PATTERN, text_or_null
 from riskloom.sources.schemas import IDS
 
 RECORD_KEY = ("archive_id", "record_no")
 QUARANTINE_COLUMNS = (*RECORD_KEY, "file_name", "reason")
 DAMAGED = "damaged_archive"
+PIECE_CHARACTERS = 2 << 20
 
-_CHUNK_RECORDS = 20_000
-_CHUNK_CHARACTERS = 1 << 20
+_BATCH_RECORDS = 20_000
 _LONGEST_FIELD = 2**31 - 1
 _UNZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -39,9 +40,17 @@ _UNZIP_ERRORS = (
     RuntimeError,
     ValueError,
 )
-_COLUMN_CHUNKS = pa.schema(
-    {"file_name": pa.string(), "column_name": pa.string(), "texts": pa.list_(pa.string())}
+_TEXTS = pa.list_(pa.string())
+_PIECES = pa.schema(
+    {
+        "archive_id": pa.int64(),
+        "file_name": pa.string(),
+        "header": _TEXTS,
+        "first_record": pa.int64(),
+        "text": pa.string(),
+    }
 )
+_COLUMN_CHUNKS = pa.schema({"file_name": pa.string(), "column_name": pa.string(), "texts": _TEXTS})
 
 
 def archive_name(table: str) -> str:
@@ -59,14 +68,16 @@ def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def archive_records(archives: DataFrame, schema: StructType) -> DataFrame:
+def archive_records(
+    archives: DataFrame, schema: StructType, piece_characters: int = PIECE_CHARACTERS
+) -> DataFrame:
     """One typed row per record of one table's archives, with the `reason` if the record is bad.
 
     Header names match the schema ignoring case, in any order. `record_no` counts from 1 without
     the header and blank lines. An archive that isn't one readable UTF-8 file with the schema's
     columns gives a single row with `record_no` 0. Works on tables and streams alike.
     """
-    texts = _across_cores(archives).mapInArrow(
+    texts = _pieces(archives, piece_characters).mapInArrow(
         partial(_split_records, columns=schema.names),
         from_arrow_schema(_record_schema(schema.names)),
     )
@@ -90,15 +101,11 @@ def archive_records(archives: DataFrame, schema: StructType) -> DataFrame:
 
 def archive_fields(archives: DataFrame) -> DataFrame:
     """One row of `file_name`, `column_name` and `text` per field of every well-formed record."""
-    chunks = _across_cores(archives).mapInArrow(_split_columns, from_arrow_schema(_COLUMN_CHUNKS))
+    pieces = _pieces(archives, PIECE_CHARACTERS)
+    chunks = pieces.mapInArrow(_split_columns, from_arrow_schema(_COLUMN_CHUNKS))
     return chunks.selectExpr("file_name", "column_name", "explode(texts) AS text")
 
 
-def _across_cores(archives: DataFrame) -> DataFrame:
-    archives = archives.selectExpr("archive_id", "file_name", "content")
-    return archives if archives.isStreaming else spread(archives, "archive_id")
-
-
 def _typed(field: StructField) -> str:
     text = quoted(field.name)
     if not isinstance(field.dataType, NumericType):
@@ -110,29 +117,78 @@ def _typed(field: StructField) -> str:
     return number
 
 
-def _record_schema(columns: Sequence[str]) -> pa.Schema:
-    texts = dict.fromkeys(["file_name", "reason", *columns], pa.string())
-    return pa.schema({"archive_id": pa.int64(), "record_no": pa.int64(), **texts})
+def _pieces(archives: DataFrame, size: int) -> DataFrame:
+    archives = archives.selectExpr("archive_id", "file_name", "content")
+    pieces = archives.mapInArrow(partial(_unzip, size=size), from_arrow_schema(_PIECES))
+    return pieces.repartition(tasks_for(archives), "archive_id", "first_record")
+
+
+def _unzip(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    pieces, characters = [], 0
+    for archive_id, file_name, content in _rows(batches):
+        text = _open(content)
+        header = [name.lower() for name in next(_parse(text), [])]
+        for first_record, piece in _cut(text, size):
+            pieces.append((archive_id, file_name, header, first_record, piece))
+            characters += len(piece)
+            if characters >= size or len(pieces) == _BATCH_RECORDS:
+                yield _batch(pieces, _PIECES)
+                pieces, characters = [], 0
+    if pieces:
+        yield _batch(pieces, _PIECES)
+
+
+def _open(content: bytes | None) -> io.TextIOBase:
+    """The text of an archive's one file, or no text if the archive is damaged."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        (member,) = (entry for entry in archive.infolist() if not entry.is_dir())
+        # A bad checksum shows only at the end, so read through once before giving any record.
+        with io.TextIOWrapper(archive.open(member), "utf-8", newline="") as text:
+            while text.read(PIECE_CHARACTERS):
+                pass
+    except _UNZIP_ERRORS:
+        return io.StringIO()
+    return io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="")
+
+
+def _cut(text: io.TextIOBase, size: int) -> Iterator[tuple[int, str]]:
+    """At least one piece of whole records, each with the number of its first record."""
+    lines, length = [], 0
+
+    def remembered() -> Iterator[str]:
+        nonlocal length
+        for line in text:
+            lines.append(line)
+            length += len(line)
+            yield line
+
+    first_record = 1
+    for record_no, _ in enumerate(_parse(remembered()), start=1):
+        if length >= size:
+            yield first_record, "".join(lines)
+            first_record, length = record_no + 1, 0
+            lines.clear()
+    yield first_record, "".join(lines)
 
 
 def _split_records(
     batches: Iterator[pa.RecordBatch], columns: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    records = (row for archive in _archives(batches) for row in _records(*archive, columns))
-    while chunk := list(islice(records, _CHUNK_RECORDS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=_record_schema(columns))
+    records = (record for piece in _rows(batches) for record in _records(piece, columns))
+    while chunk := list(islice(records, _BATCH_RECORDS)):
+        yield _batch(chunk, _record_schema(columns))
 
 
-def _records(
-    archive_id: int, file_name: str, content: bytes | None, columns: Sequence[str]
-) -> Iterator[tuple]:
+def _records(piece: Sequence, columns: Sequence[str]) -> Iterator[tuple]:
+    archive_id, file_name, header, first_record, text = piece
     no_fields = (None,) * len(columns)
-    header, lines = _open_csv(content)
     if not set(columns) <= set(header):
-        yield archive_id, 0, file_name, DAMAGED, *no_fields
+        if first_record == 1:
+            yield archive_id, 0, file_name, DAMAGED, *no_fields
         return
     positions = [header.index(column) for column in columns]
-    for record_no, fields in enumerate(lines, start=1):
+    for record_no, fields in enumerate(_parse(io.StringIO(text, newline="")), first_record):
         if len(fields) == len(header):
             yield archive_id, record_no, file_name, None, *[fields[at] for at in positions]
         else:
@@ -140,32 +196,29 @@ def _records(
 
 
 def _split_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, file_name, content in _archives(batches):
-        header, lines = _open_csv(content)
-        well_formed = (fields for fields in lines if len(fields) == len(header))
-        while chunk := list(islice(well_formed, _CHUNK_RECORDS)):
-            by_column = [[file_name] * len(header), header, list(zip(*chunk))]
-            yield pa.record_batch(by_column, schema=_COLUMN_CHUNKS)
+    for _, file_name, header, _, text in _rows(batches):
+        records = [f for f in _parse(io.StringIO(text, newline="")) if len(f) == len(header)]
+        if records:
+            columns = zip(header, zip(*records))
+            yield _batch([(file_name, *column) for column in columns], _COLUMN_CHUNKS)
+
+
+def _parse(lines: Iterable[str]) -> Iterator[list[str]]:
+    """The fields of every record that isn't a blank line."""
+    csv.field_size_limit(_LONGEST_FIELD)
+    return filter(None, csv.reader(lines))
+
+
+def _record_schema(columns: Sequence[str]) -> pa.Schema:
+    texts = dict.fromkeys(["file_name", "reason", *columns], pa.string())
+    return pa.schema({"archive_id": pa.int64(), "record_no": pa.int64(), **texts})
 
 
-def _archives(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         for row in zip(*batch.columns):
             yield [value.as_py() for value in row]
 
 
-def _open_csv(content: bytes | None) -> tuple[list[str], Iterator[list[str]]]:
-    """The lower-case header and the non-blank lines of an archive; neither if it is damaged."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        (member,) = (entry for entry in archive.infolist() if not entry.is_dir())
-        # A bad checksum shows only at the end, so read through once before giving any record.
-        with io.TextIOWrapper(archive.open(member), "utf-8", newline="") as text:
-            while text.read(_CHUNK_CHARACTERS):
-                pass
-    except _UNZIP_ERRORS:
-        return [], iter(())
-    csv.field_size_limit(_LONGEST_FIELD)
-    text = io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="")
-    lines = filter(None, csv.reader(text))
-    return [name.lower() for name in next(lines, [])], lines
+def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*rows)), schema=schema)

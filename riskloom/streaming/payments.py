@@ -28,15 +28,17 @@ def start_archive_ingest(
 
 
 def start_payment_totals(
-    payments: DataFrame, path: str, interval: str | None = None
+    payments: DataFrame, path: str, interval: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep `RUNNING_STATISTICS` per applicant current.
 
     No payment is too late, so there is no watermark. The state is one row of fixed size per
-    applicant, and a hot applicant's rows are combined before they are shuffled.
+    applicant, and a hot applicant's rows are combined before they are shuffled. By default the
+    state has a partition per core.
     """
-    totals = payment_statistics(payments, RUNNING_STATISTICS)
-    return upsert_into(totals, payment_totals(payments.sparkSession, path), interval)
+    spark, totals = payments.sparkSession, payment_statistics(payments, RUNNING_STATISTICS)
+    state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+    return upsert_into(totals, payment_totals(spark, path), interval, state_partitions)
 
 
 def payment_totals(spark: SparkSession, path: str) -> LayeredTable:

@@ -12,6 +12,8 @@ from riskloom.sources.tables import stream_table
 from riskloom.streaming.sinks import upsert_into
 
 _CELL = ("model", SPLIT, "bin")
+# The state holds about a hundred rows per model, however many predictions arrive.
+_STATE_PARTITIONS = 4
 
 
 def start_score_monitor(
@@ -22,7 +24,8 @@ def start_score_monitor(
         "*", f"{histogram_bin('prediction', bins=50, low=0, high=0.5)} AS bin"
     )
     cells = aggregate(binned, _CELL, {"n_rows": "count(1)", "mean_prediction": "avg(prediction)"})
-    return upsert_into(cells, score_counts(predictions.sparkSession, path), interval)
+    table = score_counts(predictions.sparkSession, path)
+    return upsert_into(cells, table, interval, _STATE_PARTITIONS)
 
 
 def score_counts(spark: SparkSession, path: str) -> LayeredTable:

@@ -5,6 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.sources.layered_tables import LayeredTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def append_to(
     stream: DataFrame, path: str, interval: str | None, partition_by: tuple[str, ...] = ()
@@ -14,15 +16,25 @@ def append_to(
     return _start(writer.partitionBy(*partition_by), path, interval)
 
 
-def upsert_into(aggregates: DataFrame, table: LayeredTable, interval: str | None) -> StreamingQuery:
+def upsert_into(
+    aggregates: DataFrame, table: LayeredTable, interval: str | None, state_partitions: int
+) -> StreamingQuery:
     """Keep a table at the current state of a streaming aggregation.
 
     A batch writes only the groups that it changed, as the layer with the batch's number. A batch
-    that is replayed after a stop therefore overwrites its own earlier attempt.
+    that is replayed after a stop therefore overwrites its own earlier attempt. The first start
+    fixes `state_partitions` for the life of the checkpoint.
     """
     writer = aggregates.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda changes, batch: table.write(batch, changes))
-    return _start(writer, table.path, interval)
+    # A query copies the session's settings as it starts, and has no option of its own for this one.
+    settings = aggregates.sparkSession.conf
+    usual = settings.get(_PARTITIONS)
+    settings.set(_PARTITIONS, state_partitions)
+    try:
+        return _start(writer, table.path, interval)
+    finally:
+        settings.set(_PARTITIONS, usual)
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:

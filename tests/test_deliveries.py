@@ -7,6 +7,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from riskloom.plans.features.credits import credit_statistics
 from riskloom.plans.ingestion import deliveries
 from riskloom.plans.ingestion.refresh import CreditStore, refresh_credit_features
+from riskloom.sources.archives import archive_records
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.tables import read_table
 from tests.support import (
@@ -63,6 +64,17 @@ def test_bad_records_and_damaged_archives_are_set_aside(spark, table, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("piece_characters", [1, 50])
+def test_cutting_a_large_archive_into_pieces_changes_nothing(table, piece_characters):
+    # Made up for the test: records whose ends can't be found by looking for line breaks.
+    records = ['1,1,"a\n\n2,2,b"\n', '3,3,5" disk\r\n', "\n\r\n", "4,4\r", '5,5,""""\n'] * 20
+    texts = ["sk_id_bureau,months_balance,status\n", "wrong,header\n"]
+    rows = table(ARCHIVES, [(n, REPORTS, zipped(t + "".join(records))) for n, t in enumerate(texts)])
+    whole = rows_of(archive_records(rows, SCHEMAS["bureau_balance"]))
+    assert len(whole) == 81
+    assert rows_of(archive_records(rows, SCHEMAS["bureau_balance"], piece_characters)) == whole
+
+
 def test_staging_equals_reading_record_by_record(spark, data_dir, archives, tmp_path):
     expected = {name: read_deliveries(archives, name) for name in deliveries.DELIVERED_TABLES}
     credits = deliveries.ingest_zipped_csv(spark, data_dir, str(tmp_path))

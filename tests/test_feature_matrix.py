@@ -8,6 +8,7 @@ from riskloom.operators.columns import DropList
 from riskloom.plans.features import matrix
 from riskloom.plans.features.applications import DOUBLE_COLUMNS
 from riskloom.plans.features.categories import TARGET_MEANS, oof_target_encode
+from riskloom.plans.features.screening import find_redundant
 from riskloom.plans.preparation import scaling
 from tests.support import assert_same_table, frame, rows_of, sorted_rank_gauss, sql_of
 
@@ -103,3 +104,20 @@ def test_a_flag_with_a_gap_stops_the_scaling(table):
     rows = table("features array<float>", [([None, 1.0],)])
     with pytest.raises(DataError, match="flag_phone"):
         scaling.without_gaps(rows, list(map(matrix.Feature.named, ["flag_phone", "amount"])))
+
+
+def test_constants_and_copies_are_found_but_not_permutations(table):
+    columns = {
+        "first": [1, 2, None],
+        "permuted": [2, 1, None],
+        "copy": [1, 2, None],
+        "with a gap": [5, 5, None],
+        "constant": [0.0, -0.0, 0.0],
+        "empty": [None] * 3,
+    }
+    rows = table("sk_id_curr long, features array<float>", enumerate(zip(*columns.values())))
+    assert rows_of(find_redundant(rows, list(columns))) == [
+        ("constant", "constant", None),
+        ("copy", "copy", "first"),
+        ("empty", "constant", None),
+    ]
