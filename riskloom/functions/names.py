@@ -36,9 +36,11 @@ def literal(value: str | float | bool | None) -> str:
     """Write a value as an exact SQL literal."""
     if value is None:
         return "NULL"
+    if isinstance(value, str) and _PLAIN_TEXT.fullmatch(value):
+        return f"'{value}'"
     if isinstance(value, str):
         # Hex digits keep quotes, backslashes and ${variables} away from the SQL parser.
-        return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
+        return f"string(X'{value.encode().hex()}')"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
     return str(value)

@@ -16,6 +16,7 @@ from riskloom.functions.names import (
     quoted,
 )
 from riskloom.functions.statistics import Spec, statistics
+from riskloom.operators.columns import as_rows
 from riskloom.operators.joins import left_join_features, lookup_join, require_distinct_names
 
 # A quantile sketch of this accuracy misplaces a rank by at most 1 / accuracy of the group.
@@ -61,8 +62,8 @@ def summarize_columns(
     """One row per `column_name` with the aggregates that `measures` gives for it, in one pass."""
     rows = {feature_name(column): measures(quoted(column)) for column in columns}
     if not rows:
-        return df.selectExpr(_as_rows("column_name", {"": measures("double(NULL)")})).limit(0)
-    return df.selectExpr(_as_rows("column_name", rows))
+        return df.selectExpr(as_rows("column_name", {"": measures("double(NULL)")})).limit(0)
+    return df.selectExpr(as_rows("column_name", rows))
 
 
 def approx_group_median(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -86,8 +87,3 @@ def group_median(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     brackets = aggregate(values, by, {"_low": f"{sketch}[0]", "_high": f"{sketch}[1]"})
     exact = {"n": "count(_value)", "median": f"median({clamp('_value', '_low', '_high')})"}
     return aggregate(lookup_join(values, brackets, by), by, exact)
-
-
-def _as_rows(label: str, rows: Mapping[str, Expressions]) -> str:
-    structs = (aliased({label: literal(name), **fields}) for name, fields in rows.items())
-    return "inline(" + array_of(f"struct({', '.join(fields)})" for fields in structs) + ")"

@@ -1,6 +1,6 @@
 """Checks on keys, links and gaps."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -55,26 +55,27 @@ def flag_completeness(df: DataFrame, strict: bool = False) -> DataFrame:
 
 def audit_links(links: Mapping[str, Link]) -> DataFrame:
     """Per `table_name`, how its rows link to their parents: orphans, gaps, repeats and skew."""
-
-    def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, parts)
-
-    sides = stacked(
-        rows.selectExpr(f"{literal(name)} AS table_name", f"{key} AS key", f"{is_child} AS is_child")
-        for name, (children, parents, key) in links.items()
-        for rows, is_child in ((children, 1), (parents, 0))
+    keys, distinct = [], []
+    for name, (children, parents, key) in links.items():
+        table = f"{literal(name)} AS table_name"
+        keys.append(children.selectExpr(table, f"{key} AS key", "true AS is_child"))
+        keys.append(parents.selectExpr(table, f"{key} AS key", "false AS is_child"))
+        distinct.append(children.distinct().selectExpr(table, "count(1) AS n_distinct"))
+    per_key = aggregate(
+        reduce(DataFrame.union, keys),
+        ["table_name", "key"],
+        {"n": "count_if(is_child)", "orphaned": "every(is_child)"},
     )
-    per_key = aggregate(sides, ["table_name", "key"], {"n": "sum(is_child)", "orphan": "min(is_child)"})
     totals = {
         "n_rows": "sum(n)",
         "n_keys": "count_if(n > 0)",
         "max_rows_per_key": "max(n)",
-        "n_orphan_rows": "sum(n * orphan)",
+        "n_orphan_rows": "sum(if(orphaned, n, 0))",
         "n_childless_parents": "count_if(n = 0)",
     }
-    distinct = stacked(
-        link.children.distinct().selectExpr(f"{literal(name)} AS table_name", "count(1) AS kinds")
-        for name, link in links.items()
+    return (
+        reduce(DataFrame.union, distinct)
+        .join(aggregate(per_key, ["table_name"], totals), "table_name", "left")
+        .fillna(0)
+        .selectExpr("table_name", *totals, "n_rows - n_distinct AS n_repeated_rows")
     )
-    audit = distinct.join(aggregate(per_key, ["table_name"], totals), "table_name", "left").fillna(0)
-    return audit.selectExpr("table_name", *totals, "n_rows - kinds AS n_repeated_rows")

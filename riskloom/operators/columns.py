@@ -99,6 +99,12 @@ def melt(
     return cells.selectExpr(*keys, f"{name_at(columns, '_position')} AS {name}", "value")
 
 
+def as_rows(label: str, rows: Mapping[str, Mapping[str, str]]) -> str:
+    """An expression that makes a row of each entry: its name as `label`, then its columns."""
+    structs = (aliased({label: literal(name), **fields}) for name, fields in rows.items())
+    return "inline(" + array_of(f"struct({', '.join(fields)})" for fields in structs) + ")"
+
+
 def name_at(columns: Sequence[str], position: str) -> str:
     """An expression for the exact feature name at a position of `columns`."""
     return f"string({array_of(literal(feature_name(column)) for column in columns)}[{position}])"

@@ -7,8 +7,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.names import Expressions, column_name, feature_name, literal, quoted
+from riskloom.functions.names import (
+    Expressions,
+    array_of,
+    column_name,
+    feature_name,
+    literal,
+    quoted,
+)
 from riskloom.operators.aggregates import aggregate
+from riskloom.operators.arrays import constant_array
 from riskloom.operators.columns import melt, with_expressions
 from riskloom.operators.joins import lookup_join, require_distinct_names
 from riskloom.runtime import collect_bounded
@@ -73,6 +81,13 @@ def indicators(vocabulary: Vocabulary, prefix: str = "", null_level: bool = Fals
     return {prefix + name: f"int({condition})" for name, condition in conditions.items()}
 
 
+def indicator_array(vocabulary: Vocabulary) -> str:
+    """The `indicators` in order as one float array, from a loop instead of code for each level."""
+    levels = array_of(f"CAST({constant_array(x)} AS array<string>)" for x in vocabulary.values())
+    compare = "(own, levels) -> transform(levels, level -> float(own <=> level))"
+    return f"flatten(zip_with({array_of(map(quoted, vocabulary))}, {levels}, {compare}))"
+
+
 def one_hot(
     df: DataFrame, vocabulary: Vocabulary, prefix: str = "", null_level: bool = False
 ) -> tuple[DataFrame, list[str]]:

@@ -60,7 +60,7 @@ def _shares() -> list[float]:
 
 
 def _steps(quantiles: Sequence[float], n_values: int) -> Iterator[tuple[float, float]]:
-    """A step for each distinct quantile, at the middle of its ties, and one for the gap after it."""
+    """One step per distinct quantile, in the middle of its ties, and one for the gap above it."""
     quantile = NormalDist().inv_cdf
     peak = -quantile(0.5 / n_values)
 

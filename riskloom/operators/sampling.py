@@ -102,7 +102,7 @@ def repeated_stratified_folds(
 def shuffle_into_batches(
     df: DataFrame, key: Sequence[str], batch_size: int, epochs: Sequence[int], seed: int = 1
 ) -> DataFrame:
-    """Per `epoch`, shuffle all rows into a `batch` and a `slot`; a last, short batch is left out."""
+    """Per `epoch`, shuffle all rows into a `batch` and a `slot`; a short last batch is left out."""
     rows = df.selectExpr(f"explode({array_of(map(str, epochs))}) AS epoch", "*")
     shuffled = with_shuffled_position(rows, key, f"'batches', {seed}, epoch", ["epoch"])
     return shuffled.where(f"_position < _size - _size % {batch_size}").selectExpr(
@@ -132,7 +132,7 @@ def scheduled_swap_noise(
     epochs: Sequence[int],
     seed: int = 1,
 ) -> DataFrame:
-    """`swap_noise` drawn afresh for each `epoch`, at the `noise_rate` that the schedule gives it."""
+    """`swap_noise` drawn afresh for each `epoch`, at the schedule's `noise_rate` for it."""
     return _swap_cells(df, key, columns, {epoch: schedule.rate(epoch) for epoch in epochs}, seed)
 
 

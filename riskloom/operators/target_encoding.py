@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.names import array_of, choose, feature_name, literal, quoted
+from riskloom.functions.names import array_of, feature_name, literal, quoted
 from riskloom.operators.aggregates import aggregate
+from riskloom.operators.arrays import constant_array
 from riskloom.operators.columns import melt, with_expressions
 from riskloom.operators.joins import lookup_join
 from riskloom.sources.schemas import FOLD, TARGET
@@ -56,12 +57,13 @@ def apply_target_maps(
     if len(rows) > inline_levels:
         return _join_target_maps(df, materialize(maps), columns, entry)
 
-    means = {feature_name(column): {} for column in columns}
-    for row in rows:
-        means.setdefault(row.column_name, {})[row.level] = array_of(map(literal, row.means))
-    absent = "CAST(NULL AS array<double>)"
-    chosen = {c: choose(quoted(c), means[feature_name(c)], absent) for c in columns}
-    return with_expressions(df, {PREFIX + c: f"element_at({chosen[c]}, {entry})" for c in columns})
+    def encoded(column: str) -> str:
+        own = [row for row in rows if row.column_name == feature_name(column)]
+        means = ", ".join(f"{literal(row.level)}, {constant_array(row.means)}" for row in own)
+        found = f"element_at(map({means})[{quoted(column)}], {entry})" if own else "NULL"
+        return f"double({found})"
+
+    return with_expressions(df, {PREFIX + column: encoded(column) for column in columns})
 
 
 def _join_target_maps(

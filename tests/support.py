@@ -70,6 +70,25 @@ def sorted_rank_gauss(values: Sequence[float], ids: Sequence[int]) -> np.ndarray
     return quantiles[np.lexsort((ids, values)).argsort()] / quantiles[-1]
 
 
+def exact_probe(inputs: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    """The linear probe's folds by Newton's method, for rows in order of id."""
+    folds = np.empty(len(labels), int)
+    for label in (0, 1):
+        folds[labels == label] = 3 * np.arange(sum(labels == label)) // sum(labels == label)
+    design, penalty = np.c_[inputs, np.ones(len(inputs))], np.diag([1.0] * inputs.shape[1] + [0])
+    results = []
+    for fold in range(3):
+        held_out, weights = folds == fold, np.zeros(len(penalty))
+        x, y = design[~held_out], labels[~held_out]
+        for _ in range(20):
+            p = 1 / (1 + np.exp(-x @ weights))
+            curvature = penalty + 0.005 * (x.T * p * (1 - p)) @ x
+            weights -= np.linalg.solve(curvature, penalty @ weights + 0.005 * x.T @ (p - y))
+        auc = pairwise_auc(labels[held_out], design[held_out] @ weights)
+        results.append((fold, held_out.sum(), labels[held_out].sum(), auc))
+    return results
+
+
 def zipped(text: str | bytes) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:

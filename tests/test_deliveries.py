@@ -53,7 +53,8 @@ def test_bad_records_and_damaged_archives_are_set_aside(spark, table, tmp_path):
     rows += [(4 + n, REPORTS, content) for n, content in enumerate(damaged)]
     for _ in range(2):
         staged = deliveries.stage_deliveries(table(ARCHIVES, rows), str(tmp_path))
-    assert rows_of(staged["bureau_balance"]) == [(1, 1, 7, -1, ' a,"b"\r\nc'), (1, 2, 8, None, None)]
+    good = [(1, 1, 7, -1, ' a,"b"\r\nc'), (1, 2, 8, None, None)]
+    assert rows_of(staged["bureau_balance"]) == good
     assert rows_of(staged["bureau"]) == []
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).drop("file_name")) == [
         (1, 3, "field_count"),
@@ -68,8 +69,8 @@ def test_bad_records_and_damaged_archives_are_set_aside(spark, table, tmp_path):
 def test_cutting_a_large_archive_into_pieces_changes_nothing(table, piece_characters):
     # Made up for the test: records whose ends can't be found by looking for line breaks.
     records = ['1,1,"a\n\n2,2,b"\n', '3,3,5" disk\r\n', "\n\r\n", "4,4\r", '5,5,""""\n'] * 20
-    texts = ["sk_id_bureau,months_balance,status\n", "wrong,header\n"]
-    rows = table(ARCHIVES, [(n, REPORTS, zipped(t + "".join(records))) for n, t in enumerate(texts)])
+    headers, body = ["sk_id_bureau,months_balance,status\n", "wrong,header\n"], "".join(records)
+    rows = table(ARCHIVES, [(n, REPORTS, zipped(top + body)) for n, top in enumerate(headers)])
     whole = rows_of(archive_records(rows, SCHEMAS["bureau_balance"]))
     assert len(whole) == 81
     assert rows_of(archive_records(rows, SCHEMAS["bureau_balance"], piece_characters)) == whole

@@ -121,7 +121,8 @@ def test_layered_table_follows_a_dictionary_across_snapshots(spark, table, tmp_p
     state = {}
     for layer, changes in enumerate([{1: "ab", 2: "c"}, {1: "d"}, {1: "ef", 3: "g"}, {}, {2: "h"}]):
         state |= changes
-        layered.write(layer, table("v string, k int", [(v, k) for k in changes for v in changes[k]]))
+        rows = [(v, k) for k in changes for v in changes[k]]
+        layered.write(layer, table("v string, k int", rows))
         assert rows_of(layered.read()) == sorted((v, k) for k in state for v in state[k])
     table("v string, k int", [("half written", 1)]).write.parquet(str(tmp_path / "layer=5"))
     assert rows_of(layered.read()) == rows_of(layered.read(4))

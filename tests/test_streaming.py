@@ -18,7 +18,8 @@ def run_in_instalments(spark, job, data_dir, name, folder: Path):
     shutil.copytree(data_dir, tables, ignore=shutil.ignore_patterns(f"{name}.parquet"))
     (tables / f"{name}.parquet").mkdir()
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
-    for part, chosen in enumerate(np.array_split(np.random.default_rng(4).permutation(len(rows)), 3)):
+    order = np.random.default_rng(4).permutation(len(rows))
+    for part, chosen in enumerate(np.array_split(order, 3)):
         pq.write_table(rows.take(chosen), tables / f"{name}.parquet" / f"part-{part}.parquet")
         result = job(spark, str(tables), str(output))
         if part == 1:
