@@ -18,7 +18,7 @@ from riskloom.functions.names import (
 from riskloom.operators.aggregates import aggregate
 from riskloom.operators.arrays import constant_array
 from riskloom.operators.columns import melt, with_expressions
-from riskloom.operators.joins import lookup_join, require_distinct_names
+from riskloom.operators.joins import require_distinct_names, semi_join
 from riskloom.runtime import collect_bounded
 from riskloom.sources.storage import save_rows
 
@@ -109,6 +109,4 @@ def value_counts(df: DataFrame, columns: Sequence[str], min_count: int) -> DataF
 def keep_frequent_levels(df: DataFrame, column: str, min_count: int) -> DataFrame:
     """Keep the rows whose level occurs more than `min_count` times."""
     frequent = value_counts(df, [column], min_count).where("frequent")
-    marks = frequent.selectExpr(f"category AS {quoted(column)}", "1 AS _frequent")
-    marked = lookup_join(df, marks, [column])
-    return marked.where("_frequent = 1").selectExpr(*map(quoted, df.columns))
+    return semi_join(df, frequent.selectExpr(f"category AS {quoted(column)}"))

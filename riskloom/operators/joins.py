@@ -1,4 +1,4 @@
-"""Left joins that keep exactly the rows of their left side."""
+"""Joins to tables with one row per key, which never multiply the rows of their left side."""
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -67,6 +67,12 @@ def skewed_join(
     return df.join(hot, is_hot, "left_anti").join(lookup, on, "left").unionByName(hot_rows)
 
 
+def semi_join(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that match one of the distinct `keys`, however skewed the rows are."""
+    marked = lookup_join(df, keys.selectExpr("*", "1 AS _matched"), keys.columns)
+    return marked.where("_matched = 1").selectExpr(*map(quoted, df.columns))
+
+
 def prefilter(df: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of an aggregation, drop the rows that match none of `keys` if that needs no shuffle."""
     if _size_in_bytes(keys) > BROADCAST_BYTES:

@@ -64,9 +64,10 @@ def stage_deliveries(
 
 def import_zip_folder(spark: SparkSession, zip_dir: str, data_dir: str) -> None:
     """Turn a folder of `<table>.csv.zip` files into a data folder that the jobs can read."""
-    tables = [table for table in SCHEMAS if table != "csv_archives"]
-    staged = stage_deliveries(read_archive_files(spark, zip_dir), data_dir, tables)
-    for table, records in staged.items():
+    archives = read_archive_files(spark, zip_dir)
+    names = {name for (name,) in collect_bounded(archives.select("file_name").distinct(), "names")}
+    tables = [table for table in SCHEMAS if archive_name(table) in names]
+    for table, records in stage_deliveries(archives, data_dir, tables).items():
         save_table(records.drop(*RECORD_KEY).hint("rebalance"), table_path(data_dir, table))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.names import literal
 from riskloom.operators.aggregates import aggregate
-from riskloom.operators.joins import prefilter
+from riskloom.operators.joins import prefilter, semi_join
 from riskloom.plans.features.credits import credit_statistics, read_credits
 from riskloom.plans.ingestion.deliveries import accepted, delivered_records
 from riskloom.runtime import concurrently, small_table
@@ -100,7 +100,7 @@ class CreditStore:
 
     def _recompute(self, applicants: DataFrame, version: int) -> DataFrame:
         """New statistics. An applicant left without credits gets an empty row to hide its old."""
-        credits = materialize(self._credits.read(version).join(applicants, APPLICANT, "left_semi"))
+        credits = materialize(semi_join(self._credits.read(version), applicants))
         reports = prefilter(self._reports(version), credits.select(CREDIT))
         return applicants.join(credit_statistics(credits, reports), APPLICANT, "left")
 

@@ -27,7 +27,7 @@ class Settings:
     encoded_trees: TreeSettings = TreeSettings(
         learning_rate=0.02, depth=5, min_leaf_rows=32, input_share=0.6
     )
-    encoded_net: NeuralSettings = NeuralSettings()
+    encoded_net: NeuralSettings = NeuralSettings(dropout=(0.6, 0.2), l2_penalty=0.001)
 
 
 PRODUCTION = Settings()
@@ -38,7 +38,7 @@ TRIAL = Settings(
     autoencoder=AutoencoderSettings((32, 32, 32), epochs=6, batch_size=64, learning_rate=0.003),
     encoded_trees=replace(PRODUCTION.encoded_trees, max_trees=10, bins=16),
     encoded_net=NeuralSettings(
-        (32, 32), max_epochs=15, batch_size=32, learning_rate=0.005, dropout=0.1
+        (32, 32), max_epochs=15, batch_size=32, learning_rate=0.005, dropout=(0.1, 0.1)
     ),
 )
 """One run of ten folds with small models: the whole route in minutes on one machine."""

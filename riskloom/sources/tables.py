@@ -8,6 +8,8 @@ from riskloom.errors import DataError
 from riskloom.operators.splits import union_splits
 from riskloom.sources.schemas import APPLICANT, SCHEMAS, TARGET
 
+_STREAM_BYTES_PER_CORE = 512 << 20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a source table lies in its data folder."""
@@ -35,13 +37,13 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table's files as they arrive, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read a table's files as they arrive, with its declared schema.
+
+    A large backlog is worked off in several batches, so a stop loses only one batch's work.
+    """
+    batch_bytes = _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path for a folder; a pattern also matches a single file.
     return reader.parquet(table_path(data_dir, "{" + table + "}"))
 
