@@ -78,7 +78,7 @@ def _bundle_by_slice(
     for chunk in chunks(batches):
         batch = chunk.sort_by(chunk.schema.names[0])
         ids, columns = batch[0].to_numpy(), np.ascontiguousarray(as_matrix(batch[1]).T)
-        yield pa.concat_batches(
+        yield from chunks(
             _bundles(_slice_of(values, ids, *cut), len(cut[0]) + 1, column, ids, values)
             for column, (values, *cut) in enumerate(zip(columns, *cuts.value))
         )

@@ -57,7 +57,7 @@ def as_list_array(matrix: np.ndarray) -> pa.ListArray:
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join a task's batches into larger ones of bounded size, so that bundles get fuller."""
+    """Join small batches into larger ones of bounded size."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)

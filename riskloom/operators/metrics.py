@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import in_trillionths
 from riskloom.functions.names import literal
@@ -63,7 +64,7 @@ def approx_roc_auc(
     estimates = small_table(df.sparkSession, sure, ddl).drop("from_ties")
     if not unsure:
         return estimates
-    groups = small_table(df.sparkSession, unsure, ddl)
+    groups = F.broadcast(small_table(df.sparkSession, unsure, ddl))
     in_group = [df[column].eqNullSafe(groups[column]) for column in by]
     return estimates.unionByName(roc_auc(df.join(groups, in_group, "left_semi"), label, score, by))
 

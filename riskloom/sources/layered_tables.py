@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.storage import finished_folders, is_finished, mark_finished
+from riskloom.sources.storage import finished_folders, mark_finished, materialize, save_table
 
 LAYERS_PER_SNAPSHOT = 16
 
@@ -23,15 +23,14 @@ class LayeredTable:
     path: str
     key: Sequence[str]
 
-    def has_layer(self, layer: int) -> bool:
-        """Whether `layer` was written completely."""
-        return is_finished(self.spark, self._folder(layer))
-
     def write(self, layer: int, changes: DataFrame) -> None:
         """Replace all rows of the keys in `changes`. Layers count from 0 without gaps."""
-        if layer > 0 and layer % LAYERS_PER_SNAPSHOT == 0:
-            changes = self._overlay(self.read(layer - 1), changes)
-        changes.write.mode("overwrite").parquet(self._folder(layer))
+        if layer == 0 or layer % LAYERS_PER_SNAPSHOT:
+            save_table(changes, self._folder(layer))
+        else:
+            # The changes are needed twice, but a stream's batch may be computed only once.
+            snapshot = self._overlay(self.read(layer - 1), materialize(changes))
+            save_table(snapshot, self._folder(layer))
         mark_finished(self.spark, self._folder(layer))
 
     def read(self, layer: int | None = None) -> DataFrame:

@@ -8,10 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.plans.ingestion.deliveries import rejected
+from riskloom.sources import layered_tables
 from riskloom.streaming import applicants, payments, scores
 from tests.support import assert_same_table, read_deliveries, rows_of, sql_of
 
 
+@pytest.fixture(autouse=True)
+def early_snapshot(monkeypatch):
+    monkeypatch.setattr(layered_tables, "LAYERS_PER_SNAPSHOT", 2)
+
+
 def run_in_instalments(spark, job, data_dir, name, folder: Path):
     """Deliver a table in three shuffled parts, losing the second batch's commit on the way."""
     tables, output = folder / "tables", folder / "output"
