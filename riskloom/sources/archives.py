@@ -12,7 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import islice, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -100,10 +100,13 @@ def archive_records(
 
 
 def archive_fields(archives: DataFrame) -> DataFrame:
-    """One row of `file_name`, `column_name` and `text` per field of every well-formed record."""
+    """One row of `file_name`, `column_name` and `text` per field of every well-formed record.
+
+    A column without any record gives a row whose `text` is null.
+    """
     pieces = _pieces(archives, PIECE_CHARACTERS)
     chunks = pieces.mapInArrow(_split_columns, from_arrow_schema(_COLUMN_CHUNKS))
-    return chunks.selectExpr("file_name", "column_name", "explode(texts) AS text")
+    return chunks.selectExpr("file_name", "column_name", "explode_outer(texts) AS text")
 
 
 def _typed(field: StructField) -> str:
@@ -198,8 +201,8 @@ def _records(piece: Sequence, columns: Sequence[str]) -> Iterator[tuple]:
 def _split_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, file_name, header, _, text in _rows(batches):
         records = [f for f in _parse(io.StringIO(text, newline="")) if len(f) == len(header)]
-        if records:
-            columns = zip(header, zip(*records))
+        if header:
+            columns = zip_longest(header, zip(*records))
             yield _batch([(file_name, *column) for column in columns], _COLUMN_CHUNKS)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from riskloom.runtime import small_table
 
@@ -35,10 +35,20 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at `path`. It refuses a folder that holds anything else."""
+    file_system, folder = _locate(df.sparkSession, path)
+    if file_system.exists(folder):
+        for entry in file_system.listStatus(folder):
+            name = entry.getPath().getName()
+            if not (name.startswith(("part-", "_", ".")) or "=" in name):
+                raise FileExistsError(f"{path} holds {name}, which isn't part of a written table")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one and return it as stored."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing(df, path).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

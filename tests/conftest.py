@@ -40,8 +40,9 @@ def data_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    return connect(data_dir)
+def duck(data_dir: str) -> Iterator[duckdb.DuckDBPyConnection]:
+    with connect(data_dir) as connection:
+        yield connection
 
 
 @pytest.fixture

@@ -108,6 +108,13 @@ def test_inferred_types_equal_trying_every_field(spark, data_dir, archives):
     assert rows_of(deliveries.infer_csv_schema(spark, data_dir)) == expected
 
 
+def test_a_header_alone_names_columns_but_decides_no_type(spark, table, tmp_path):
+    rows = [(1, "t", zipped("A,B\n")), (2, "t", zipped("a\n1\n")), (3, "u", None)]
+    table(ARCHIVES, rows).write.parquet(f"{tmp_path}/csv_archives.parquet")
+    inferred = rows_of(deliveries.infer_csv_schema(spark, str(tmp_path)))
+    assert inferred == [("t", "a", "bigint", 1, 0), ("t", "b", "double", 0, 0)]
+
+
 def test_a_folder_of_zip_files_becomes_source_tables(spark, tmp_path):
     text = "EXTRA,SK_ID_BUREAU,MONTHS_BALANCE,STATUS\nx,1,-2,0\n"
     (tmp_path / "Bureau_Balance.csv.zip").write_bytes(zipped(text))

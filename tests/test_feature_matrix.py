@@ -10,7 +10,7 @@ from riskloom.plans.features.applications import DOUBLE_COLUMNS
 from riskloom.plans.features.categories import TARGET_MEANS, oof_target_encode
 from riskloom.plans.features.screening import find_redundant
 from riskloom.plans.preparation import scaling
-from tests.support import assert_same_table, frame, rows_of, sorted_rank_gauss, sql_of
+from tests.support import assert_same_table, connect, frame, rows_of, sorted_rank_gauss, sql_of
 
 LONG_BLOCKS = """one_hot_shared external_credit_means prior_application_means pos_balance_means
     card_balance_means credit_status_profile external_credit_shares card_balance_stats
@@ -22,9 +22,10 @@ IS_FLAG = "regexp_matches(feature, '^flag_|_flag_missing$')"
 IS_EXEMPT = "regexp_matches(feature, '^(avg|buro|act|cls|prev|apr|ref|instal|cc)_')"
 
 
-@pytest.fixture
-def duck_cells(duck):
+@pytest.fixture(scope="module")
+def duck_cells(data_dir):
     """DuckDB with a table `cells`: every applicant and feature, except for the target means."""
+    duck = connect(data_dir)
     raw = ", ".join(["sk_id_curr", *(c for c in DOUBLE_COLUMNS if c != "days_employed")])
     pooled = f"SELECT {raw} FROM application_train UNION ALL SELECT {raw} FROM application_test"
     blocks = [f"SELECT sk_id_curr, feature, value FROM ({sql_of(name)})" for name in LONG_BLOCKS]
@@ -44,7 +45,8 @@ def duck_cells(duck):
         WHERE feature NOT IN ('days_registration', 'cnt_fam_members', 'nonlivingapartments_avg')
             AND NOT contains(feature, 'amt_req_')"""
     )
-    return duck
+    yield duck
+    duck.close()
 
 
 def test_matrix_holds_every_block(spark, data_dir, duck_cells, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from riskloom.errors import DataError
 from riskloom.plans.ingestion.audits import validate_sources
 from riskloom.sources import layered_tables
-from riskloom.sources.csv_files import csv_writer, read_csv
+from riskloom.sources.csv_files import read_csv, write_csv
 from riskloom.sources.feature_tables import load_by_split, save_by_split
 from riskloom.sources.predictions import (
     PredictionStore,
@@ -28,7 +28,7 @@ def test_csv_round_trip_changes_only_the_spellings_of_missing(spark, table, tmp_
     texts = [*ODD_LEVELS, ' "a", b ', '"', "\\", "#", " ", "\n", "a\rb", "NA", "NULL", "null", None]
     rows = [(text, n, 0.1 + 1e-17 * 10**n) for n, text in enumerate(texts)]
     df = table("text string, n long, x double", rows)
-    csv_writer(df.toDF("TEXT", "N", "X").coalesce(2)).csv(str(tmp_path))
+    write_csv(df.toDF("TEXT", "N", "X").coalesce(2), str(tmp_path))
     expected = [(None if t in ("", "nan", "NA", "NULL") else t, n, x) for t, n, x in rows]
     assert read_csv(spark, str(tmp_path), df.schema).orderBy("n").collect() == expected
 
@@ -74,6 +74,14 @@ def test_only_the_wanted_columns_and_splits_are_read(spark, table, data_dir, tmp
     assert "ReadSchema: struct<sk_id_curr:bigint,target:int>" in plans
 
 
+def test_a_folder_with_other_files_is_never_replaced(table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for save in (save_by_split, write_csv):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            save(table(RUN, []), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in file
