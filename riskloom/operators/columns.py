@@ -81,22 +81,33 @@ def downcast(df: DataFrame) -> DataFrame:
     return with_expressions(df, floats | ints)
 
 
-def melt(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None, name: str = "feature"
-) -> DataFrame:
-    """One row per cell: the `keys`, the exact feature `name` and its `value`.
+def cells_by_position(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per cell: the `keys`, the column's `position` in `columns` and its `value`.
 
     Packing the columns into an array first keeps the explode narrow enough for whole-stage code
     generation, whereas `unpivot` compiles a projection per column.
     """
+    if not columns:
+        return df.selectExpr(*keys, "0 AS position", "0 AS value").limit(0)
+    if len(columns) == 1:
+        return df.selectExpr(*keys, "0 AS position", f"{quoted(columns[0])} AS value")
+    packed = df.selectExpr(*keys, f"{array_of(map(quoted, columns))} AS _values")
+    return packed.selectExpr(*keys, "posexplode_outer(_values) AS (position, value)")
+
+
+def with_names(df: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
+    """Replace `position` by the feature's name. Positions are much cheaper to group by."""
+    named = f"{name_at(columns, 'position')} AS {name}"
+    return df.selectExpr(*(named if c == "position" else quoted(c) for c in df.columns))
+
+
+def melt(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None, name: str = "feature"
+) -> DataFrame:
+    """One row per cell: the `keys`, the exact feature `name` and its `value`."""
     if columns is None:
         columns = [column for column in df.columns if column not in keys]
-    if not columns:
-        return df.selectExpr(*keys, f"'' AS {name}", "0 AS value").limit(0)
-    values = array_of(map(quoted, columns))
-    packed = df.selectExpr(*keys, f"{values} AS _values")
-    cells = packed.selectExpr(*keys, "posexplode_outer(_values) AS (_position, value)")
-    return cells.selectExpr(*keys, f"{name_at(columns, '_position')} AS {name}", "value")
+    return with_names(cells_by_position(df, keys, columns), columns, name)
 
 
 def as_rows(label: str, rows: Mapping[str, Mapping[str, str]]) -> str:

@@ -7,17 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.names import (
-    Expressions,
-    array_of,
-    column_name,
-    feature_name,
-    literal,
-    quoted,
-)
+from riskloom.functions.names import Expressions, array_of, column_name, literal, quoted
 from riskloom.operators.aggregates import aggregate
 from riskloom.operators.arrays import constant_array
-from riskloom.operators.columns import melt, with_expressions
+from riskloom.operators.columns import cells_by_position, with_expressions, with_names
 from riskloom.operators.joins import require_distinct_names, semi_join
 from riskloom.runtime import collect_bounded
 from riskloom.sources.storage import save_rows
@@ -38,11 +31,11 @@ def fit_vocabulary(
 
     Every level becomes a column of its own, so more than `max_levels` in all is an error.
     """
-    found = melt(df, [], columns).where("value IS NOT NULL").distinct()
-    levels = {feature_name(column): [] for column in columns}
-    for feature, level in collect_bounded(found, "category levels", max_levels):
-        levels[feature].append(level)
-    return {column: sorted(levels[feature_name(column)]) for column in columns}
+    found = cells_by_position(df, [], columns).where("value IS NOT NULL").distinct()
+    vocabulary = {column: [] for column in columns}
+    for position, level in sorted(collect_bounded(found, "category levels", max_levels)):
+        vocabulary[columns[position]].append(level)
+    return vocabulary
 
 
 def save_vocabulary(spark: SparkSession, vocabulary: Vocabulary, path: str) -> None:
@@ -99,11 +92,10 @@ def one_hot(
 
 def value_counts(df: DataFrame, columns: Sequence[str], min_count: int) -> DataFrame:
     """Count the rows of every non-null level. It is `frequent` with more than `min_count`."""
-    levels = melt(df, [], columns, "column_name").where("value IS NOT NULL")
-    counted = {"n_rows": "count(1)", "frequent": f"count(1) > {min_count}"}
-    return aggregate(
-        levels.withColumnRenamed("value", "category"), ["column_name", "category"], counted
-    )
+    cells = cells_by_position(df, [], columns).where("value IS NOT NULL")
+    measures = {"n_rows": "count(1)", "frequent": f"count(1) > {min_count}"}
+    counted = aggregate(cells, ["position", "value"], measures)
+    return with_names(counted, columns).withColumnRenamed("value", "category")
 
 
 def keep_frequent_levels(df: DataFrame, column: str, min_count: int) -> DataFrame:

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import array_of, choose, literal, quoted
 from riskloom.operators.columns import name_at
+from riskloom.operators.joins import BROADCAST_BYTES
 from riskloom.runtime import collect_bounded, small_table, spread
 from riskloom.sources.schemas import FOLD
 
 _BUCKETS_PER_TASK = 2
 _MAX_BUCKET_BITS = 14
 _MAX_BUCKETS = 1_000_000
+_DONOR_OVERHEAD_WORDS = 6
 
 
 @dataclass(frozen=True)
@@ -116,10 +118,10 @@ def shuffle_into_batches(
 def swap_noise(
     df: DataFrame, key: Sequence[str], columns: Sequence[str], rate: float, seed: int = 1
 ) -> DataFrame:
-    """One row per cell, whose `value` is with probability `rate` that of a random donor row.
+    """One row per numeric cell, whose `value` is with probability `rate` a random donor row's.
 
     Each swapped cell draws its own donor uniformly from all rows, itself included. `donor_id` is
-    the donor's last key column, and null where the cell keeps its `original`.
+    the donor's last key column, an integer, and null where the cell keeps its `original`.
     """
     return _swap_cells(df, key, columns, {0: rate}, seed).drop("epoch", "noise_rate")
 
@@ -151,10 +153,13 @@ def _bucket_offsets(buckets: DataFrame) -> DataFrame:
 def _swap_cells(
     df: DataFrame, key: Sequence[str], columns: Sequence[str], rates: Mapping[int, float], seed: int
 ) -> DataFrame:
-    rows = df.selectExpr(*key, f"{array_of(map(quoted, columns))} AS _values")
+    values = array_of(f"double({quoted(column)})" for column in columns)
+    rows, n_rows = df.selectExpr(*key, f"{values} AS _values"), df.count()
     donors = with_shuffled_position(rows, key, f"'donors', {seed}").selectExpr(
-        "_position AS _donor", f"{key[-1]} AS donor_id", "_values"
+        "_position AS _donor", f"bigint({key[-1]}) AS donor_id", "_values"
     )
+    if n_rows * 8 * (len(columns) + _DONOR_OVERHEAD_WORDS) <= BROADCAST_BYTES:
+        donors = F.broadcast(donors)
     rate = choose("epoch", {epoch: literal(float(rate)) for epoch, rate in rates.items()})
     cells = (
         spread(rows, key[-1])
@@ -163,7 +168,7 @@ def _swap_cells(
     )
     cell = f"{seed}, epoch, {', '.join(key)}, _column"
     is_swapped = f"shiftrightunsigned(xxhash64('swap', {cell}), 11) / {2**53} < {rate}"
-    donor = f"pmod(xxhash64('donor', {cell}), {max(df.count(), 1)}L) AS _donor"
+    donor = f"pmod(xxhash64('donor', {cell}), {max(n_rows, 1)}L) AS _donor"
 
     kept = cells.where(f"NOT ({is_swapped})").selectExpr("*", "original AS value")
     swapped = (

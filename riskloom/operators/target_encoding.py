@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.names import array_of, feature_name, literal, quoted
 from riskloom.operators.aggregates import aggregate
 from riskloom.operators.arrays import constant_array
-from riskloom.operators.columns import melt, with_expressions
+from riskloom.operators.columns import cells_by_position, with_expressions, with_names
 from riskloom.operators.joins import lookup_join
 from riskloom.sources.schemas import FOLD, TARGET
 from riskloom.sources.storage import materialize
@@ -29,10 +29,10 @@ def fit_target_maps(
     level's totals.
     """
     rows = train if folds else with_expressions(train, {FOLD: "0"})
-    cells = melt(rows, [FOLD, TARGET], columns, "column_name").withColumnRenamed("value", "level")
+    cells = cells_by_position(rows, [FOLD, TARGET], columns).withColumnRenamed("value", "level")
     per_fold = aggregate(
         cells.where("level IS NOT NULL"),
-        ["column_name", "level", FOLD],
+        ["position", "level", FOLD],
         {"n": f"count({TARGET})", "total": f"sum({TARGET})"},
     )
     outside_fold = [
@@ -40,8 +40,8 @@ def fit_target_maps(
         for fold in range(folds)
     ]
     means = array_of([*outside_fold, "try_divide(sum(total), sum(n))"])
-    maps = aggregate(per_fold, ["column_name", "level"], {"n_rows": "sum(n)", "means": means})
-    return maps.where(f"n_rows > {min_count}")
+    maps = aggregate(per_fold, ["position", "level"], {"n_rows": "sum(n)", "means": means})
+    return with_names(maps.where(f"n_rows > {min_count}"), columns)
 
 
 def apply_target_maps(

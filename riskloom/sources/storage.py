@@ -1,5 +1,6 @@
 """Folders on the cluster's shared storage: scratch tables, default outputs and finish marks."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from riskloom.runtime import small_table
 
+log = logging.getLogger(__name__)
+
 _FINISHED = "_FINISHED"
 
 
@@ -32,7 +35,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that the caller chose for a job's output, else a new one."""
-    return output_dir or new_folder(spark, "output")
+    if output_dir is None:
+        output_dir = new_folder(spark, "output")
+        log.info("writing to %s", output_dir)
+    return output_dir
 
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:

@@ -23,7 +23,7 @@ def test_folds_are_balanced_and_shuffled_anew_per_run(spark, data_dir, many_task
     assert same_as_next.groupby(dealt.run).mean().between(0.05, 0.15).all()
 
 
-def test_draws_depend_on_neither_row_order_nor_partitioning(spark, table):
+def test_draws_depend_on_neither_row_order_nor_plan(spark, table, monkeypatch):
     rows = [(n * 7, None if n % 9 == 0 else n % 2, float(n)) for n in range(103)]
 
     def draws(df):
@@ -34,6 +34,7 @@ def test_draws_depend_on_neither_row_order_nor_partitioning(spark, table):
 
     first = draws(table("id long, y int, x double", rows))
     assert all((fold is None) == (label is None) for _, label, _, fold in first[0])
+    monkeypatch.setattr(sampling, "BROADCAST_BYTES", 0)
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
         assert draws(table("id long, y int, x double", rows[::-1]).repartition(5)) == first
