@@ -1,7 +1,7 @@
 """RankGauss for tables with hundreds of columns, kept as one array per row.
 
 `ranking.rank_gauss` sorts one Spark row per cell. Here the cells travel in packed bundles, which
-gives the same result at about a tenth of the cost:
+gives the same result several times faster:
 
 1. A sample cuts each column's order by value and id into slices of bounded size. As the id is part
    of the order, a value that most rows share is cut like any other range.

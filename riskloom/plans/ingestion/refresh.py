@@ -69,7 +69,8 @@ class CreditStore:
     def apply(self, archives: DataFrame) -> None:
         """Merge the archives whose content is new, and recompute the applicants they affect.
 
-        A credit record adds or replaces a credit, and the latest one wins. Reports are appended.
+        A credit record adds or replaces a credit, and the latest one wins; `archive_id` has to rise
+        with arrival. Reports are appended.
         """
         fresh = materialize(self._unapplied(archives))
         if fresh.isEmpty():
