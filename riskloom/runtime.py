@@ -1,7 +1,7 @@
 """Helpers for running jobs: bounded results, small tables, caching and concurrent actions."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import Any
 
@@ -86,9 +86,14 @@ def in_background(
 def concurrently(
     spark: SparkSession, actions: Iterable[Action], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    Once an action fails, those that are still waiting are not started.
+    """
     with in_background(spark, at_once) as start:
         futures = [start(action) for action in actions]
+        for waiting in wait(futures, return_when=FIRST_EXCEPTION).not_done:
+            waiting.cancel()
     return [future.result() for future in futures]
 
 

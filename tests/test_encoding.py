@@ -6,7 +6,7 @@ from riskloom.functions.names import feature_name
 from riskloom.operators import encoding
 from riskloom.operators.target_encoding import apply_target_maps, fit_target_maps
 from riskloom.plans.features.applications import TEXT_COLUMNS
-from riskloom.plans.features.categories import oof_target_encode
+from riskloom.plans.features.categories import oof_target_encode, with_target_means
 from riskloom.sources.tables import read_applications
 from tests.odd_rows import ODD_LEVELS
 from tests.support import frame, rows_of
@@ -66,3 +66,10 @@ def test_out_of_fold_encoding_equals_a_loop_over_folds(spark, data_dir):
         for fold, part in rows.groupby("fold", dropna=False):
             means = frequent[frequent.fold != fold].groupby(column).target.mean()
             np.testing.assert_allclose(part[f"target_mean_{column}"], part[column].map(means))
+
+
+def test_test_rows_can_share_one_folds_means(spark, data_dir):
+    rows = frame(with_target_means(read_applications(spark, data_dir), test_fold=9))
+    last_fold = rows[rows.fold == 9]
+    assert set(last_fold.split) == {"train", "test"}
+    assert last_fold.groupby("code_gender").target_mean_code_gender.nunique().max() == 1
