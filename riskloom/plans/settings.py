@@ -4,8 +4,8 @@ from dataclasses import dataclass, replace
 
 from riskloom.learning.autoencoder import AutoencoderSettings
 from riskloom.learning.cross_validation import Validation
-from riskloom.learning.estimators import TreeSettings
 from riskloom.learning.neural_classifier import NeuralSettings
+from riskloom.learning.trees import TreeSettings
 from riskloom.operators.columns import DropList
 
 TREES, ENCODED_TREES, ENCODED_NET = MODELS = ("trees", "encoded_trees", "encoded_net")
@@ -34,9 +34,9 @@ PRODUCTION = Settings()
 
 TRIAL = Settings(
     validation=Validation(runs=1),
-    trees=replace(PRODUCTION.trees, max_trees=10, min_leaf_rows=64, bins=32),
+    trees=replace(PRODUCTION.trees, max_trees=10, patience=5, min_leaf_rows=64, bins=32),
     autoencoder=AutoencoderSettings((32, 32, 32), epochs=6, batch_size=64, learning_rate=0.003),
-    encoded_trees=replace(PRODUCTION.encoded_trees, max_trees=10, bins=16),
+    encoded_trees=replace(PRODUCTION.encoded_trees, max_trees=10, patience=5, bins=16),
     encoded_net=NeuralSettings(
         (32, 32), max_epochs=15, batch_size=32, learning_rate=0.005, dropout=(0.1, 0.1)
     ),
