@@ -78,12 +78,17 @@ def group_median(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
 
     Spark's own `median` gathers every distinct value of a group in one task. So a sketch first
     brackets the middle of each group, and all values outside the bracket are moved onto its ends.
-    That keeps the median, and leaves under a thousandth of a large group's values distinct.
+    That keeps the median, and leaves under a thousandth of a large group's values distinct. The
+    second pass also verifies that the middle lies inside the bracket.
     """
     values = df.selectExpr(*by, f"double({quoted(column)}) AS _value").dropna(subset=list(by))
     margin = 3 / SKETCH_ACCURACY
     ends = array_of([literal(0.5 - margin), literal(0.5 + margin)])
     sketch = f"approx_percentile(_value, {ends}, {SKETCH_ACCURACY})"
     brackets = aggregate(values, by, {"_low": f"{sketch}[0]", "_high": f"{sketch}[1]"})
-    exact = {"n": "count(_value)", "median": f"median({clamp('_value', '_low', '_high')})"}
+    outside = "greatest(count_if(_value < _low), count_if(_value > _high))"
+    median = f"""CASE WHEN 2 * {outside} < greatest(count(_value), 1)
+        THEN median({clamp("_value", "_low", "_high")})
+        ELSE raise_error('the sketch missed the middle of a group') END"""
+    exact = {"n": "count(_value)", "median": median}
     return aggregate(lookup_join(values, brackets, by), by, exact)

@@ -10,7 +10,9 @@ blends AS (
 scores AS (
     SELECT split, sk_id_curr, count(*)::INT AS n_runs, avg(blend) AS score FROM blends GROUP BY ALL
 ),
-theirs AS (SELECT split, sk_id_curr, avg(prediction) AS mean FROM external_predictions GROUP BY ALL),
+theirs AS (
+    SELECT split, sk_id_curr, avg(prediction) AS mean FROM external_predictions GROUP BY ALL
+),
 sources AS (
     SELECT
         split, sk_id_curr,

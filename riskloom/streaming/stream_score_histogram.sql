@@ -1,6 +1,8 @@
 -- Predictions per model, split and bin, once all have arrived.
 WITH rounded AS (
-    SELECT *, prediction::DECIMAL(24, 12) AS exact FROM model_predictions WHERE prediction IS NOT NULL
+    SELECT *, prediction::DECIMAL(24, 12) AS exact
+    FROM model_predictions
+    WHERE prediction IS NOT NULL
 )
 SELECT
     model, split,
