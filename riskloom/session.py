@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One feature build generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # The JVM interprets methods above 8,000 bytes, which wide projections easily generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
