@@ -32,6 +32,11 @@ def left_join_features(parent: DataFrame, blocks: Sequence[DataFrame], key: str)
     return parent
 
 
+def broadcast_if_small(stored: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it is small. Else joins shuffle it."""
+    return F.broadcast(stored) if _size_in_bytes(stored) <= broadcast_bytes else stored
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Attach a value per category. A lookup of a few rows is broadcast without being stored."""
     head = lookup.limit(FEW_ROWS + 1).toArrow()
