@@ -63,13 +63,18 @@ def save_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str, path
     return save_table(small_table(spark, rows, ddl).coalesce(1), path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a scratch table that outlives executors but not the application."""
-    path = new_folder(df.sparkSession, "scratch")
-    stored = save_table(df, path)
-    file_system, folder = _locate(df.sparkSession, path)
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder on shared storage that outlives executors but not the application."""
+    path = new_folder(spark, "scratch")
+    file_system, folder = _locate(spark, path)
+    file_system.mkdirs(folder)
     file_system.deleteOnExit(folder)
-    return stored
+    return path
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `df` once into a table in a `scratch_folder`."""
+    return save_table(df, scratch_folder(df.sparkSession), partition_by)
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
