@@ -7,3 +7,7 @@ class DataError(ValueError):
 
 class SizeError(ValueError):
     """Something that has to be small, such as a vocabulary, is larger than its limit."""
+
+
+class StaleOutputError(ValueError):
+    """An output folder holds finished work of other input or settings, so a new one is needed."""

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,7 @@ MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 10
 _SPLIT_BYTES = 128 << 20
 _HEAVY_TASK_BYTES = 16 << 20
+_UNKNOWN_BYTES = 2**63 - 1
 
 Action = Callable[[], Any]
 
@@ -36,25 +37,28 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def task_count(spark: SparkSession, wanted: int) -> int:
+def tasks_for(df: DataFrame) -> int:
     """Partitions for a shuffle whose bytes understate its work, so that Spark mustn't merge them.
 
-    This is `wanted`, but at least one per core and otherwise at most the configured number.
+    There is one per 16 MB of the files behind `df`, and at least one per core.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(wanted, configured), spark.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores if df.isStreaming else max(cores, parts_for(df, _HEAVY_TASK_BYTES))
 
 
-def tasks_for(df: DataFrame) -> int:
-    """The `task_count` for a stored or cached table whose rows each need much work."""
-    wanted = 0 if df.isStreaming else _stored_bytes(df) // _HEAVY_TASK_BYTES
-    return task_count(df.sparkSession, wanted)
+def parts_for(df: DataFrame, part_bytes: int = _SPLIT_BYTES) -> int:
+    """How many parts of `part_bytes` the files behind `df` fill, else the shuffle partitions."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    if total >= _UNKNOWN_BYTES:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(-(-total // part_bytes), 1)
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a table stored in a few small files, ahead of heavy work."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df._jdf.inputFiles()) >= cores or _stored_bytes(df) >= cores * _SPLIT_BYTES:
+    if len(df._jdf.inputFiles()) >= cores or parts_for(df) > cores:
         return df
     return df.repartition(cores, key)
 
@@ -69,6 +73,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def shared_with_tasks(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Broadcast a value whose size the settings bound, and release it when the block ends."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 @contextmanager
 def in_background(
     spark: SparkSession, at_once: int = MAX_CONCURRENT_JOBS
@@ -95,8 +109,3 @@ def concurrently(
         for waiting in wait(futures, return_when=FIRST_EXCEPTION).not_done:
             waiting.cancel()
     return [future.result() for future in futures]
-
-
-def _stored_bytes(df: DataFrame) -> int:
-    """Spark's estimate of a table's size, which for a scan is the size of its files."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -3,17 +3,20 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from riskloom.errors import StaleOutputError
 from riskloom.runtime import small_table
 
 log = logging.getLogger(__name__)
 
 _FINISHED = "_FINISHED"
+_ORIGIN = "_ORIGIN"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,16 +80,66 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return save_table(df, scratch_folder(df.sparkSession), partition_by)
 
 
-def mark_finished(spark: SparkSession, folder: str) -> None:
-    """Record that everything belonging to `folder` is written. Overwriting it clears the mark."""
-    file_system, mark = _locate(spark, f"{folder}/{_FINISHED}")
-    file_system.create(mark, True).close()
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the table is removed when the block ends."""
+    path = scratch_folder(df.sparkSession)
+    try:
+        yield save_table(df, path)
+    finally:
+        remove_own_folder(df.sparkSession, path)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether `folder` was marked as finished."""
-    file_system, mark = _locate(spark, f"{folder}/{_FINISHED}")
-    return file_system.exists(mark)
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created during this run."""
+    file_system, folder = _locate(spark, path)
+    file_system.cancelDeleteOnExit(folder)
+    file_system.delete(folder, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def mark_finished(spark: SparkSession, folder: str, origin: str | None = None) -> None:
+    """Record that everything belonging to `folder` is written. Overwriting it clears the mark.
+
+    `origin` describes the input and the settings that the content was made with.
+    """
+    if origin is not None:
+        write_note(spark, f"{folder}/{_ORIGIN}", origin)
+    write_note(spark, f"{folder}/{_FINISHED}", "")
+
+
+def is_finished(spark: SparkSession, folder: str, origin: str | None = None) -> bool:
+    """Whether `folder` was marked as finished. Given an `origin`, any other one is an error."""
+    finished = exists(spark, f"{folder}/{_FINISHED}")
+    if finished and origin is not None and origin != origin_of(spark, folder):
+        raise StaleOutputError(f"the input or settings differ from those behind {folder}")
+    return finished
+
+
+def origin_of(spark: SparkSession, folder: str) -> str | None:
+    """The origin that `folder` was marked with, if any."""
+    return read_note(spark, f"{folder}/{_ORIGIN}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file."""
+    file_system, note = _locate(spark, path)
+    with closing(file_system.create(note, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What `write_note` wrote, if anything."""
+    file_system, note = _locate(spark, path)
+    if not file_system.exists(note):
+        return None
+    with closing(file_system.open(note)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:

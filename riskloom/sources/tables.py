@@ -1,13 +1,19 @@
 """The source tables: one Parquet file or folder named `<table>.parquet` each."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.errors import DataError
+from riskloom.functions.names import quoted
+from riskloom.operators.columns import with_expressions
 from riskloom.operators.splits import union_splits
 from riskloom.sources.schemas import APPLICANT, SCHEMAS, TARGET
 
+log = logging.getLogger(__name__)
+
 _STREAM_BYTES_PER_CORE = 512 << 20
 
 
@@ -17,11 +23,30 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: Sequence[str] | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
-    """Read a table, or only some of its columns, with its declared schema."""
-    df = spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
-    return df.selectExpr(*columns) if columns else df
+    """Read a table, or only some of its columns, with its declared schema or the one given.
+
+    NaN is read as null.
+    """
+    df = spark.read.schema(schema or SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return _without_nan(df.selectExpr(*columns) if columns else df)
+
+
+def fingerprint_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> str:
+    """A digest of the names, sizes and times of the tables' files, none of which is opened."""
+    paths = [table_path(data_dir, table) for table in tables]
+    files = spark.read.option("recursiveFileLookup", True).load(paths, "binaryFile")
+    return fingerprint(files.drop("content"))
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A digest of all rows, whatever their order."""
+    return "{} rows, sum {}".format(*df.selectExpr("count(1)", "sum(xxhash64(*) + 0BD)").first())
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +70,24 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     batch_bytes = _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path for a folder; a pattern also matches a single file.
-    return reader.parquet(table_path(data_dir, "{" + table + "}"))
+    return _without_nan(reader.parquet(table_path(data_dir, "{" + table + "}")))
 
 
 def require_declared_schema(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Stop if the stored table lacks a declared column or holds it with another type."""
+    """Stop if the stored table lacks a declared column or holds it with another type.
+
+    Columns that aren't declared are reported, since no job reads them.
+    """
     stored_schema = spark.read.parquet(table_path(data_dir, table)).schema
     stored = {field.name.lower(): field.dataType for field in stored_schema}
     wrong = [f.simpleString() for f in SCHEMAS[table] if stored.get(f.name) != f.dataType]
     if wrong:
         raise DataError(f"{table} lacks the declared columns {', '.join(wrong)}")
+    if ignored := sorted(stored.keys() - set(SCHEMAS[table].names)):
+        log.warning("%s has undeclared columns, which are ignored: %s", table, ignored)
+
+
+def _without_nan(df: DataFrame) -> DataFrame:
+    floats = {name: kind for name, kind in df.dtypes if kind in ("float", "double")}
+    nulled = {name: f"nanvl({quoted(name)}, {kind}(NULL))" for name, kind in floats.items()}
+    return with_expressions(df, nulled) if nulled else df
