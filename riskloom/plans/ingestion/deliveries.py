@@ -1,12 +1,13 @@
 """Staging zipped CSV deliveries as typed tables, with a quarantine for what can't be read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskloom.functions.names import literal
-from riskloom.runtime import collect_bounded, concurrently
+from riskloom.runtime import concurrently
 from riskloom.sources.archives import (
     DAMAGED,
     QUARANTINE_COLUMNS,
@@ -18,20 +19,23 @@ from riskloom.sources.archives import (
 )
 from riskloom.sources.csv_files import infer_types
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.sources.storage import output_folder, save_table
+from riskloom.sources.storage import exists, output_folder, save_table
 from riskloom.sources.tables import read_table, table_path
 
-DELIVERED_TABLES = ("bureau", "bureau_balance", "installments_payments")
+DELIVERABLE = {table: schema for table, schema in SCHEMAS.items() if table != "csv_archives"}
+"""The tables that an archive may name, unless a caller declares others."""
 
 OUTCOME = "outcome"
 """The partition column of a staged table: `accepted` or `rejected`."""
 
 
-def delivered_records(archives: DataFrame, table: str) -> DataFrame:
+def delivered_records(
+    archives: DataFrame, table: str, schemas: Mapping[str, StructType] = DELIVERABLE
+) -> DataFrame:
     """All records of one table's archives, typed, with their `OUTCOME`."""
     own = archives.where(f"file_name = {literal(archive_name(table))}")
     outcome = f"if(reason IS NULL, 'accepted', 'rejected') AS {OUTCOME}"
-    return archive_records(own, SCHEMAS[table]).selectExpr("*", outcome)
+    return archive_records(own, schemas[table]).selectExpr("*", outcome)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -44,30 +48,46 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(f"{OUTCOME} = 'rejected'").selectExpr(*QUARANTINE_COLUMNS)
 
 
+def delivered_tables(archives: DataFrame, tables: Iterable[str] = DELIVERABLE) -> list[str]:
+    """Those of the tables that have an archive."""
+    named = {archive_name(table): table for table in tables}
+    found = archives.where(archives["file_name"].isin(*named)).select("file_name").distinct()
+    return sorted(named[name] for (name,) in found.collect())
+
+
 def stage_deliveries(
-    archives: DataFrame, output_dir: str, tables: Sequence[str] = DELIVERED_TABLES
+    archives: DataFrame,
+    output_dir: str,
+    schemas: Mapping[str, StructType] = DELIVERABLE,
+    always: Sequence[str] = ("bureau",),
 ) -> dict[str, DataFrame]:
     """Write `staged/<table>` and `quarantine` in place of earlier ones; return the good records.
 
-    Every archive is unzipped once: good and bad records go to two partitions of the same write.
+    A table of `schemas` is staged if it has an archive, was staged before, or is listed in `always`.
+    Every archive is parsed once: good and bad records go to two partitions of the same write.
     """
-    spark = archives.sparkSession
+    spark, folder = archives.sparkSession, f"{output_dir}/staged"
+    earlier = [table for table in schemas if exists(spark, f"{folder}/{table}")]
+    tables = sorted({*delivered_tables(archives, schemas), *earlier, *schemas.keys() & always})
 
     def stage(table: str) -> DataFrame:
-        records, path = delivered_records(archives, table), f"{output_dir}/staged/{table}"
-        return save_table(records, path, partition_by=[OUTCOME])
+        records = delivered_records(archives, table, schemas)
+        return save_table(records, f"{folder}/{table}", partition_by=[OUTCOME])
 
     staged = concurrently(spark, [partial(stage, table) for table in tables])
     _save_quarantine(archives, tables, staged, output_dir)
     return dict(zip(tables, map(accepted, staged)))
 
 
-def import_zip_folder(spark: SparkSession, zip_dir: str, data_dir: str) -> None:
+def import_zip_folder(
+    spark: SparkSession,
+    zip_dir: str,
+    data_dir: str,
+    schemas: Mapping[str, StructType] = DELIVERABLE,
+) -> None:
     """Turn a folder of `<table>.csv.zip` files into a data folder that the jobs can read."""
     archives = read_archive_files(spark, zip_dir)
-    names = {name for (name,) in collect_bounded(archives.select("file_name").distinct(), "names")}
-    tables = [table for table in SCHEMAS if archive_name(table) in names]
-    for table, records in stage_deliveries(archives, data_dir, tables).items():
+    for table, records in stage_deliveries(archives, data_dir, schemas, always=()).items():
         save_table(records.drop(*RECORD_KEY).hint("rebalance"), table_path(data_dir, table))
 
 
@@ -84,8 +104,9 @@ def archive_quarantine(
 ) -> DataFrame:
     """Save only the list of damaged archives and bad records, to send back to the supplier."""
     archives = read_table(spark, data_dir, "csv_archives")
-    records = [delivered_records(archives, table) for table in DELIVERED_TABLES]
-    return _save_quarantine(archives, DELIVERED_TABLES, records, output_folder(spark, output_dir))
+    tables = delivered_tables(archives)
+    records = [delivered_records(archives, table) for table in tables]
+    return _save_quarantine(archives, tables, records, output_folder(spark, output_dir))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +118,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def _save_quarantine(
     archives: DataFrame, tables: Sequence[str], records: Sequence[DataFrame], output_dir: str
 ) -> DataFrame:
-    known = ", ".join(literal(archive_name(table)) for table in tables)
-    unknown = archives.where(f"file_name NOT IN ({known})").selectExpr(
+    unknown = archives.where(~archives["file_name"].isin(list(map(archive_name, tables)))).selectExpr(
         "archive_id", "0L AS record_no", "file_name", f"'{DAMAGED}' AS reason"
     )
     quarantine = reduce(DataFrame.unionByName, map(rejected, records), unknown)

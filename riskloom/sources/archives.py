@@ -1,18 +1,18 @@
 """Zipped CSV deliveries: rows of `archive_id`, `file_name` and `content`.
 
-Spark can't open zip files, so tasks unzip the archives and cut their text into pieces of bounded
-size. A shuffle spreads the pieces, so even one huge archive is parsed by all cores. Typing and
-validating the fields is left to Spark expressions.
+Spark can't open zip files, so tasks unzip the archives and find the ends of their records, a piece of
+bounded size at a time. A shuffle spreads the pieces, so even one huge archive is parsed by all cores.
+Splitting, typing and validating the fields is left to Spark expressions.
 """
 
 import csv
 import io
 import lzma
+import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import islice, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import FractionalType, NumericType, StructField, StructType
 
 from riskloom.functions.names import aliased, literal, quoted
+from riskloom.operators.arrays import constant_array
+from riskloom.operators.joins import lookup_join
 from riskloom.runtime import tasks_for
 from riskloom.sources.csv_files import NUMBER_PATTERN, text_or_null
 from riskloom.sources.schemas import IDS
@@ -29,7 +31,11 @@ QUARANTINE_COLUMNS = (*RECORD_KEY, "file_name", "reason")
 DAMAGED = "damaged_archive"
 PIECE_CHARACTERS = 2 << 20
 
-_BATCH_RECORDS = 20_000
+# A quote opens a quoted field only at the start of a field. Anywhere else it is a plain character.
+_RECORD = re.compile(r'(?:[^"\r\n]++|"(?<![^,\r\n]")(?:[^"]++|"")*+"?|")++')
+_FIELD = ',(?:"((?:[^"]++|"")*+)"?)?+([^,]*+)'
+_PIECES_PER_BATCH = 20_000
+_BYTES_READ_AT_ONCE = 32 << 20
 _LONGEST_FIELD = 2**31 - 1
 _UNZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -47,10 +53,9 @@ _PIECES = pa.schema(
         "file_name": pa.string(),
         "header": _TEXTS,
         "first_record": pa.int64(),
-        "text": pa.string(),
+        "records": _TEXTS,
     }
 )
-_COLUMN_CHUNKS = pa.schema({"file_name": pa.string(), "column_name": pa.string(), "texts": _TEXTS})
 
 
 def archive_name(table: str) -> str:
@@ -59,12 +64,18 @@ def archive_name(table: str) -> str:
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.csv.zip` files anywhere below a folder as archive rows, with lower-case names."""
+    """The `.csv.zip` files anywhere below a folder as archive rows, with lower-case names.
+
+    `archive_id` rises with the time at which a file was written, and then with its path.
+    """
     reader = spark.read.options(pathGlobFilter="*.csv.zip", recursiveFileLookup=True)
-    return reader.load(folder, "binaryFile").selectExpr(
-        "xxhash64(path) AS archive_id",
-        "lower(substring_index(path, '/', -1)) AS file_name",
-        "content",
+    files = reader.load(folder, "binaryFile")
+    at_same_time = "row_number() OVER (PARTITION BY modificationTime ORDER BY path)"
+    ids = files.selectExpr(
+        "path", f"shiftleft(unix_millis(modificationTime), 20) + {at_same_time} AS archive_id"
+    )
+    return lookup_join(files, ids, ["path"]).selectExpr(
+        "archive_id", "lower(substring_index(path, '/', -1)) AS file_name", "content"
     )
 
 
@@ -77,9 +88,21 @@ def archive_records(
     the header and blank lines. An archive that isn't one readable UTF-8 file with the schema's
     columns gives a single row with `record_no` 0. Works on tables and streams alike.
     """
-    texts = _pieces(archives, piece_characters).mapInArrow(
-        partial(_split_records, columns=schema.names),
-        from_arrow_schema(_record_schema(schema.names)),
+    places = f"transform({constant_array(schema.names)}, name -> array_position(header, lower(name)))"
+    texts = (
+        _pieces(archives, piece_characters)
+        .selectExpr("*", f"{places} AS places", "array_contains(places, 0) AS damaged")
+        .where("NOT damaged OR first_record = 1")
+        .selectExpr(
+            *("archive_id", "file_name", "first_record", "places", "damaged"),
+            "size(header) AS width",
+            f"posexplode(if(damaged, array(NULL), {_split('records')})) AS (at, fields)",
+        )
+        .selectExpr(
+            *("archive_id", "if(damaged, 0, first_record + at) AS record_no", "file_name"),
+            f"if(damaged, '{DAMAGED}', if(size(fields) = width, NULL, 'field_count')) AS reason",
+            *aliased({x: f"get(fields, int(places[{at}]) - 1)" for at, x in enumerate(schema.names)}),
+        )
     )
     present = {name: text_or_null(quoted(name)) for name in schema.names}
     typed = {f"_typed_{field.name}": _typed(field) for field in schema}
@@ -104,9 +127,23 @@ def archive_fields(archives: DataFrame) -> DataFrame:
 
     A column without any record gives a row whose `text` is null.
     """
-    pieces = _pieces(archives, PIECE_CHARACTERS)
-    chunks = pieces.mapInArrow(_split_columns, from_arrow_schema(_COLUMN_CHUNKS))
-    return chunks.selectExpr("file_name", "column_name", "explode_outer(texts) AS text")
+    well_formed = f"filter({_split('records')}, fields -> size(fields) = size(header))"
+    return (
+        _pieces(archives, PIECE_CHARACTERS)
+        .selectExpr("file_name", "header", f"explode_outer({well_formed}) AS fields")
+        .selectExpr("file_name", "fields", "posexplode(header) AS (at, column_name)")
+        .selectExpr("file_name", "column_name", "fields[at] AS text")
+    )
+
+
+def _split(records: str) -> str:
+    """The fields of each record. A field is an optional quoted part, followed by plain text."""
+    quoted_parts, plain_parts = (
+        f"regexp_extract_all(',' || record, {literal(_FIELD)}, {group})" for group in (1, 2)
+    )
+    unquoted = f"""zip_with({quoted_parts}, {plain_parts}, (a, b) -> replace(a, '""', '"') || b)"""
+    fields = f"""if(contains(record, '"'), {unquoted}, split(record, ','))"""
+    return f"transform({records}, record -> {fields})"
 
 
 def _typed(field: StructField) -> str:
@@ -127,18 +164,23 @@ def _pieces(archives: DataFrame, size: int) -> DataFrame:
 
 
 def _unzip(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(_LONGEST_FIELD)
     pieces, characters = [], 0
-    for archive_id, file_name, content in _rows(batches):
-        text = _open(content)
-        header = [name.lower() for name in next(_parse(text), [])]
-        for first_record, piece in _cut(text, size):
-            pieces.append((archive_id, file_name, header, first_record, piece))
-            characters += len(piece)
-            if characters >= size or len(pieces) == _BATCH_RECORDS:
-                yield _batch(pieces, _PIECES)
-                pieces, characters = [], 0
+    for batch in batches:
+        for archive_id, file_name, content in zip(*batch.columns):
+            header, first_record = None, 1
+            for records in _cut(_open(content.as_py()), size):
+                if header is None:
+                    header = [name.lower() for name in next(csv.reader(records[:1]), [])]
+                    del records[:1]
+                pieces.append((archive_id, file_name, header, first_record, records))
+                first_record += len(records)
+                characters += sum(map(len, records))
+                if characters >= size or len(pieces) == _PIECES_PER_BATCH:
+                    yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
+                    pieces, characters = [], 0
     if pieces:
-        yield _batch(pieces, _PIECES)
+        yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
 
 def _open(content: bytes | None) -> io.TextIOBase:
@@ -146,6 +188,8 @@ def _open(content: bytes | None) -> io.TextIOBase:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
         (member,) = (entry for entry in archive.infolist() if not entry.is_dir())
+        if member.file_size <= _BYTES_READ_AT_ONCE:
+            return io.StringIO(archive.read(member).decode("utf-8-sig"), newline="")
         # A bad checksum shows only at the end, so read through once before giving any record.
         with io.TextIOWrapper(archive.open(member), "utf-8", newline="") as text:
             while text.read(PIECE_CHARACTERS):
@@ -155,73 +199,13 @@ def _open(content: bytes | None) -> io.TextIOBase:
     return io.TextIOWrapper(archive.open(member), "utf-8-sig", newline="")
 
 
-def _cut(text: io.TextIOBase, size: int) -> Iterator[tuple[int, str]]:
-    """At least one piece of whole records, each with the number of its first record."""
-    lines, length = [], 0
-
-    def remembered() -> Iterator[str]:
-        nonlocal length
-        for line in text:
-            lines.append(line)
-            length += len(line)
-            yield line
-
-    first_record = 1
-    for record_no, _ in enumerate(_parse(remembered()), start=1):
-        if length >= size:
-            yield first_record, "".join(lines)
-            first_record, length = record_no + 1, 0
-            lines.clear()
-    yield first_record, "".join(lines)
-
-
-def _split_records(
-    batches: Iterator[pa.RecordBatch], columns: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    records = (record for piece in _rows(batches) for record in _records(piece, columns))
-    while chunk := list(islice(records, _BATCH_RECORDS)):
-        yield _batch(chunk, _record_schema(columns))
-
-
-def _records(piece: Sequence, columns: Sequence[str]) -> Iterator[tuple]:
-    archive_id, file_name, header, first_record, text = piece
-    no_fields = (None,) * len(columns)
-    if not set(columns) <= set(header):
-        if first_record == 1:
-            yield archive_id, 0, file_name, DAMAGED, *no_fields
-        return
-    positions = [header.index(column) for column in columns]
-    for record_no, fields in enumerate(_parse(io.StringIO(text, newline="")), first_record):
-        if len(fields) == len(header):
-            yield archive_id, record_no, file_name, None, *[fields[at] for at in positions]
-        else:
-            yield archive_id, record_no, file_name, "field_count", *no_fields
-
-
-def _split_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, file_name, header, _, text in _rows(batches):
-        records = [f for f in _parse(io.StringIO(text, newline="")) if len(f) == len(header)]
-        if header:
-            columns = zip_longest(header, zip(*records))
-            yield _batch([(file_name, *column) for column in columns], _COLUMN_CHUNKS)
-
-
-def _parse(lines: Iterable[str]) -> Iterator[list[str]]:
-    """The fields of every record that isn't a blank line."""
-    csv.field_size_limit(_LONGEST_FIELD)
-    return filter(None, csv.reader(lines))
-
-
-def _record_schema(columns: Sequence[str]) -> pa.Schema:
-    texts = dict.fromkeys(["file_name", "reason", *columns], pa.string())
-    return pa.schema({"archive_id": pa.int64(), "record_no": pa.int64(), **texts})
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield [value.as_py() for value in row]
-
-
-def _batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch(list(zip(*rows)), schema=schema)
+def _cut(text: io.TextIOBase, size: int) -> Iterator[list[str]]:
+    """The whole records of each stretch of text. The first list holds more than a header if it can."""
+    rest = ""
+    while more := text.read(max(size, len(rest))):
+        rest += more
+        if len(more) >= size and len(records := _RECORD.findall(rest)) > 2:
+            # The last record may go on in the next stretch.
+            rest = rest[rest.rindex(records.pop()) :]
+            yield records
+    yield _RECORD.findall(rest)
