@@ -1,24 +1,25 @@
 """Keeping stored credits and their statistics up to date as late deliveries come in."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.names import literal
 from riskloom.operators.aggregates import aggregate
-from riskloom.operators.joins import prefilter, semi_join
 from riskloom.plans.features.credits import credit_statistics, read_credits
 from riskloom.plans.ingestion.deliveries import accepted, delivered_records
 from riskloom.runtime import concurrently, small_table
 from riskloom.sources.archives import RECORD_KEY, archive_name
+from riskloom.sources.bucketed_tables import BUCKET_BYTES, BucketedTable
 from riskloom.sources.layered_tables import LayeredTable
 from riskloom.sources.schemas import APPLICANT, CREDIT, SCHEMAS
 from riskloom.sources.storage import (
     finished_folders,
     mark_finished,
-    materialize,
     output_folder,
     save_table,
+    scratch_table,
 )
 from riskloom.sources.tables import read_table
 
@@ -29,8 +30,9 @@ _LEDGER = "digest string, archive_id bigint"
 class CreditStore:
     """Credits, monthly reports, their statistics and a ledger of the archives applied.
 
-    Every update writes only what changed, under the next version number. The ledger is written
-    last and decides which version is current, so a stopped update has no effect and is redone.
+    An update reads only the buckets of the credits and applicants that it touches, and writes only
+    what changed, under the next version number. The ledger is written last and decides which
+    version is current, so a stopped update has no effect and is redone.
     """
 
     spark: SparkSession
@@ -40,11 +42,13 @@ class CreditStore:
         """The current version: 0 before any delivery, -1 before the store is created."""
         return len(finished_folders(self.spark, f"{self.path}/applied/layer=*")) - 1
 
-    def create(self, credits: DataFrame, reports: DataFrame) -> None:
+    def create(self, credits: DataFrame, reports: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> None:
         """Store both tables and their statistics as version 0."""
+        records = credits.selectExpr(*(f"bigint(NULL) AS {name}" for name in RECORD_KEY), "*")
         writes = [
-            lambda: self._credits.write(0, credits),
-            lambda: self._append("reports", 0, reports),
+            lambda: self._credit_records.create(records, bucket_bytes),
+            lambda: self._owners.create(credits, bucket_bytes),
+            lambda: self._reports.create(reports, bucket_bytes),
             lambda: self._statistics.write(0, credit_statistics(credits, reports)),
         ]
         concurrently(self.spark, writes)
@@ -52,11 +56,11 @@ class CreditStore:
 
     def credits(self) -> DataFrame:
         """The current credits."""
-        return self._credits.read(self.version())
+        return _latest(self._credit_records.read(self.version()))
 
     def reports(self) -> DataFrame:
         """The current monthly reports."""
-        return self._reports(self.version())
+        return self._reports.read(self.version())
 
     def statistics(self) -> DataFrame:
         """The current statistics per applicant and segment."""
@@ -64,46 +68,52 @@ class CreditStore:
 
     def applied(self) -> DataFrame:
         """The `archive_id` and content `digest` of every archive applied so far."""
-        return self._appended("applied", _LEDGER, self.version())
+        layers = finished_folders(self.spark, f"{self.path}/applied/layer=*")
+        return self.spark.read.schema(_LEDGER).parquet(*layers)
 
     def apply(self, archives: DataFrame) -> None:
         """Merge the archives whose content is new, and recompute the applicants they affect.
 
-        A credit record adds or replaces a credit, and the latest one wins; `archive_id` has to rise
-        with arrival. Reports are appended.
+        A credit record adds or replaces a credit. The greatest `archive_id` wins, then the last
+        record in it, in whichever order archives are applied. Reports are appended.
         """
-        fresh = materialize(self._unapplied(archives))
-        if fresh.isEmpty():
-            return
-        version = self.version() + 1
-        archives = archives.join(fresh, "archive_id", "left_semi")
-        corrections = _latest(accepted(delivered_records(archives, "bureau")))
-        additions = accepted(delivered_records(archives, "bureau_balance")).drop(*RECORD_KEY)
-        changed, added, before = concurrently(
-            self.spark,
-            [
-                lambda: materialize(corrections),
-                lambda: self._append("reports", version, additions),
-                self.credits,
-            ],
-        )
-        touched = changed.select(CREDIT).union(added.select(CREDIT)).distinct()
-        owners = before.join(touched, CREDIT, "left_semi").unionByName(changed)
-        affected, _ = concurrently(
+        with scratch_table(self._unapplied(archives)) as fresh:
+            if fresh.isEmpty():
+                return
+            version = self.version() + 1
+            touched = self._append_records(archives.join(fresh, "archive_id", "left_semi"), version)
+            self._recompute(touched, version)
+            self._commit(version, fresh)
+
+    def _append_records(self, archives: DataFrame, version: int) -> DataFrame:
+        """Store the archives' good records, and return the credits that they are about."""
+
+        def append(table: str, to: BucketedTable) -> DataFrame:
+            return to.append(version, accepted(delivered_records(archives, table)))
+
+        credits, reports = concurrently(
             self.spark,
             [
-                lambda: materialize(owners.select(APPLICANT).distinct()),
-                lambda: self._credits.write(version, changed),
+                lambda: append("bureau", self._credit_records),
+                lambda: append("bureau_balance", self._reports),
             ],
         )
-        self._statistics.write(version, self._recompute(affected, version))
-        self._commit(version, fresh)
+        self._owners.append(version, credits)
+        return credits.select(CREDIT).union(reports.select(CREDIT)).distinct()
+
+    def _recompute(self, touched: DataFrame, version: int) -> None:
+        """Renew the statistics of all who own or owned the credits.
 
-    def _recompute(self, applicants: DataFrame, version: int) -> DataFrame:
-        """New statistics. An applicant left without credits gets an empty row to hide its old."""
-        credits = materialize(semi_join(self._credits.read(version), applicants))
-        reports = prefilter(self._reports(version), credits.select(CREDIT))
-        return applicants.join(credit_statistics(credits, reports), APPLICANT, "left")
+        An applicant left without credits gets an empty row to hide its old ones.
+        """
+        owners = self._credit_records.look_up(touched, version).select(APPLICANT).distinct()
+        with ExitStack() as scratch:
+            applicants = scratch.enter_context(scratch_table(owners))
+            ever_owned = self._owners.look_up(applicants, version)
+            latest = _latest(self._credit_records.look_up(ever_owned, version))
+            credits = scratch.enter_context(scratch_table(latest))
+            statistics = credit_statistics(credits, self._reports.look_up(credits, version))
+            self._statistics.write(version, applicants.join(statistics, APPLICANT, "left"))
 
     def _unapplied(self, archives: DataFrame) -> DataFrame:
         """The first archive with each content that the ledger doesn't have."""
@@ -115,22 +125,23 @@ class CreditStore:
         return first.join(self.applied(), "digest", "left_anti")
 
     def _commit(self, version: int, archives: DataFrame) -> None:
-        self._append("applied", version, archives)
+        save_table(archives, f"{self.path}/applied/layer={version}")
         mark_finished(self.spark, f"{self.path}/applied/layer={version}")
 
-    def _append(self, table: str, version: int, rows: DataFrame) -> DataFrame:
-        return save_table(rows, f"{self.path}/{table}/layer={version}")
-
-    def _appended(self, table: str, ddl: str, version: int) -> DataFrame:
-        layers = [f"{self.path}/{table}/layer={layer}" for layer in range(version + 1)]
-        return self.spark.read.schema(ddl).parquet(*layers)
+    @property
+    def _credit_records(self) -> BucketedTable:
+        ddl = f"archive_id bigint, record_no bigint, {SCHEMAS['bureau'].toDDL()}"
+        return BucketedTable(self.spark, f"{self.path}/credits", ddl, CREDIT)
 
-    def _reports(self, version: int) -> DataFrame:
-        return self._appended("reports", SCHEMAS["bureau_balance"].toDDL(), version)
+    @property
+    def _owners(self) -> BucketedTable:
+        ddl = f"{APPLICANT} bigint, {CREDIT} bigint"
+        return BucketedTable(self.spark, f"{self.path}/owners", ddl, APPLICANT)
 
     @property
-    def _credits(self) -> LayeredTable:
-        return LayeredTable(self.spark, f"{self.path}/credits", [CREDIT])
+    def _reports(self) -> BucketedTable:
+        ddl = SCHEMAS["bureau_balance"].toDDL()
+        return BucketedTable(self.spark, f"{self.path}/reports", ddl, CREDIT)
 
     @property
     def _statistics(self) -> LayeredTable:

@@ -1,11 +1,18 @@
 """Parquet tables that are updated by key without being rewritten."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.storage import finished_folders, mark_finished, materialize, save_table
+from riskloom.sources.storage import (
+    exists,
+    finished_folders,
+    mark_finished,
+    remove_own_folder,
+    save_table,
+    scratch_table,
+)
 
 LAYERS_PER_SNAPSHOT = 16
 
@@ -17,21 +24,36 @@ class LayeredTable:
     An update writes only the keys that changed. Layer 0 and every 16th after it hold the whole
     table, so a read never merges more than 16 layers and older ones can be retired. Nothing is
     changed in place: a write that stops halfway leaves the earlier state readable.
+
+    With `retire_own_layers`, each snapshot removes the layers before the previous snapshot, as far as
+    this object created them. `outdated_folders` lists what is left over from earlier runs.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
+    retire_own_layers: bool = False
+    _created: set[int] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def write(self, layer: int, changes: DataFrame) -> None:
         """Replace all rows of the keys in `changes`. Layers count from 0 without gaps."""
+        if self.retire_own_layers and not exists(self.spark, self._folder(layer)):
+            self._created.add(layer)
         if layer == 0 or layer % LAYERS_PER_SNAPSHOT:
             save_table(changes, self._folder(layer))
         else:
             # The changes are needed twice, but a stream's batch may be computed only once.
-            snapshot = self._overlay(self.read(layer - 1), materialize(changes))
-            save_table(snapshot, self._folder(layer))
+            with scratch_table(changes) as stored:
+                save_table(self._overlay(self.read(layer - 1), stored), self._folder(layer))
         mark_finished(self.spark, self._folder(layer))
+        for outdated in [own for own in self._created if own < _oldest_needed(layer)]:
+            remove_own_folder(self.spark, self._folder(outdated))
+            self._created.remove(outdated)
+
+    def outdated_folders(self) -> list[str]:
+        """The layers that neither a new read nor a replayed write needs."""
+        oldest = _oldest_needed(self._newest_layer())
+        return [self._folder(layer) for layer in self._layers() if layer < oldest]
 
     def read(self, layer: int | None = None) -> DataFrame:
         """The table as of `layer`, by default the newest complete one."""
@@ -56,10 +78,17 @@ class LayeredTable:
         return untouched.unionByName(changes).select(*table.columns)
 
     def _newest_layer(self) -> int:
-        folders = finished_folders(self.spark, self._folder("*"))
-        if not folders:
+        if not (layers := self._layers()):
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return max(int(folder.rpartition("=")[2]) for folder in folders)
+        return layers[-1]
+
+    def _layers(self) -> list[int]:
+        folders = finished_folders(self.spark, self._folder("*"))
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
     def _folder(self, layer: int | str) -> str:
         return f"{self.path}/layer={layer}"
+
+
+def _oldest_needed(layer: int) -> int:
+    return layer - layer % LAYERS_PER_SNAPSHOT - LAYERS_PER_SNAPSHOT

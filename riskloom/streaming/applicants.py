@@ -13,23 +13,32 @@ from riskloom.plans.features.applications import AFFORDABILITY_RATIOS, SCORE_STA
 from riskloom.plans.features.credits import ANNUITY_BURDEN, ANNUITY_TOTAL
 from riskloom.plans.features.payments import PAYMENT_COUNT
 from riskloom.runtime import concurrently
+from riskloom.sources.bucketed_tables import BUCKET_BYTES, BucketedTable
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.storage import is_finished, mark_finished, output_folder, save_table
 from riskloom.sources.tables import read_table, stream_table
-from riskloom.streaming.sinks import append_to
+from riskloom.streaming.sinks import append_batches, read_batches
 
 _ENCODED = "name_education_type"
 _HISTORY = "sk_id_curr bigint, bureau_sum_annuity double, instal_count bigint"
+_ENRICHED = (
+    "sk_id_curr bigint, annuity_length double, bureau_sum_annuity double, "
+    "sum_annuity_div_income double, new_ext_sources_mean double, instal_count bigint, "
+    f"{PREFIX}{_ENCODED} double"
+)
 
 
-def save_lookups(spark: SparkSession, data_dir: str, path: str) -> None:
+def save_lookups(
+    spark: SparkSession, data_dir: str, path: str, bucket_bytes: int = BUCKET_BYTES
+) -> None:
     """Roll the static tables up once, so that no batch of the stream has to read them."""
     read = partial(read_table, spark, data_dir)
     annuities = roll_up(read("bureau"), APPLICANT, ANNUITY_TOTAL)
     payments = roll_up(read("installments_payments"), APPLICANT, PAYMENT_COUNT)
     maps = fit_target_maps(read("application_train"), [_ENCODED])
+    history = annuities.join(payments, APPLICANT, "full")
     saves = [
-        lambda: save_table(annuities.join(payments, APPLICANT, "full"), f"{path}/history"),
+        lambda: _history(spark, path).create(history, bucket_bytes),
         lambda: save_table(maps, f"{path}/target_maps"),
     ]
     concurrently(spark, saves)
@@ -37,9 +46,12 @@ def save_lookups(spark: SparkSession, data_dir: str, path: str) -> None:
 
 
 def enrich(applications: DataFrame, lookups: str) -> DataFrame:
-    """Each application's ratios, credit history and education encoding, from saved lookups."""
+    """Each application's ratios, credit history and education encoding, from saved lookups.
+
+    Only the buckets of the history that hold these applicants are read.
+    """
     spark = applications.sparkSession
-    history = spark.read.schema(_HISTORY).parquet(f"{lookups}/history")
+    history = _history(spark, lookups).look_up(applications)
     maps = spark.read.schema(MAPS).parquet(f"{lookups}/target_maps")
     encoded = apply_target_maps(applications, maps, [_ENCODED])
     features = {
@@ -56,7 +68,7 @@ def start_enrichment(
     applications: DataFrame, lookups: str, path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append every arriving application, enriched, to a table."""
-    return append_to(enrich(applications, lookups), path, interval)
+    return append_batches(applications, partial(enrich, lookups=lookups), path, interval)
 
 
 def stream_applicant_features(
@@ -69,4 +81,8 @@ def stream_applicant_features(
         save_lookups(spark, data_dir, lookups)
     applications = stream_table(spark, data_dir, "application_test")
     start_enrichment(applications, lookups, path).awaitTermination()
-    return spark.read.parquet(path)
+    return read_batches(spark, path, _ENRICHED)
+
+
+def _history(spark: SparkSession, lookups: str) -> BucketedTable:
+    return BucketedTable(spark, f"{lookups}/history", _HISTORY, APPLICANT)

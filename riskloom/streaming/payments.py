@@ -1,5 +1,7 @@
 """Payments as they arrive: staging their archives and keeping totals per applicant."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,10 +9,11 @@ from riskloom.functions.names import prefixed
 from riskloom.functions.statistics import statistics
 from riskloom.plans.features.payments import PAYMENT_COUNT, PAYMENT_STATISTICS, payment_statistics
 from riskloom.plans.ingestion.deliveries import OUTCOME, accepted, delivered_records
+from riskloom.runtime import parts_for
 from riskloom.sources.layered_tables import LayeredTable
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.storage import output_folder
-from riskloom.sources.tables import stream_table
+from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming.sinks import append_to, upsert_into
 
 RUNNING_STATISTICS = {
@@ -18,6 +21,7 @@ RUNNING_STATISTICS = {
 }
 
 _TABLE = "installments_payments"
+_SPARE_STATE_PARTITIONS = 7
 
 
 def start_archive_ingest(
@@ -28,17 +32,21 @@ def start_archive_ingest(
 
 
 def start_payment_totals(
-    payments: DataFrame, path: str, interval: str | None = None, state_partitions: int | None = None
+    payments: DataFrame,
+    path: str,
+    state_partitions: int,
+    interval: str | None = None,
+    retire_layers: bool = False,
 ) -> StreamingQuery:
     """Keep `RUNNING_STATISTICS` per applicant current.
 
     No payment is too late, so there is no watermark. The state is one row of fixed size per
-    applicant, and a hot applicant's rows are combined before they are shuffled. By default the
-    state has a partition per core.
+    applicant, and a hot applicant's rows are combined before they are shuffled. `state_partitions`
+    can't change after the first start, so it has to suit the applicants to come.
     """
-    spark, totals = payments.sparkSession, payment_statistics(payments, RUNNING_STATISTICS)
-    state_partitions = state_partitions or spark.sparkContext.defaultParallelism
-    return upsert_into(totals, payment_totals(spark, path), interval, state_partitions)
+    table = replace(payment_totals(payments.sparkSession, path), retire_own_layers=retire_layers)
+    totals = payment_statistics(payments, RUNNING_STATISTICS)
+    return upsert_into(totals, table, interval, state_partitions)
 
 
 def payment_totals(spark: SparkSession, path: str) -> LayeredTable:
@@ -59,8 +67,12 @@ def stream_archive_ingest(
 def stream_installment_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add the payments that have arrived to each applicant's lateness and payment totals."""
+    """Add the payments that have arrived to each applicant's lateness and payment totals.
+
+    The state gets a partition per 128 MB of the payments present at the first start, and some spare.
+    """
     path = f"{output_folder(spark, output_dir)}/payment_totals"
-    start_payment_totals(stream_table(spark, data_dir, _TABLE), path).awaitTermination()
+    partitions = parts_for(read_table(spark, data_dir, _TABLE)) + _SPARE_STATE_PARTITIONS
+    start_payment_totals(stream_table(spark, data_dir, _TABLE), path, partitions).awaitTermination()
     columns = prefixed("instal_", statistics(RUNNING_STATISTICS))
     return payment_totals(spark, path).read().selectExpr(APPLICANT, *PAYMENT_COUNT, *columns)

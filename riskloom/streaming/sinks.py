@@ -1,9 +1,14 @@
 """Exactly-once sinks for streams."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskloom.runtime import cached
 from riskloom.sources.layered_tables import LayeredTable
+from riskloom.sources.storage import finished_folders, mark_finished, save_table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -25,16 +30,42 @@ def upsert_into(
     that is replayed after a stop therefore overwrites its own earlier attempt. The first start
     fixes `state_partitions` for the life of the checkpoint.
     """
-    writer = aggregates.writeStream.outputMode("update")
+    # A query has no option of its own for this setting, so it gets a session of its own.
+    isolated = _in_own_session(aggregates, {_PARTITIONS: str(state_partitions)})
+    writer = isolated.writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda changes, batch: table.write(batch, changes))
-    # A query copies the session's settings as it starts, and has no option of its own for this one.
-    settings = aggregates.sparkSession.conf
-    usual = settings.get(_PARTITIONS)
-    settings.set(_PARTITIONS, state_partitions)
+    return _start(writer, table.path, interval)
+
+
+def append_batches(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], path: str, interval: str | None
+) -> StreamingQuery:
+    """Save what `transform` makes of each batch in its own folder, which a replay overwrites."""
+
+    def save(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            save_table(transform(rows), f"{path}/batch={batch}")
+        mark_finished(rows.sparkSession, f"{path}/batch={batch}")
+
+    return _start(stream.writeStream.foreachBatch(save), path, interval)
+
+
+def read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The finished batches of `append_batches`."""
+    return spark.read.schema(ddl).parquet(*finished_folders(spark, f"{path}/batch=*"))
+
+
+def _in_own_session(df: DataFrame, changes: Mapping[str, str]) -> DataFrame:
+    spark, view = df.sparkSession, f"stream_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | changes).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    df.createGlobalTempView(view)
     try:
-        return _start(writer, table.path, interval)
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        settings.set(_PARTITIONS, usual)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:

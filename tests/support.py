@@ -4,6 +4,7 @@ import csv
 import io
 import zipfile
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 from statistics import NormalDist
 
@@ -11,6 +12,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 import riskloom
@@ -23,8 +25,8 @@ MISSING = ("", "NA", "NaN", "nan", "NULL")
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view per source table."""
     duck = duckdb.connect()
-    for name in SCHEMAS:
-        duck.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        duck.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return duck
 
 
@@ -41,6 +43,12 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(x is None, x) for x in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_same_table(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """Equal names, types and rows in any order, up to rounding in floating-point columns."""
     got, wanted = actual.toArrow(), expected.to_arrow_table()
@@ -89,6 +97,18 @@ def exact_probe(inputs: np.ndarray, labels: np.ndarray) -> list[tuple]:
     return results
 
 
+def spoil_buckets_without(folder: Path, column: str, key: int) -> int:
+    """Deliberately corrupt every bucket file that lacks the key, so that reading one fails."""
+    others = [
+        file
+        for file in folder.rglob("bucket=*/part-*")
+        if key not in pq.ParquetFile(file).read()[column].to_pylist()
+    ]
+    for file in others:
+        file.write_bytes(b"not a table")
+    return len(others)
+
+
 def zipped(text: str | bytes) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:

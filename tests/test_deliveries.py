@@ -1,20 +1,24 @@
+import os
+import random
 from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from riskloom.plans.features.credits import credit_statistics
+from riskloom.plans.features.credits import credit_statistics, read_credits
 from riskloom.plans.ingestion import deliveries
 from riskloom.plans.ingestion.refresh import CreditStore, refresh_credit_features
-from riskloom.sources.archives import archive_records
-from riskloom.sources.schemas import SCHEMAS
+from riskloom.sources.archives import archive_records, read_archive_files
+from riskloom.sources.schemas import HISTORY_TABLES, SCHEMAS
 from riskloom.sources.tables import read_table
 from tests.support import (
     MISSING,
     assert_same_table,
     read_deliveries,
     rows_of,
+    spoil_buckets_without,
     sql_of,
     unzipped,
     zipped,
@@ -76,8 +80,34 @@ def test_cutting_a_large_archive_into_pieces_changes_nothing(table, piece_charac
     assert rows_of(archive_records(rows, SCHEMAS["bureau_balance"], piece_characters)) == whole
 
 
+def test_fields_are_split_like_the_csv_module_splits_them(table):
+    draw, schema = random.Random(0), StructType.fromDDL("a string, b string")
+    texts = ["a,b\n" + "".join(draw.choices('x é,,""\r\n', k=40)) for _ in range(400)]
+    expected = [
+        (n, number, None, *(x or None for x in fields)) if len(fields) == 2 else (n, number, "field_count")
+        for n, text in enumerate(texts)
+        for number, fields in enumerate(unzipped(zipped(text))[1:], 1)
+    ]
+    rows = table(ARCHIVES, [(n, "", zipped(text)) for n, text in enumerate(texts)])
+    found = rows_of(archive_records(rows, schema, piece_characters=7).drop("file_name"))
+    assert [row[:3] if row[2] else row for row in found] == expected
+
+
+def test_every_declared_table_is_staged(spark, table, tmp_path):
+    schemas = {**deliveries.DELIVERABLE, "own": StructType.fromDDL("Amount double")}
+    rows = [
+        (n, f"{name}.csv.zip", zipped(",".join(schema.names) + "\n" + ",".join("1" * len(schema))))
+        for n, (name, schema) in enumerate(schemas.items())
+    ]
+    staged = deliveries.stage_deliveries(table(ARCHIVES, rows), str(tmp_path), schemas)
+    assert {name: records.count() for name, records in staged.items()} == dict.fromkeys(schemas, 1)
+    assert {"application_train", "application_test", *HISTORY_TABLES} < set(staged)
+    assert spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
+
+
 def test_staging_equals_reading_record_by_record(spark, data_dir, archives, tmp_path):
-    expected = {name: read_deliveries(archives, name) for name in deliveries.DELIVERED_TABLES}
+    delivered = ("bureau", "bureau_balance", "installments_payments")
+    expected = {name: read_deliveries(archives, name) for name in delivered}
     credits = deliveries.ingest_zipped_csv(spark, data_dir, str(tmp_path))
     assert rows_of(credits) == expected["bureau"][0]
     for name, (good, _) in expected.items():
@@ -122,6 +152,14 @@ def test_a_folder_of_zip_files_becomes_source_tables(spark, tmp_path):
     assert rows_of(read_table(spark, f"{tmp_path}/data", "bureau_balance")) == [(1, -2, "0")]
 
 
+def test_archive_ids_rise_with_arrival(spark, tmp_path):
+    for name, second in [("c", 1), ("a", 2), ("b", 2)]:
+        (tmp_path / f"{name}.csv.zip").write_bytes(zipped(""))
+        os.utime(tmp_path / f"{name}.csv.zip", (second, second))
+    files = rows_of(read_archive_files(spark, str(tmp_path)))
+    assert [name[0] for _, name, _ in files] == ["c", "a", "b"] and files[1][0] < files[2][0]
+
+
 def test_refreshed_statistics_equal_those_of_the_merged_tables(spark, data_dir, duck, archives):
     first_sent = sorted({archive[2]: archive for archive in reversed(archives)}.values())
     for name in ("bureau", "bureau_balance"):
@@ -134,12 +172,13 @@ def test_refreshed_statistics_equal_those_of_the_merged_tables(spark, data_dir,
     assert_same_table(refresh_credit_features(spark, data_dir), expected)
 
 
-def test_credit_store_moves_credits_and_recovers_from_a_stop(spark, table, tmp_path, monkeypatch):
-    def corrections(archive_id, *owners):
-        lines = [f"{credit},{applicant},Active" + "," * 13 for credit, applicant in owners]
-        header = ",".join(SCHEMAS["bureau"].names)
-        return archive_id, "bureau.csv.zip", zipped("\n".join([header, *lines]))
+def corrections(archive_id, *owners):
+    lines = [f"{credit},{applicant},Active" + "," * 13 for credit, applicant in owners]
+    header = ",".join(SCHEMAS["bureau"].names)
+    return archive_id, "bureau.csv.zip", zipped("\n".join([header, *lines]))
+
 
+def test_credit_store_moves_credits_and_recovers_from_a_stop(spark, table, tmp_path, monkeypatch):
     def owners():
         current = rows_of(store.statistics())
         assert current == rows_of(credit_statistics(store.credits(), store.reports()))
@@ -166,3 +205,19 @@ def test_credit_store_moves_credits_and_recovers_from_a_stop(spark, table, tmp_p
     store.apply(table(ARCHIVES, [*arrived, corrections(6, (4, 10))]))
     assert owners() == {10, 20, 30}
     assert rows_of(store.applied().select("archive_id")) == [(1,), (2,), (3,), (6,)]
+
+    store.apply(table(ARCHIVES, [corrections(9, (4, 90))]))
+    store.apply(table(ARCHIVES, [corrections(7, (4, 70))]))
+    assert owners() == {20, 30, 90}
+
+
+def test_a_correction_reads_only_the_buckets_it_touches(spark, table, data_dir, tmp_path):
+    credits, reports = read_credits(spark, data_dir)
+    one_each = credits.withColumn("sk_id_curr", credits.sk_id_bureau)
+    store = CreditStore(spark, str(tmp_path))
+    store.create(one_each, reports, bucket_bytes=20_000)
+    credit = one_each.join(reports, "sk_id_bureau").first().sk_id_bureau
+    assert spoil_buckets_without(tmp_path, "sk_id_bureau", credit) >= 8
+    store.apply(table(ARCHIVES, [corrections(1, (credit, credit))]))
+    active = store.statistics().where(f"sk_id_curr = {credit} AND segment = 'act'").first()
+    assert active.months_balance_size_sum == reports.where(f"sk_id_bureau = {credit}").count()

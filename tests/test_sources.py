@@ -15,7 +15,7 @@ from riskloom.sources.predictions import (
     read_prediction_files,
 )
 from riskloom.sources.storage import materialize, shared_folder
-from riskloom.sources.tables import read_labels
+from riskloom.sources.tables import read_labels, read_table
 from tests.odd_rows import ODD_LEVELS, ODD_MODEL
 from tests.support import rows_of
 
@@ -134,3 +134,21 @@ def test_layered_table_follows_a_dictionary_across_snapshots(spark, table, tmp_p
         assert rows_of(layered.read()) == sorted((v, k) for k in state for v in state[k])
     table("v string, k int", [("half written", 1)]).write.parquet(str(tmp_path / "layer=5"))
     assert rows_of(layered.read()) == rows_of(layered.read(4))
+
+
+def test_only_layers_made_in_this_run_are_retired(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(layered_tables, "LAYERS_PER_SNAPSHOT", 2)
+    layered_tables.LayeredTable(spark, str(tmp_path), ["k"]).write(0, table("k int", [(0,)]))
+    layered = layered_tables.LayeredTable(spark, str(tmp_path), ["k"], retire_own_layers=True)
+    for layer in range(1, 5):
+        layered.write(layer, table("k int", [(layer,)]))
+    assert sorted(folder.name[-1] for folder in tmp_path.iterdir()) == ["0", "2", "3", "4"]
+    assert layered.outdated_folders() == [f"{tmp_path}/layer=0"]
+    assert rows_of(layered.read()) == [(k,) for k in range(5)]
+
+
+def test_nan_is_read_as_null(spark, table, tmp_path):
+    rows = table("sk_id_curr long, target double", [(1, float("nan")), (2, float("inf"))])
+    rows.write.parquet(f"{tmp_path}/sample_submission.parquet")
+    found = read_table(spark, str(tmp_path), "sample_submission")
+    assert rows_of(found) == [(1, None), (2, float("inf"))]

@@ -9,8 +9,9 @@ import pytest
 
 from riskloom.plans.ingestion.deliveries import rejected
 from riskloom.sources import layered_tables
+from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming import applicants, payments, scores
-from tests.support import assert_same_table, read_deliveries, rows_of, sql_of
+from tests.support import assert_same_table, read_deliveries, rows_of, spoil_buckets_without, sql_of
 
 
 @pytest.fixture(autouse=True)
@@ -53,3 +54,19 @@ def test_each_archive_is_staged_exactly_once(spark, data_dir, duck, tmp_path):
     job = payments.stream_archive_ingest
     assert rows_of(run_in_instalments(spark, job, data_dir, "csv_archives", tmp_path)) == good
     assert rows_of(rejected(spark.read.parquet(f"{tmp_path}/output/staged_payments"))) == bad
+
+
+def test_one_applicant_is_enriched_from_one_bucket(spark, data_dir, tmp_path):
+    applicants.save_lookups(spark, data_dir, str(tmp_path), bucket_bytes=50_000)
+    arriving = read_table(spark, data_dir, "application_test")
+    expected = applicants.enrich(arriving, str(tmp_path)).where("instal_count > 0").first()
+    assert spoil_buckets_without(tmp_path, "sk_id_curr", expected.sk_id_curr) >= 4
+    alone = arriving.where(f"sk_id_curr = {expected.sk_id_curr}")
+    assert applicants.enrich(alone, str(tmp_path)).collect() == [expected]
+
+
+def test_state_partitions_are_set_without_touching_the_session(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.conf, "set", None)
+    arriving = stream_table(spark, data_dir, "installments_payments")
+    payments.start_payment_totals(arriving, f"{tmp_path}/totals", 3).awaitTermination()
+    assert len(list(tmp_path.glob("totals_checkpoint/state/0/[0-9]*"))) == 3
