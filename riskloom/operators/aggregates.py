@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import clamp
-from riskloom.functions.names import (
-    Expressions,
-    aliased,
-    array_of,
-    choose,
-    feature_name,
-    literal,
-    quoted,
-)
-from riskloom.functions.statistics import Spec, statistics
+from riskloom.functions.names import Expressions, aliased, array_of, feature_name, literal, quoted
+from riskloom.functions.statistics import Spec, segment_statistics, statistics
 from riskloom.operators.columns import as_rows
-from riskloom.operators.joins import left_join_features, lookup_join, require_distinct_names
+from riskloom.operators.joins import (
+    computed,
+    left_join_features,
+    lookup_join,
+    require_distinct_names,
+)
 
 # A quantile sketch of this accuracy misplaces a rank by at most 1 / accuracy of the group.
 SKETCH_ACCURACY = 10_000
+GATHERED_VALUES = 1_000_000
 
 
 def aggregate(df: DataFrame, by: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
@@ -49,11 +47,12 @@ def roll_up_segments(
     df: DataFrame, key: str, spec: Spec, segments: Mapping[str, str | None]
 ) -> DataFrame:
     """One row per key and `segment`, empty segments included, with the statistics as doubles."""
-    member = choose("segment", {name: where or "true" for name, where in segments.items()})
-    rows = df.selectExpr("*", f"explode({array_of(map(literal, segments))}) AS segment")
-    rows = rows.where(f"{quoted(key)} IS NOT NULL").selectExpr("*", f"{member} AS _member")
-    found = {name: f"double({value})" for name, value in statistics(spec, "_member").items()}
-    return aggregate(rows, [key, "segment"], found)
+    per_segment = {
+        segment: {name: f"double({quoted(f'{segment}_{name}')})" for name in statistics(spec)}
+        for segment in segments
+    }
+    side_by_side = roll_up(df, key, segment_statistics(spec, segments))
+    return side_by_side.selectExpr(quoted(key), as_rows("segment", per_segment))
 
 
 def summarize_columns(
@@ -73,22 +72,53 @@ def approx_group_median(df: DataFrame, by: Sequence[str], column: str) -> DataFr
     return aggregate(df.dropna(subset=list(by)), by, {"n": f"count({value})", "median": sketch})
 
 
-def group_median(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+def group_median(
+    df: DataFrame, by: Sequence[str], column: str, gathered_values: int = GATHERED_VALUES
+) -> DataFrame:
     """Per group with non-null keys, the count `n` of non-null values and their exact `median`.
 
     Spark's own `median` gathers every distinct value of a group in one task. So a sketch first
     brackets the middle of each group, and all values outside the bracket are moved onto its ends.
-    That keeps the median, and leaves under a thousandth of a large group's values distinct. The
-    second pass also verifies that the middle lies inside the bracket.
+    That keeps the median. Brackets are narrowed until at most `gathered_values` lie inside, and the
+    last pass verifies that the middle does.
     """
     values = df.selectExpr(*by, f"double({quoted(column)}) AS _value").dropna(subset=list(by))
     margin = 3 / SKETCH_ACCURACY
     ends = array_of([literal(0.5 - margin), literal(0.5 + margin)])
     sketch = f"approx_percentile(_value, {ends}, {SKETCH_ACCURACY})"
-    brackets = aggregate(values, by, {"_low": f"{sketch}[0]", "_high": f"{sketch}[1]"})
+    first = {
+        "_low": f"{sketch}[0]",
+        "_high": f"{sketch}[1]",
+        "_inside": f"count(_value) * {literal(3 * margin)}",
+    }
+    brackets = computed(aggregate(values, by, first))
+    while not brackets.where(f"_inside > {gathered_values}").isEmpty():
+        brackets = computed(_narrowed(lookup_join(values, brackets, by), by))
     outside = "greatest(count_if(_value < _low), count_if(_value > _high))"
     median = f"""CASE WHEN 2 * {outside} < greatest(count(_value), 1)
         THEN median({clamp("_value", "_low", "_high")})
         ELSE raise_error('the sketch missed the middle of a group') END"""
     exact = {"n": "count(_value)", "median": median}
     return aggregate(lookup_join(values, brackets, by), by, exact)
+
+
+def _narrowed(bracketed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut each bracket into a thousand steps, and keep the few around the group's middle."""
+    inside, steps = "if(_value > _low AND _value < _high, _value, NULL)", 1000
+    shares = array_of(literal(step / steps) for step in range(steps + 1))
+    measures = {
+        "_steps": f"approx_percentile({inside}, {shares}, {SKETCH_ACCURACY})",
+        "_middle": "count(_value) / 2 - count_if(_value <= _low)",
+        "_inside": f"count({inside})",
+    }
+
+    def step_at(direction: int) -> str:
+        share = f"try_divide(_middle + {2 * direction}, _inside)"
+        return f"get(_steps, try_cast({steps} * {share} + {2 * direction} AS int))"
+
+    return aggregate(bracketed, [*by, "_low", "_high"], measures).selectExpr(
+        *by,
+        f"coalesce(if(_middle >= 2, {step_at(-1)}, NULL), _low) AS _low",
+        f"coalesce({step_at(+1)}, _high) AS _high",
+        "_inside / 100 AS _inside",
+    )

@@ -6,11 +6,17 @@ Levels are exact text: case, white space and Unicode form all matter.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from riskloom.functions.names import Expressions, array_of, column_name, literal, quoted
 from riskloom.operators.aggregates import aggregate
 from riskloom.operators.arrays import constant_array
-from riskloom.operators.columns import cells_by_position, with_expressions, with_names
+from riskloom.operators.columns import (
+    cells_by_position,
+    feature_columns,
+    with_expressions,
+    with_names,
+)
 from riskloom.operators.joins import require_distinct_names, semi_join
 from riskloom.runtime import collect_bounded
 from riskloom.sources.storage import save_rows
@@ -31,6 +37,8 @@ def fit_vocabulary(
 
     Every level becomes a column of its own, so more than `max_levels` in all is an error.
     """
+    if not columns:
+        return {}
     found = cells_by_position(df, [], columns).where("value IS NOT NULL").distinct()
     vocabulary = {column: [] for column in columns}
     for position, level in sorted(collect_bounded(found, "category levels", max_levels)):
@@ -38,6 +46,11 @@ def fit_vocabulary(
     return vocabulary
 
 
+def fit_levels(df: DataFrame) -> Vocabulary:
+    """The vocabulary of all of a table's text columns."""
+    return fit_vocabulary(df, feature_columns(df.schema, StringType))
+
+
 def save_vocabulary(spark: SparkSession, vocabulary: Vocabulary, path: str) -> None:
     """Save a vocabulary, so that later rows can be encoded to the same columns."""
     save_rows(spark, [(at, *entry) for at, entry in enumerate(vocabulary.items())], _SAVED, path)

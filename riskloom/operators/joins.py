@@ -37,13 +37,18 @@ def broadcast_if_small(stored: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
     return F.broadcast(stored) if _size_in_bytes(stored) <= broadcast_bytes else stored
 
 
+def computed(df: DataFrame) -> DataFrame:
+    """Compute a table once: into the plan itself if it has few rows, else into a scratch table."""
+    few = _few_rows(df)
+    return materialize(df) if few is None else few
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Attach a value per category. A lookup of a few rows is broadcast without being stored."""
-    head = lookup.limit(FEW_ROWS + 1).toArrow()
-    if head.num_rows > FEW_ROWS or head.nbytes > BROADCAST_BYTES:
+    few = _few_rows(lookup)
+    if few is None:
         return skewed_join(df, lookup, on)
-    whole = df.sparkSession.createDataFrame(head, lookup.schema)
-    return df.join(F.broadcast(whole), list(on), "left")
+    return df.join(F.broadcast(few), list(on), "left")
 
 
 def skewed_join(
@@ -78,18 +83,18 @@ def semi_join(df: DataFrame, keys: DataFrame) -> DataFrame:
     return marked.where("_matched = 1").selectExpr(*map(quoted, df.columns))
 
 
-def prefilter(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ahead of an aggregation, drop the rows that match none of `keys` if that needs no shuffle."""
-    if _size_in_bytes(keys) > BROADCAST_BYTES:
-        return df
-    return df.join(F.broadcast(keys), keys.columns, "left_semi")
-
-
 def with_group_size(df: DataFrame, key: str, name: str) -> DataFrame:
     """Write onto every row the number of rows with its key, without gathering a key in one task."""
     return skewed_join(df, df.groupBy(key).agg(F.expr(f"count(1) AS {quoted(name)}")), [key])
 
 
+def _few_rows(df: DataFrame) -> DataFrame | None:
+    head = df.limit(FEW_ROWS + 1).toArrow()
+    if head.num_rows > FEW_ROWS or head.nbytes > BROADCAST_BYTES:
+        return None
+    return df.sparkSession.createDataFrame(head, df.schema)
+
+
 def _size_in_bytes(df: DataFrame) -> int:
     """About the uncompressed size: a word per field and row, plus all variable-length content."""
     variable = [

@@ -6,20 +6,17 @@ partitioning, and a task that is run again repeats its draws.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import array_of, choose, literal, quoted
 from riskloom.operators.columns import name_at
-from riskloom.operators.joins import BROADCAST_BYTES
-from riskloom.runtime import collect_bounded, small_table, spread
+from riskloom.operators.joins import BROADCAST_BYTES, lookup_join
+from riskloom.runtime import spread
 from riskloom.sources.schemas import FOLD
 
 _BUCKETS_PER_TASK = 2
-_MAX_BUCKET_BITS = 14
-_MAX_BUCKETS = 1_000_000
 _DONOR_OVERHEAD_WORDS = 6
 
 
@@ -63,17 +60,15 @@ def with_shuffled_position(
     buckets before it are added. The number of buckets doesn't change the result.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((tasks * _BUCKETS_PER_TASK).bit_length(), _MAX_BUCKET_BITS)
+    bits = (tasks * _BUCKETS_PER_TASK).bit_length()
     keys, bucket = ", ".join(key), [*by, "_bucket"]
     dealt = df.selectExpr("*", f"xxhash64({seed}, {keys}) AS _hash").selectExpr(
         "*", f"shiftright(_hash, {64 - bits}) AS _bucket"
     )
-    offsets = _bucket_offsets(dealt.selectExpr(*bucket))
     in_bucket = f"row_number() OVER (PARTITION BY {', '.join(bucket)} ORDER BY _hash, {keys}) - 1"
-    return (
-        dealt.selectExpr("*", f"{in_bucket} AS _in_bucket")
-        .join(F.broadcast(offsets), bucket)
-        .selectExpr(*map(quoted, df.columns), "_start + _in_bucket AS _position", "_size")
+    numbered = dealt.selectExpr("*", f"{in_bucket} AS _in_bucket")
+    return lookup_join(numbered, _bucket_offsets(dealt, by), bucket).selectExpr(
+        *map(quoted, df.columns), "_start + _in_bucket AS _position", "_size"
     )
 
 
@@ -138,16 +133,19 @@ def scheduled_swap_noise(
     return _swap_cells(df, key, columns, {epoch: schedule.rate(epoch) for epoch in epochs}, seed)
 
 
-def _bucket_offsets(buckets: DataFrame) -> DataFrame:
-    """For rows of group columns and a bucket: each bucket's `_start` and its group's `_size`."""
-    counted = collect_bounded(buckets.groupBy(*buckets.columns).count(), "buckets", _MAX_BUCKETS)
-    offsets = []
-    for _, group in groupby(sorted(counted), lambda row: row[:-2]):
-        rows = list(group)
-        *starts, size = accumulate((row["count"] for row in rows), initial=0)
-        offsets += [(*row[:-1], start, size) for row, start in zip(rows, starts)]
-    ddl = f"{buckets.schema.toDDL()}, _start bigint, _size bigint"
-    return small_table(buckets.sparkSession, offsets, ddl)
+def _bucket_offsets(dealt: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each bucket's `_start` in its group, and the group's `_size`."""
+    group = f"PARTITION BY {', '.join(by) or 'true'}"
+    return (
+        dealt.groupBy(*by, "_bucket")
+        .count()
+        .selectExpr(
+            *by,
+            "_bucket",
+            f"sum(count) OVER ({group} ORDER BY _bucket) - count AS _start",
+            f"sum(count) OVER ({group}) AS _size",
+        )
+    )
 
 
 def _swap_cells(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from riskloom.functions.names import array_of, feature_name, literal, quoted
 from riskloom.operators.aggregates import aggregate
 from riskloom.operators.arrays import constant_array
-from riskloom.operators.columns import cells_by_position, with_expressions, with_names
-from riskloom.operators.joins import lookup_join
+from riskloom.operators.columns import cells_by_position, name_at, with_expressions, with_names
+from riskloom.operators.joins import skewed_join
 from riskloom.sources.schemas import FOLD, TARGET
 from riskloom.sources.storage import materialize
 
@@ -55,7 +55,7 @@ def apply_target_maps(
     entry = f"coalesce({FOLD} + 1, -1)" if FOLD in df.columns else "-1"
     rows = maps.limit(inline_levels + 1).collect()
     if len(rows) > inline_levels:
-        return _join_target_maps(df, materialize(maps), columns, entry)
+        return _join_target_maps(df, maps, columns, entry)
 
     def encoded(column: str) -> str:
         own = [row for row in rows if row.column_name == feature_name(column)]
@@ -69,10 +69,16 @@ def apply_target_maps(
 def _join_target_maps(
     df: DataFrame, maps: DataFrame, columns: Sequence[str], entry: str
 ) -> DataFrame:
-    for column in columns:
-        levels = maps.where(f"column_name = {literal(feature_name(column))}")
-        lookup = levels.selectExpr(f"level AS {quoted(column)}", "means AS _means")
-        joined = lookup_join(df, lookup, [column])
-        encoded = with_expressions(joined, {PREFIX + column: f"element_at(_means, {entry})"})
-        df = encoded.drop("_means")
-    return df
+    """Look all columns up in one join, once for each distinct combination of levels and fold."""
+    inputs = f"struct({entry} AS entry, {array_of(map(quoted, columns))} AS levels)"
+    keyed = df.selectExpr("*", f"sha2(to_json({inputs}), 256) AS _combination")
+    cells = (
+        materialize(keyed.selectExpr("_combination", f"{inputs} AS inputs").distinct())
+        .selectExpr("_combination", "inputs.entry", "posexplode(inputs.levels) AS (position, level)")
+        .selectExpr("*", f"{name_at(columns, 'position')} AS column_name")
+    )
+    in_order = "array_sort(collect_list(struct(position, element_at(means, entry) AS mean))).mean"
+    found = skewed_join(cells, maps, ["column_name", "level"])
+    joined = skewed_join(keyed, aggregate(found, ["_combination"], {"_means": in_order}), ["_combination"])
+    encoded = {PREFIX + column: f"_means[{at}]" for at, column in enumerate(columns)}
+    return with_expressions(joined, encoded).drop("_combination", "_means")
