@@ -1,14 +1,19 @@
 """A baseline classifier that predicts the mean label of a row's level in one text column."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from riskloom.functions.names import quoted
+from riskloom.learning.cross_validation import FoldedRows, fold_column
 from riskloom.operators.splits import IS_TRAIN
 from riskloom.operators.target_encoding import PREFIX, apply_target_maps, fit_target_maps
 from riskloom.sources.schemas import FOLD, ROW_KEY, TARGET
 
+_GROUPINGS = ["level", "everyone"]
+
 
 @dataclass(frozen=True)
 class LevelMeanLearner:
@@ -16,14 +21,17 @@ class LevelMeanLearner:
 
     column: str
 
-    def __call__(self, rows: DataFrame, folds: int, seed: int) -> DataFrame:
-        groupings = ["level", "everyone"]
-        rows = rows.selectExpr(
-            *ROW_KEY, TARGET, FOLD, f"{quoted(self.column)} AS level", "'' AS everyone"
-        )
-        maps = fit_target_maps(rows.where(IS_TRAIN), groupings, folds, min_count=0)
-        models = f"if({IS_TRAIN}, array({FOLD}), sequence(0, {folds - 1}))"
-        to_score = rows.selectExpr(*ROW_KEY, *groupings, f"explode({models}) AS {FOLD}")
-        return apply_target_maps(to_score, maps, groupings).selectExpr(
-            *ROW_KEY, FOLD, f"coalesce({PREFIX}level, {PREFIX}everyone) AS prediction"
-        )
+    def __call__(self, folded: FoldedRows) -> Callable[[int], DataFrame]:
+        levels = [f"{quoted(self.column)} AS level", "'' AS everyone"]
+        narrow = folded.rows.selectExpr(*ROW_KEY, TARGET, *map(fold_column, folded.runs), *levels)
+        return partial(_predict, folded.cache(narrow), folded.folds)
+
+
+def _predict(rows: DataFrame, folds: int, run: int) -> DataFrame:
+    rows = rows.withColumnRenamed(fold_column(run), FOLD)
+    maps = fit_target_maps(rows.where(IS_TRAIN), _GROUPINGS, folds, min_count=0)
+    models = f"if({IS_TRAIN}, array({FOLD}), sequence(0, {folds - 1}))"
+    to_score = rows.selectExpr(*ROW_KEY, *_GROUPINGS, f"explode({models}) AS {FOLD}")
+    return apply_target_maps(to_score, maps, _GROUPINGS).selectExpr(
+        *ROW_KEY, FOLD, f"coalesce({PREFIX}level, {PREFIX}everyone) AS prediction"
+    )
