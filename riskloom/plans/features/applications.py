@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from riskloom.functions import arithmetic
-from riskloom.functions.arithmetic import ratio, smoothed_ratio
+from riskloom.functions.arithmetic import finite_or_null, ratio, smoothed_ratio
 from riskloom.functions.names import aliased, array_of
 from riskloom.functions.row_statistics import row_mean, row_product, row_std, row_variance
 from riskloom.operators import aggregates
 from riskloom.operators.columns import feature_columns, sentinel_to_null, with_expressions
-from riskloom.operators.imputation import mean_impute
 from riskloom.operators.joins import lookup_join
 from riskloom.runtime import spread
 from riskloom.sources.schemas import APPLICANT, NO_SUCH_DAY, ROW_KEY, SCHEMAS, SPLIT
@@ -67,7 +66,7 @@ RATIO_INPUTS = (
 )
 PAIRWISE_RATIOS = arithmetic.pairwise_ratios(RATIO_INPUTS)
 
-_EMPLOYER_TYPE = (SPLIT, "organization_type")
+EMPLOYER_TYPE = (SPLIT, "organization_type")
 
 
 def without_placeholder(applications: DataFrame) -> DataFrame:
@@ -80,17 +79,24 @@ def clean_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_placeholder(read_applications(spark, data_dir))
 
 
-def with_typical_income(applications: DataFrame) -> DataFrame:
-    """Add `new_inc_by_org`, the median income at the applicant's type of employer in its split."""
-    medians = aggregates.group_median(applications, _EMPLOYER_TYPE, "amt_income_total")
-    typical = medians.selectExpr(*_EMPLOYER_TYPE, "median AS new_inc_by_org")
-    return lookup_join(applications, typical, _EMPLOYER_TYPE)
+def typical_incomes(applications: DataFrame) -> DataFrame:
+    """Per `EMPLOYER_TYPE`, the median income as `new_inc_by_org`."""
+    medians = aggregates.group_median(applications, EMPLOYER_TYPE, "amt_income_total")
+    return medians.selectExpr(*EMPLOYER_TYPE, "median AS new_inc_by_org")
 
 
-def with_score_statistics(applications: DataFrame) -> DataFrame:
-    """Add `SCORE_STATISTICS`. A missing standard deviation gets the mean of the row's split."""
-    scored = with_expressions(applications, SCORE_STATISTICS)
-    return mean_impute(scored, ["new_scores_std"], by=[SPLIT])
+def usual_score_spreads(applications: DataFrame) -> DataFrame:
+    """Per split, the mean standard deviation of the outside scores as `usual_spread`."""
+    mean = f"avg({finite_or_null('new_scores_std')})"
+    spreads = applications.selectExpr(SPLIT, *aliased(SCORE_STATISTICS))
+    return aggregates.aggregate(spreads, [SPLIT], {"usual_spread": mean})
+
+
+def with_score_statistics(applications: DataFrame, spreads: DataFrame) -> DataFrame:
+    """Add `SCORE_STATISTICS`. A missing standard deviation gets the usual one of the row's split."""
+    filled = {"new_scores_std": f"coalesce({SCORE_STATISTICS['new_scores_std']}, usual_spread)"}
+    joined = lookup_join(applications, spreads, [SPLIT])
+    return with_expressions(joined, SCORE_STATISTICS | filled).drop("usual_spread")
 
 
 def application_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +107,15 @@ def application_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def application_derived(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine more ratios, and the income that is typical of the applicant's type of employer."""
-    applications = with_typical_income(clean_applications(spark, data_dir))
+    applications = clean_applications(spark, data_dir)
+    applications = lookup_join(applications, typical_incomes(applications), EMPLOYER_TYPE)
     return applications.selectExpr(*ROW_KEY, *aliased(DERIVED_RATIOS), "new_inc_by_org")
 
 
 def external_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level of each applicant's three outside scores, and how much they disagree."""
-    applications = with_score_statistics(read_applications(spark, data_dir))
+    applications = read_applications(spark, data_dir)
+    applications = with_score_statistics(applications, usual_score_spreads(applications))
     return applications.selectExpr(*ROW_KEY, *SCORE_STATISTICS)
 
 
@@ -126,5 +134,5 @@ def pairwise_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median income per split and type of employer."""
     applications = read_applications(spark, data_dir)
-    medians = aggregates.group_median(applications, _EMPLOYER_TYPE, "amt_income_total")
-    return medians.toDF(*_EMPLOYER_TYPE, "n_incomes", "median_income")
+    medians = aggregates.group_median(applications, EMPLOYER_TYPE, "amt_income_total")
+    return medians.toDF(*EMPLOYER_TYPE, "n_incomes", "median_income")

@@ -23,7 +23,7 @@ from riskloom.operators.columns import feature_columns, melt
 from riskloom.operators.encoding import Vocabulary, fit_vocabulary, level_conditions
 from riskloom.operators.joins import left_join_features
 from riskloom.runtime import concurrently
-from riskloom.sources.schemas import APPLICANT, CREDIT, ROW_KEY, SCHEMAS
+from riskloom.sources.schemas import APPLICANT, CREDIT, ROW_KEY
 from riskloom.sources.tables import read_applications, read_table
 
 # The text columns of a credit, with the prefixes of their shares.
@@ -64,13 +64,18 @@ ANNUITY_BURDEN = {
 """Computed on applications that were joined to `ANNUITY_TOTAL`."""
 
 
-def credit_features(credits: DataFrame, reports: DataFrame) -> DataFrame:
+def credit_features(
+    credits: DataFrame,
+    reports: DataFrame,
+    categories: Vocabulary,
+    statuses: Vocabulary,
+    null_level: bool = True,
+) -> DataFrame:
     """Every feature of this module per applicant, from one aggregation of each table.
 
     `avg_buro_avg_buro_bal_flag_missing` and `avg_buro_flag_missing` are 0 where there is history.
     """
-    categories, statuses = _fit_levels(credits, reports)
-    report_means, report_shares = _report_means(statuses), _mix(statuses)
+    report_means, report_shares = _report_means(statuses), _mix(statuses, null_level)
     reported = with_roll_up(
         credits, reports, CREDIT, report_means, report_shares, statistics(REPORT_STATISTICS)
     )
@@ -81,12 +86,12 @@ def credit_features(credits: DataFrame, reports: DataFrame) -> DataFrame:
     return roll_up(
         reported,
         APPLICANT,
-        _credit_means(categories, report_means),
+        _credit_means(credits, categories, report_means),
         flags,
         ANNUITY_TOTAL,
         _status_profile(categories["credit_active"]),
         segment_statistics(CREDIT_STATISTICS, CREDIT_SEGMENTS),
-        _credit_shares(categories, report_shares),
+        _credit_shares(categories, report_shares, null_level),
     )
 
 
@@ -109,7 +114,8 @@ def external_credit_means(spark: SparkSession, data_dir: str) -> DataFrame:
     categories, statuses = _fit_levels(credits, reports)
     per_credit = _report_means(statuses)
     reported = with_roll_up(credits, reports, CREDIT, per_credit)
-    return melt(roll_up(reported, APPLICANT, _credit_means(categories, per_credit)), [APPLICANT])
+    block = _credit_means(credits, categories, per_credit)
+    return melt(roll_up(reported, APPLICANT, block), [APPLICANT])
 
 
 def external_credit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,22 +175,25 @@ def _report_means(statuses: Vocabulary) -> Expressions:
     return prefixed("avg_buro_bal_", block)
 
 
-def _credit_means(categories: Vocabulary, per_credit: Expressions) -> Expressions:
+def _credit_means(credits: DataFrame, categories: Vocabulary, per_credit: Expressions) -> Expressions:
     block = {
         CREDIT: statistic("size", CREDIT),
-        **means(feature_columns(SCHEMAS["bureau"], NumericType)),
+        **means(feature_columns(credits.schema, NumericType)),
         **shares(level_conditions(categories, CREDIT_CATEGORIES)),
         **means(per_credit),
     }
     return prefixed("avg_buro_", block)
 
 
-def _mix(vocabulary: Vocabulary) -> Expressions:
-    return indicator_statistics(level_conditions(vocabulary, null_level=True), ["mean"])
+def _mix(vocabulary: Vocabulary, null_level: bool = True) -> Expressions:
+    return indicator_statistics(level_conditions(vocabulary, null_level=null_level), ["mean"])
 
 
-def _credit_shares(categories: Vocabulary, per_credit: Expressions) -> Expressions:
-    return prefixed("buro_", _mix(categories) | statistics(dict.fromkeys(per_credit, ["mean"])))
+def _credit_shares(
+    categories: Vocabulary, per_credit: Expressions, null_level: bool = True
+) -> Expressions:
+    of_reports = statistics(dict.fromkeys(per_credit, ["mean"]))
+    return prefixed("buro_", _mix(categories, null_level) | of_reports)
 
 
 def _status_profile(levels: list[str]) -> Expressions:

@@ -1,7 +1,7 @@
 """Features from the lender's own history: earlier applications, loan and card snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType
 
 from riskloom.functions.arithmetic import ratio
 from riskloom.functions.names import Expressions, prefixed
@@ -15,20 +15,12 @@ from riskloom.functions.statistics import (
 )
 from riskloom.operators.aggregates import roll_up, roll_up_segments
 from riskloom.operators.columns import feature_columns, melt, sentinel_to_null, with_expressions
-from riskloom.operators.encoding import Vocabulary, fit_vocabulary, level_conditions
+from riskloom.operators.encoding import Vocabulary, fit_levels, level_conditions
 from riskloom.operators.joins import require_distinct_names
+from riskloom.plans.settings import LOAN_MILESTONES, BlockOptions
 from riskloom.sources.schemas import APPLICANT, LOAN, NO_SUCH_DAY
 from riskloom.sources.tables import read_table
 
-# The columns of an earlier application that may hold the placeholder day.
-LOAN_MILESTONES = (
-    "days_first_drawing",
-    "days_first_due",
-    "days_last_due_1st_version",
-    "days_last_due",
-    "days_termination",
-)
-
 # The statistics taken of an applicant's earlier applications.
 PRIOR_STATISTICS = {
     "amt_annuity": ("min", "max"),
@@ -50,6 +42,7 @@ PRIOR_SEGMENTS = {
 ASKED_OVER_GRANTED = {"app_credit_perc": ratio("amt_application", "amt_credit")}
 
 CARD_STATISTICS = ("min", "max", "sum", "var")
+POS_FLAG = "pos_flag_missing"
 
 _STATUS = "name_contract_status"
 
@@ -61,33 +54,48 @@ def average_row(history: DataFrame, conditions: Expressions | None = None) -> Ex
     return {LOAN: statistic("size", LOAN), **means(numeric), **shares(conditions or {})}
 
 
-def prior_application_features(prior: DataFrame) -> DataFrame:
+def prior_application_features(
+    prior: DataFrame, levels: Vocabulary, options: BlockOptions = BlockOptions()
+) -> DataFrame:
     """Means, shares and segment statistics of earlier applications, from one aggregation."""
-    prior = sentinel_to_null(prior, LOAN_MILESTONES, NO_SUCH_DAY)
+    prior = sentinel_to_null(prior, options.placeholder_columns, NO_SUCH_DAY)
     return roll_up(
         with_expressions(prior, ASKED_OVER_GRANTED),
         APPLICANT,
-        _prior_means(prior),
+        _prior_means(prior, levels),
         {"avg_prev_flag_missing": "0"},
         segment_statistics(PRIOR_STATISTICS, PRIOR_SEGMENTS),
     )
 
 
-def pos_features(snapshots: DataFrame) -> DataFrame:
-    """The average shop or cash loan snapshot. Status shares are named by the bare level."""
-    conditions = level_conditions(_fit_levels(snapshots), {_STATUS: ""})
-    return roll_up(snapshots, APPLICANT, average_row(snapshots, conditions))
+def pos_features(
+    snapshots: DataFrame, levels: Vocabulary, options: BlockOptions = BlockOptions()
+) -> DataFrame:
+    """The average shop or cash loan snapshot.
 
+    A status share is named by the bare level, unless that could be taken for another feature.
+    """
+    taken, long_form = average_row(snapshots), f"{_STATUS}_"
+    statuses = levels[_STATUS]
+    unclear = [level for level in statuses if level in taken or level.startswith(long_form)]
+    conditions = {
+        **level_conditions({_STATUS: [x for x in statuses if x not in unclear]}, {_STATUS: ""}),
+        **level_conditions(levels | {_STATUS: unclear}),
+    }
+    block = prefixed(options.pos_prefix, average_row(snapshots, conditions))
+    return roll_up(snapshots, APPLICANT, block, {POS_FLAG: "0"} if options.pos_flag else {})
 
-def card_features(snapshots: DataFrame) -> DataFrame:
+
+def card_features(
+    snapshots: DataFrame, levels: Vocabulary, options: BlockOptions = BlockOptions()
+) -> DataFrame:
     """Means, shares and statistics of card snapshots, from one aggregation."""
-    levels = _fit_levels(snapshots)
     return roll_up(
         snapshots,
         APPLICANT,
         _card_means(snapshots, levels),
         {"avg_cc_bal_flag_missing": "0"},
-        _card_statistics(snapshots, levels),
+        _card_statistics(snapshots, levels, options.null_level),
     )
 
 
@@ -95,7 +103,7 @@ def prior_application_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's average earlier application, with the share of every text level."""
     prior = read_table(spark, data_dir, "previous_application")
     prior = sentinel_to_null(prior, LOAN_MILESTONES, NO_SUCH_DAY)
-    return melt(roll_up(prior, APPLICANT, _prior_means(prior)), [APPLICANT])
+    return melt(roll_up(prior, APPLICANT, _prior_means(prior, fit_levels(prior))), [APPLICANT])
 
 
 def prior_application_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,29 +115,26 @@ def prior_application_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pos_balance_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's average shop or cash loan snapshot, with status shares."""
-    return melt(pos_features(read_table(spark, data_dir, "pos_cash_balance")), [APPLICANT])
+    snapshots = read_table(spark, data_dir, "pos_cash_balance")
+    return melt(pos_features(snapshots, fit_levels(snapshots)), [APPLICANT])
 
 
 def card_balance_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's average card snapshot, with status shares."""
     snapshots = read_table(spark, data_dir, "credit_card_balance")
-    block = _card_means(snapshots, _fit_levels(snapshots))
+    block = _card_means(snapshots, fit_levels(snapshots))
     return melt(roll_up(snapshots, APPLICANT, block), [APPLICANT])
 
 
 def card_balance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, sum and variance of every card column and status indicator per applicant."""
     snapshots = read_table(spark, data_dir, "credit_card_balance")
-    block = _card_statistics(snapshots, _fit_levels(snapshots))
+    block = _card_statistics(snapshots, fit_levels(snapshots))
     return melt(roll_up(snapshots, APPLICANT, block), [APPLICANT])
 
 
-def _fit_levels(history: DataFrame) -> Vocabulary:
-    return fit_vocabulary(history, feature_columns(history.schema, StringType))
-
-
-def _prior_means(prior: DataFrame) -> Expressions:
-    return prefixed("avg_prev_", average_row(prior, level_conditions(_fit_levels(prior))))
+def _prior_means(prior: DataFrame, levels: Vocabulary) -> Expressions:
+    return prefixed("avg_prev_", average_row(prior, level_conditions(levels)))
 
 
 def _card_means(snapshots: DataFrame, levels: Vocabulary) -> Expressions:
@@ -137,11 +142,11 @@ def _card_means(snapshots: DataFrame, levels: Vocabulary) -> Expressions:
     return prefixed("avg_cc_bal_", average_row(snapshots, conditions))
 
 
-def _card_statistics(snapshots: DataFrame, levels: Vocabulary) -> Expressions:
+def _card_statistics(snapshots: DataFrame, levels: Vocabulary, null_level: bool = True) -> Expressions:
     numeric = feature_columns(snapshots.schema, NumericType)
     block = {
         **statistics(dict.fromkeys(numeric, CARD_STATISTICS)),
-        **indicator_statistics(level_conditions(levels, null_level=True), CARD_STATISTICS),
+        **indicator_statistics(level_conditions(levels, null_level=null_level), CARD_STATISTICS),
         "count": statistic("size", LOAN),
     }
     return prefixed("cc_", block)

@@ -7,6 +7,7 @@ from riskloom.functions.names import Expressions, aliased, prefixed
 from riskloom.functions.statistics import Spec, statistic, statistics
 from riskloom.operators.aggregates import roll_up
 from riskloom.operators.columns import with_expressions
+from riskloom.operators.encoding import Vocabulary, level_conditions
 from riskloom.operators.joins import with_group_size
 from riskloom.plans.features.loans import average_row
 from riskloom.sources.schemas import APPLICANT, LOAN
@@ -42,16 +43,16 @@ def payment_statistics(payments: DataFrame, spec: Spec, *more: Expressions) -> D
     return roll_up(rows, APPLICANT, *more, block, PAYMENT_COUNT)
 
 
-def payment_features(payments: DataFrame) -> DataFrame:
+def payment_features(payments: DataFrame, levels: Vocabulary) -> DataFrame:
     """Means and statistics of payments, from one aggregation."""
-    flag = {"avg_inst_flag_missing": "0"}
-    return payment_statistics(payments, PAYMENT_STATISTICS, _payment_means(payments), flag)
+    means = prefixed("avg_inst_", average_row(payments, level_conditions(levels)))
+    return payment_statistics(payments, PAYMENT_STATISTICS, means, {"avg_inst_flag_missing": "0"})
 
 
 def installment_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's average payment row."""
     payments = read_table(spark, data_dir, "installments_payments")
-    return roll_up(payments, APPLICANT, _payment_means(payments))
+    return roll_up(payments, APPLICANT, prefixed("avg_inst_", average_row(payments)))
 
 
 def installment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,3 @@ def payment_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_group_size(payments, APPLICANT, "applicant_rows").selectExpr(
         LOAN, APPLICANT, "days_instalment", *aliased(PAYMENT_BEHAVIOUR), "applicant_rows"
     )
-
-
-def _payment_means(payments: DataFrame) -> Expressions:
-    return prefixed("avg_inst_", average_row(payments))

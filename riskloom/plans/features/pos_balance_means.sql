@@ -9,7 +9,13 @@ FROM pos_cash_balance UNPIVOT INCLUDE NULLS (
 GROUP BY ALL
 UNION ALL
 SELECT
-    sk_id_curr, level,
+    sk_id_curr,
+    if(
+        level IN ('sk_id_prev', 'months_balance', 'cnt_instalment', 'cnt_instalment_future', 'sk_dpd')
+            OR starts_with(level, 'name_contract_status_'),
+        'name_contract_status_' || level,
+        level
+    ),
     avg((name_contract_status IS NOT DISTINCT FROM level)::INT)
 FROM pos_cash_balance, (SELECT DISTINCT name_contract_status AS level FROM pos_cash_balance)
 WHERE level IS NOT NULL

@@ -1,5 +1,7 @@
 """Finding the features that belong on the drop list."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.aggregates import aggregate
@@ -7,6 +9,9 @@ from riskloom.operators.arrays import constant_array
 from riskloom.operators.columns import DropList
 from riskloom.plans.features.matrix import assemble_features
 from riskloom.sources.schemas import APPLICANT, FEATURES
+from riskloom.sources.storage import save_rows
+
+_DROP_LIST = "names array<string>, containing array<string>"
 
 
 def find_redundant(matrix: DataFrame, names: list[str]) -> DataFrame:
@@ -37,3 +42,13 @@ def find_redundant(matrix: DataFrame, names: list[str]) -> DataFrame:
 def redundant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of all features, those that tell a model nothing new: candidates for the drop list."""
     return find_redundant(*assemble_features(spark, data_dir, DropList()))
+
+
+def save_drop_list(spark: SparkSession, drop_list: DropList, path: str) -> None:
+    """Save a drop list as a table, which keeps names with line breaks exact."""
+    save_rows(spark, [astuple(drop_list)], _DROP_LIST, path)
+
+
+def load_drop_list(spark: SparkSession, path: str) -> DropList:
+    """Load what `save_drop_list` saved."""
+    return DropList(*map(tuple, spark.read.schema(_DROP_LIST).parquet(path).first()))

@@ -15,12 +15,36 @@ DROP_LIST = DropList(
     containing=("amt_req_",),
 )
 
+# The columns of an earlier application that may hold the placeholder day.
+LOAN_MILESTONES = (
+    "days_first_drawing",
+    "days_first_due",
+    "days_last_due_1st_version",
+    "days_last_due",
+    "days_termination",
+)
+
+
+@dataclass(frozen=True)
+class BlockOptions:
+    """Variations of the features that come from the histories."""
+
+    null_level: bool = True
+    """Whether a missing category is a level in the statistics of credits and cards."""
+    placeholder_columns: tuple[str, ...] = LOAN_MILESTONES
+    """The columns of earlier applications whose placeholder day is null when they are averaged."""
+    pos_prefix: str = ""
+    """What the names of the features of shop and cash loans start with."""
+    pos_flag: bool = False
+    """Whether `pos_flag_missing` tells who has no such loans."""
+
 
 @dataclass(frozen=True)
 class Settings:
     """Everything that decides the features and the three models."""
 
     drop_list: DropList = DROP_LIST
+    blocks: BlockOptions = BlockOptions()
     validation: Validation = Validation()
     trees: TreeSettings = TreeSettings()
     autoencoder: AutoencoderSettings = AutoencoderSettings()
@@ -29,16 +53,18 @@ class Settings:
     )
     encoded_net: NeuralSettings = NeuralSettings(dropout=(0.6, 0.2), l2_penalty=0.001)
 
+    def with_runs(self, runs: int) -> "Settings":
+        """The same settings for another number of cross-validation runs."""
+        return replace(self, validation=replace(self.validation, runs=runs))
+
 
 PRODUCTION = Settings()
 
 TRIAL = Settings(
     validation=Validation(runs=1),
-    trees=replace(PRODUCTION.trees, max_trees=10, patience=5, min_leaf_rows=64, bins=32),
-    autoencoder=AutoencoderSettings((32, 32, 32), epochs=6, batch_size=64, learning_rate=0.003),
-    encoded_trees=replace(PRODUCTION.encoded_trees, max_trees=10, patience=5, bins=16),
-    encoded_net=NeuralSettings(
-        (32, 32), max_epochs=15, batch_size=32, learning_rate=0.005, dropout=(0.1, 0.1)
-    ),
+    trees=replace(PRODUCTION.trees, max_trees=10, min_leaf_rows=64),
+    autoencoder=replace(PRODUCTION.autoencoder, hidden=(32, 32, 32), epochs=6),
+    encoded_trees=replace(PRODUCTION.encoded_trees, max_trees=10),
+    encoded_net=replace(PRODUCTION.encoded_net, hidden=(32, 32), max_epochs=25),
 )
-"""One run of ten folds with small models: the whole route in minutes on one machine."""
+"""One run with fewer trees, units and epochs: the whole route in minutes on one machine."""

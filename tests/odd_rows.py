@@ -10,7 +10,7 @@ from riskloom.sources.schemas import IDS, PRIMARY_KEYS, SCHEMAS
 
 # Made up for the tests: levels that are awkward as SQL literals, column names or CSV fields.
 ODD_LEVELS = ["", "nan", "NAN", "a.b `c`", "it's \\ ${env:HOME}", "É", "é", "x\r\ny", "%41^+"]
-ODD_LEVEL_COLUMNS = ("occupation_type", "credit_type", "status", "name_contract_status")
+ODD_LEVEL_COLUMNS = ("occupation_type", "credit_type", "status")
 ODD_MODEL = "Trees / ünd co."
 
 
@@ -33,6 +33,8 @@ def copy_with_odd_rows(source: Path, target: Path) -> None:
 
 
 def _odd_values(column: str) -> list:
+    if column == "name_contract_status":
+        return [*ODD_LEVELS, "sk_dpd", "name_contract_status_sk_dpd"]
     if column in ODD_LEVEL_COLUMNS:
         return ODD_LEVELS
     if column == "prediction":

@@ -1,7 +1,11 @@
 """The matrices agree with the SQL of their blocks and with scaling done in NumPy."""
 
+import shutil
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.errors import DataError
 from riskloom.operators.columns import DropList
@@ -10,6 +14,8 @@ from riskloom.plans.features.applications import DOUBLE_COLUMNS
 from riskloom.plans.features.categories import TARGET_MEANS, oof_target_encode
 from riskloom.plans.features.screening import find_redundant
 from riskloom.plans.preparation import scaling
+from riskloom.plans.settings import BlockOptions
+from riskloom.sources.schemas import NO_SUCH_DAY, SCHEMAS
 from tests.support import assert_same_table, connect, frame, rows_of, sorted_rank_gauss, sql_of
 
 LONG_BLOCKS = """one_hot_shared external_credit_means prior_application_means pos_balance_means
@@ -67,6 +73,21 @@ def test_drop_list_matches_exactly_and_reports_the_rest(spark, data_dir, caplog)
     assert rows.columns == ["split", "sk_id_curr", "target", "features"]
 
 
+def test_options_and_added_columns_shape_the_blocks(spark, data_dir, tmp_path):
+    tables = shutil.copytree(data_dir, tmp_path / "tables")
+    loans = pq.read_table(tables / "pos_cash_balance.parquet")
+    loans = loans.append_column("fee", [[2.5] * len(loans)]).append_column("shop", [["a"] * len(loans)])
+    pq.write_table(loans, tables / "pos_cash_balance.parquet")
+    schemas = SCHEMAS | {"pos_cash_balance": from_arrow_schema(loans.schema)}
+    options = BlockOptions(null_level=False, placeholder_columns=(), pos_prefix="pos_", pos_flag=True)
+    matrix.build_feature_matrix(spark, str(tables), str(tmp_path), options=options, schemas=schemas)
+    found = frame(matrix.load_feature_columns(spark, str(tmp_path)))
+    assert set(found.pos_fee.dropna()) == {2.5} and set(found.pos_shop_a.dropna()) == {1}
+    assert (found.pos_flag_missing == found.pos_sk_id_prev.isna()).all()
+    assert found.avg_prev_days_first_drawing.max() == NO_SUCH_DAY
+    assert "buro_credit_active_nan_mean" not in found
+
+
 def test_manifest_describes_every_feature(spark, data_dir, duck_cells):
     manifest = matrix.column_manifest(spark, data_dir)
     expected = duck_cells.sql(
