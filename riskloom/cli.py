@@ -42,7 +42,7 @@ def settings_from(arguments: argparse.Namespace) -> Settings:
     """The chosen preset, with the changes that the options ask for."""
     settings = PRESETS[arguments.preset]
     if arguments.runs is not None:
-        settings = replace(settings, validation=replace(settings.validation, runs=arguments.runs))
+        settings = settings.with_runs(arguments.runs)
     if arguments.drop_list is not None:
         listed = filter(None, arguments.drop_list.read_text(encoding="utf-8").split("\n"))
         names = (*settings.drop_list.names, *listed)
