@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import list_array, map_texts
 from riskloom.llm.components import connected_components, union_find
 from riskloom.llm.superminhash import band_keys, rows_per_band, shingle_sets, signatures
-from riskloom.operators.joins import broadcast_if_small, skewed_join
+from riskloom.operators.joins import broadcast_if_small, lookup_join, skewed_join
 from riskloom.sources.storage import materialize
 
+_NODE = ("node", "n_shingles", "fingerprint", "n_rows")
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -47,7 +48,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     without an id take no part.
     """
     sketches = materialize(_sketches(docs, similarity))
-    classes = materialize(
+    classes = (
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
@@ -58,8 +59,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     documents = documents.withColumn("node", F.coalesce("node", "doc_id"))
 
     buckets = materialize(_shared_buckets(documents.where("node = doc_id AND n_shingles > 0")))
-    followers = materialize(_followers(buckets, similarity))
-    sets = materialize(_sets(docs, sketches, followers, similarity))
+    followers = _followers(buckets, similarity)
+    sets = materialize(_sets(docs, followers, similarity))
     links = materialize(_verify(_follower_tiles(followers), sets, similarity))
     components = connected_components(links)
 
@@ -116,7 +117,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of buckets of two or more. A node's `centrality` adds up its buckets' sizes."""
-    entries = nodes.selectExpr("node", "n_shingles", "explode(bands) AS bucket")
+    entries = nodes.selectExpr(*_NODE, "explode(bands) AS bucket")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return (
         skewed_join(entries, sizes, ["bucket"])
@@ -130,11 +131,11 @@ def _followers(buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's most central bucket mate as its `hub`, and its `block` among that hub's followers."""
     followers = (
         _with_totals(buckets, ["bucket"], "max(centrality) AS top", _best("node", "centrality"))
-        .groupBy("node", "n_shingles")
+        .groupBy(*_NODE)
         .agg(F.expr(_best("hub", "top")))
     )
     sized = _with_totals(materialize(followers), ["hub"], f"{_block_count(similarity)} AS blocks")
-    return sized.selectExpr("node", "hub", "pmod(xxhash64(node), blocks) AS block")
+    return sized.selectExpr(*_NODE, "hub", "pmod(xxhash64(node), blocks) AS block")
 
 
 def _follower_tiles(followers: DataFrame) -> DataFrame:
@@ -156,10 +157,10 @@ def _unsettled(buckets: DataFrame, followers: DataFrame, components: DataFrame)
         "coalesce(size, 1) AS size",
         "xxhash64(hub, block) AS tile",
     )
-    members = materialize(buckets.join(nodes, "node"))
+    members = materialize(buckets.select("bucket", "node", "n_shingles").join(nodes, "node"))
     is_open = "min(root) < max(root) AND min(tile) < max(tile) AS is_open"
     hubs = members.groupBy("bucket").agg(F.expr(_best("root", "size")), F.expr(is_open))
-    in_open = skewed_join(members, hubs.where("is_open"), ["bucket"]).where("is_open")
+    in_open = lookup_join(members, hubs.where("is_open"), ["bucket"]).where("is_open")
     return in_open.select("hub", "node", "root", "n_shingles").distinct()
 
 
@@ -169,25 +170,54 @@ def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     Shingles that no other member has can only enlarge a union. This dismisses, without comparing
     them, the many documents that share a long passage but have too much text of their own.
     """
-    private = (
-        sets.join(broadcast_if_small(members), "node")
-        .selectExpr("hub", "node", "explode(shingles) AS shingle")
-        .groupBy("hub", "shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
-        .where("owners = 1")
-        .groupBy("hub", "node")
-        .agg(F.count("*").alias("own"))
-    )
-    counted = materialize(members.join(private, ["hub", "node"], "left").fillna(0, "own"))
+    own = _count_own_shingles(members, sets, similarity)
+    counted = materialize(members.join(own, ["hub", "node"], "left").fillna(0, "own"))
     return _with_totals(counted, ["hub"], "min(own) AS least_own").where(
         f"100 * (n_shingles - own) >= {similarity.percent} * (n_shingles + least_own)"
     )
 
 
+def _count_own_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per member, the shingles that no other member has.
+
+    Each block first merges its members' sets, so what a crowd shares travels once per block. The
+    merged shingles then meet by range of hash, in as many ranges as there are blocks.
+    """
+
+    def merge(block: pa.Table) -> pa.Table:
+        every, sizes = _flat(block["shingles"]), pc.list_value_length(block["shingles"]).to_numpy()
+        shingles, firsts, uses = np.unique(every, return_index=True, return_counts=True)
+        owners = block["node"].to_numpy().repeat(sizes)[firsts]
+        range_of = ((shingles >> 32) + 2**31) * block["blocks"][0].as_py() >> 32
+        ranges, lengths = np.unique(range_of, return_counts=True)
+        lists = [list_array(values, lengths) for values in (shingles, owners, uses)]
+        hubs = pa.repeat(block["hub"][0], len(ranges))
+        return pa.table([hubs, ranges, *lists], ["hub", "range", "shingles", "owners", "uses"])
+
+    def count(merged: pa.Table) -> pa.Table:
+        _, firsts, blocks = np.unique(_flat(merged["shingles"]), True, return_counts=True)
+        alone = firsts[(blocks == 1) & (_flat(merged["uses"])[firsts] == 1)]
+        nodes, own = np.unique(_flat(merged["owners"])[alone], return_counts=True)
+        return pa.table({"hub": pa.repeat(merged["hub"][0], len(own)), "node": nodes, "own": own})
+
+    ddl = "hub long, range long, shingles array<long>, owners array<long>, uses array<long>"
+    return (
+        _with_totals(members, ["hub"], f"{_block_count(similarity)} AS blocks")
+        .join(sets, "node")
+        .selectExpr("hub", "node", "shingles", "blocks", "pmod(xxhash64(node), blocks) AS block")
+        .groupBy("hub", "block")
+        .applyInArrow(merge, ddl)
+        .groupBy("hub", "range")
+        .applyInArrow(count, "hub long, node long, own long")
+        .groupBy("hub", "node")
+        .agg(F.sum("own").alias("own"))
+    )
+
+
 def _neighbourhood_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each block of outsiders with each later block. The hub's own component comes last."""
     sized = _with_totals(
-        materialize(members),
+        members,
         ["hub"],
         f"{_block_count(similarity, 'root != hub')} AS outside",
         f"{_block_count(similarity, 'root = hub')} AS inside",
@@ -204,7 +234,7 @@ def _neighbourhood_tiles(members: DataFrame, similarity: Similarity) -> DataFram
     )
 
 
-def _sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The full shingle sets of the given nodes, made again from their texts."""
 
     def shingle(batch: pa.RecordBatch) -> list:
@@ -213,8 +243,7 @@ def _sets(docs: DataFrame, sketches: DataFrame, nodes: DataFrame, similarity: Si
         shingles = list_array(sets.elements.view(np.int64), sets.sizes)
         return [batch["doc_id"].filter(sketched), shingles.filter(sketched)]
 
-    wanted = sketches.join(nodes.selectExpr("node AS doc_id"), "doc_id", "left_semi")
-    wanted = materialize(wanted.select("doc_id", "fingerprint", "n_rows"))
+    wanted = nodes.selectExpr("node AS doc_id", "fingerprint", "n_rows")
     texts = docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
     sets = map_texts(texts, ["doc_id", "fingerprint"], shingle, "node long, shingles array<long>")
     return sets if wanted.where("n_rows > 1").isEmpty() else sets.dropDuplicates(["node"])
@@ -224,7 +253,7 @@ def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
     """Compare the full sets within each tile, and give a spanning forest of links between roots."""
 
     def link(tile: pa.Table) -> pa.Table:
-        common = _intersection_sizes(tile["shingles"].combine_chunks())
+        common = _intersection_sizes(tile["shingles"])
         sizes = common.diagonal()
         similar = 100 * common >= similarity.percent * (sizes[:, None] + sizes - common)
         roots, root_of = np.unique(tile["root"].to_numpy(), return_inverse=True)
@@ -232,13 +261,13 @@ def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         united = roots[union_find(len(roots), root_of[left], root_of[right])]
         return pa.table({"a": roots[united != roots], "b": united[united != roots]})
 
-    filled = sets.join(broadcast_if_small(materialize(tiles)), "node")
+    filled = tiles.join(sets, "node")
     return filled.groupBy("hub", "block", "other_block").applyInArrow(link, "a long, b long")
 
 
-def _intersection_sizes(sets: pa.ListArray) -> np.ndarray:
+def _intersection_sizes(sets: pa.ChunkedArray) -> np.ndarray:
     """The product of the incidence matrix with its transpose, over the shingles that are shared."""
-    sizes, elements = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
+    sizes, elements = pc.list_value_length(sets).to_numpy(), _flat(sets)
     order = np.argsort(elements)
     rows, elements = np.repeat(np.arange(len(sets)), sizes)[order], elements[order]
     repeats = np.append(False, elements[1:] == elements[:-1])
@@ -255,9 +284,13 @@ def _intersection_sizes(sets: pa.ListArray) -> np.ndarray:
     return common
 
 
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
 def _with_totals(stored: DataFrame, keys: list[str], *aggregates: str) -> DataFrame:
     """Write aggregates of each group onto its rows, without gathering a group in one task."""
-    return skewed_join(stored, stored.groupBy(*keys).agg(*map(F.expr, aggregates)), keys)
+    return lookup_join(stored, stored.groupBy(*keys).agg(*map(F.expr, aggregates)), keys)
 
 
 def _best(candidate: str, weight: str) -> str:
