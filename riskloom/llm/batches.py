@@ -37,7 +37,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _slices(batch["text"], slice_bytes):
+            for rows in byte_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(list(kernel(batch[rows])), schema=schema)
 
     return df.selectExpr(*columns, TEXT).mapInArrow(run, ddl)
@@ -49,7 +49,7 @@ def text_score(kernel: Callable[[pa.Array], np.ndarray]) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in _slices(texts, SLICE_BYTES):
+            for rows in byte_slices(texts, SLICE_BYTES):
                 yield pa.array(kernel(texts[rows]), pa.float64())
 
     return score(F.expr(TEXT))
@@ -76,7 +76,8 @@ def bounds_of(lengths: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+def byte_slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
+    """Consecutive runs of whole texts with about `slice_bytes` each."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // slice_bytes, prepend=-1))
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]

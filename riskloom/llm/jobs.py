@@ -15,7 +15,7 @@ from riskloom.llm.language_id import fit_profiles, identify_languages
 from riskloom.llm.line_dedup import LineIndex
 from riskloom.llm.near_dedup import Similarity, near_duplicate_groups
 from riskloom.llm.neighbours import build_index, nearest_neighbours
-from riskloom.llm.pseudo_likelihood import fit_language_model, score_documents
+from riskloom.llm.pseudo_likelihood import fit_language_model, score_corpus
 from riskloom.llm.reply_trees import as_reply_chains
 from riskloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from riskloom.sources.storage import output_folder
@@ -54,8 +54,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on all documents and score each of them by it."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return score_documents(docs, fit_language_model(docs))
+    return score_corpus(fit_language_model(read_corpus_table(spark, data_dir, "documents")))
 
 
 REPEATED_LINE_REMOVAL_SQL = r"""

@@ -15,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import bounds_of, list_array, map_texts, sum_vectors
+from riskloom.llm.batches import bounds_of, byte_slices, list_array, map_texts, sum_vectors
 from riskloom.llm.tokens import hash_strings, split_tokens
 from riskloom.llm.window_network import WindowNetwork, Windows
 from riskloom.sources.storage import materialize
 
 _ENDINGS = 1024
 _SLICE_BYTES = 4 << 20
+_SYMBOL_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,8 @@ class LanguageModel:
     """The tokens of each class in the corpus, and one more for those never seen."""
     network: WindowNetwork
     weights: np.ndarray
+    corpus: DataFrame
+    """The training documents, already tokenised."""
 
 
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
@@ -107,11 +110,14 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     weights = network.initial_weights(class_sizes / class_sizes.sum(), settings.seed)
     shards = -(-int(class_sizes.sum()) // settings.shard_tokens)
     syncs = min(settings.syncs, shards)
-    corpus = materialize(_deal_symbols(docs, head, shards, syncs), partition_by=["sync"])
+    dealt = _encode(docs, head, class_sizes[class_of_symbol]).selectExpr(
+        "*", f"pmod(draw, {shards}) AS shard", f"int(shard % {syncs}) AS sync"
+    )
+    corpus = materialize(dealt, partition_by=["sync"])
     for step in range(settings.epochs * syncs):
-        due = corpus.where(f"sync = {step % syncs}")
+        due = corpus.where(f"sync = {step % syncs}").select("shard", "draw", "symbols")
         weights = _train_shards(due, network, weights, settings, step)
-    return LanguageModel(counts, head, class_sizes, network, weights)
+    return LanguageModel(counts, head, class_sizes, network, weights, corpus)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -121,29 +127,36 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text has no tokens, a log-likelihood of 0 and a null perplexity. Rows that share an id, null
     included, add up to one document.
     """
-    head, network, weights = model.head, model.network, model.weights
-    log_class_sizes = np.log(model.class_sizes)[network.class_of_symbol]
+    class_sizes = model.class_sizes[model.network.class_of_symbol]
+    return _score(materialize(_encode(docs, model.head, class_sizes)), model)
+
+
+def score_corpus(model: LanguageModel) -> DataFrame:
+    """`score_documents` for the documents that the model was trained on, without reading them."""
+    return _score(model.corpus, model)
+
+
+def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    network, weights = model.network, model.weights
+
+    @F.arrow_udf("double")
+    def of_classes(texts: pa.Array) -> pa.Array:
+        sums = []
+        for rows in byte_slices(texts, _SYMBOL_BYTES):
+            windows, bounds = _windows(texts[rows], network.radius)
+            terms = np.split(network.log_probabilities(weights, windows), bounds[1:-1])
+            sums += [part.sum() for part in terms]
+        return pa.array(sums, pa.float64())
 
-    def score(batch: pa.RecordBatch) -> list:
-        tokens = split_tokens(batch["text"])
-        hashes, symbols, counts = head.look_up(tokens.vocabulary)
-        within_class = np.log(np.maximum(counts, 1)) - log_class_sizes[symbols]
-        windows = Windows(symbols[tokens.ids], tokens.bounds, network.radius)
-        terms = network.log_probabilities(weights, windows) + within_class[tokens.ids]
-        rows, rare = tokens.rows(), np.flatnonzero((counts == 0)[tokens.ids])
-        tail = list_array(hashes[tokens.ids[rare]], np.bincount(rows[rare], minlength=len(batch)))
-        return [batch["doc_id"], tokens.lengths, np.bincount(rows, terms, len(batch)), tail]
-
-    ddl = "doc_id long, n_tokens long, log_likelihood double, tail array<long>"
-    scored = materialize(map_texts(docs, ["doc_id"], score, ddl, _SLICE_BYTES))
     # Tokens outside the head are rare, so none of them is a hot key. So far each counted as 1.
     tail_terms = (
-        scored.selectExpr("doc_id", "explode(tail) AS token")
+        encoded.selectExpr("doc_id", "explode(tail) AS token")
         .join(model.counts.where("n > 1"), "token")
         .selectExpr("doc_id", "0L AS n_tokens", "ln(n) AS log_likelihood")
     )
+    other_terms = (of_classes("symbols") + F.col("within_classes")).alias("log_likelihood")
     return (
-        scored.drop("tail")
+        encoded.select("doc_id", "n_tokens", other_terms)
         .union(tail_terms)
         .groupBy("doc_id")
         .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "log_likelihood")))
@@ -167,17 +180,32 @@ def _token_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("token", "ending").agg(F.sum("n").alias("n"))
 
 
-def _deal_symbols(docs: DataFrame, head: Head, shards: int, syncs: int) -> DataFrame:
-    """Each text as two bytes per token, with its shard and the stretch of an epoch it is used in."""
+def _encode(docs: DataFrame, head: Head, class_size_of_symbol: np.ndarray) -> DataFrame:
+    """Each text's symbols, its tokens' log-shares of their classes, and its tokens outside the head."""
 
     def encode(batch: pa.RecordBatch) -> list:
         tokens = split_tokens(batch["text"])
-        symbols = head.look_up(tokens.vocabulary)[1][tokens.ids]
-        return [batch["draw"], [part.tobytes() for part in np.split(symbols, tokens.bounds[1:-1])]]
+        hashes, symbols, counts = head.look_up(tokens.vocabulary)
+        log_shares = np.log(np.maximum(counts, 1) / class_size_of_symbol[symbols])
+        texts, rare = np.split(tokens.ids, tokens.bounds[1:-1]), counts == 0
+        tail = np.flatnonzero(rare.take(tokens.ids))
+        return [
+            *(batch["doc_id"], batch["draw"], tokens.lengths),
+            [symbols.take(ids).tobytes() for ids in texts],
+            [log_shares.take(ids).sum() for ids in texts],
+            list_array(hashes[tokens.ids[tail]], np.diff(tail.searchsorted(tokens.bounds))),
+        ]
+
+    ddl = "doc_id long, draw long, n_tokens long, symbols binary, within_classes double"
+    columns = ["doc_id", "xxhash64(doc_id, text) AS draw"]
+    return map_texts(docs, columns, encode, f"{ddl}, tail array<long>", _SLICE_BYTES)
+
 
-    draw = ["xxhash64(doc_id, text) AS draw"]
-    encoded = map_texts(docs, draw, encode, "draw long, symbols binary", _SLICE_BYTES)
-    return encoded.selectExpr("*", f"pmod(draw, {shards}) AS shard", f"int(shard % {syncs}) AS sync")
+def _windows(packed: pa.Array | pa.ChunkedArray, radius: int) -> tuple[Windows, np.ndarray]:
+    """The windows of texts that are stored as two bytes per symbol, and the texts' bounds."""
+    texts = packed.to_pylist()
+    bounds = bounds_of([len(text) // 2 for text in texts])
+    return Windows(np.frombuffer(b"".join(texts), np.uint16), bounds, radius), bounds
 
 
 def _train_shards(
@@ -187,13 +215,10 @@ def _train_shards(
     rate = settings.learning_rate / (1 + step) ** 0.5
 
     def train(key: tuple, shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by("draw")["symbols"].to_pylist()
-        symbols = np.frombuffer(b"".join(texts), np.uint16)
-        bounds = bounds_of([len(text) // symbols.itemsize for text in texts])
-        windows = Windows(symbols, bounds, network.radius)
+        windows, bounds = _windows(shard.sort_by("draw")["symbols"], network.radius)
         seed = [settings.seed, step, key[0].as_py()]
         trained = network.train(weights, windows, rate, settings.batch_size, seed)
-        return pa.table({"step": [step], "vector": [np.append(trained, 1.0) * len(symbols)]})
+        return pa.table({"step": [step], "vector": [np.append(trained, 1.0) * bounds[-1]]})
 
     copies = corpus.groupBy("shard").applyInArrow(train, "step long, vector array<double>")
     for _, (*sums, tokens) in sum_vectors(copies, "step").collect():

@@ -2,6 +2,9 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,20 +18,37 @@ class Windows:
 
     def __init__(self, symbols: np.ndarray, bounds: np.ndarray, radius: int) -> None:
         self.symbols = symbols
-        self._padded = np.insert(symbols, bounds.repeat(radius), BOUNDARY)
-        self._places = np.flatnonzero(self._padded != BOUNDARY)
-        self._offsets = np.delete(np.arange(-radius, radius + 1), radius)
+        padded = np.insert(symbols, bounds.repeat(radius), BOUNDARY)
+        is_token = padded != BOUNDARY
+        offsets = [offset for offset in range(-radius, radius + 1) if offset]
+        self._contexts = np.column_stack([np.roll(padded, -offset)[is_token] for offset in offsets])
 
-    def around(self, tokens: np.ndarray | slice) -> np.ndarray:
+    def around(self, tokens: np.ndarray) -> np.ndarray:
         """A row of context symbols per token. The token itself is left out."""
-        return self._padded.take(self._places[tokens][:, None] + self._offsets).astype(np.intp)
+        return self._contexts.take(tokens, axis=0).astype(np.intp)
+
+
+class _Pass(NamedTuple):
+    """What a forward pass leaves for the backward one. Tokens are in order of their group."""
+
+    contexts: np.ndarray
+    inputs: np.ndarray
+    hidden: np.ndarray
+    spans: list[tuple[int, slice]]
+    """For each softmax, its level and the tokens that it sees."""
+    logits: np.ndarray
+    """By branch, level and token, shifted so that the largest of each softmax is 0."""
+    taken: np.ndarray
+    """By level and token, the flat position in `logits` of the branch that leads to its class."""
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of the context, side by side, feed a rectified layer and a softmax over classes.
+    """Embeddings of the context, side by side, feed a rectified layer that predicts the class.
 
-    The weights are one flat vector, passed to each method, so that they are easy to average.
+    One softmax picks a group of classes, and the group's own softmax a class in it (Morin and
+    Bengio, 2005), so a token costs 2√classes outputs. The weights are one flat vector, passed to
+    each method, so that they are easy to average.
     """
 
     class_of_symbol: np.ndarray
@@ -44,37 +64,41 @@ class WindowNetwork:
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.1, embeddings.shape)
         inner[:] = random.normal(0, math.sqrt(2 / len(inner)), inner.shape)
-        outer_bias[:] = np.log(class_shares)[:, None]
+        grouped = np.full((self._branches, self._branches), 1e-30)
+        grouped.flat[: self.classes] = class_shares
+        outer_bias[:, :, 0] = np.log([grouped.sum(axis=1), *grouped])
         return weights
 
     def log_probabilities(self, weights: np.ndarray, windows: Windows) -> np.ndarray:
         """The log-probability of each token's class, given its context."""
         layers, result = self._layers(weights), np.zeros(len(windows.symbols))
         for start in range(0, len(result), _TOKENS_AT_ONCE):
-            tokens = slice(start, start + _TOKENS_AT_ONCE)
-            targets = self.class_of_symbol[windows.symbols[tokens]]
-            logits = _forward(layers, windows.around(tokens))[2]
-            chosen = logits[targets, np.arange(len(targets))]
-            result[tokens] = chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+            tokens = np.arange(start, min(start + _TOKENS_AT_ONCE, len(result)))
+            tokens, (*_, logits, taken) = self._forward(layers, windows, tokens)
+            chosen = logits.take(taken)
+            result[tokens] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=0))).sum(axis=0)
         return result
 
-    def gradient(self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log-probability of the target classes."""
-        embeddings, inner, _, outer, _ = layers = self._layers(weights)
-        inputs, hidden, logits = _forward(layers, contexts)
+    def gradient(self, weights: np.ndarray, windows: Windows, tokens: np.ndarray) -> np.ndarray:
+        """The gradient of the mean negative log-probability of those tokens' classes."""
+        _, inner, _, outer, _ = layers = self._layers(weights)
+        contexts, inputs, hidden, spans, logits, taken = self._forward(layers, windows, tokens)[1]
         errors = np.exp(logits, out=logits)
-        errors *= 1 / (errors.sum(axis=0) * len(targets))
-        errors[targets, np.arange(len(targets))] -= 1 / len(targets)
-        hidden_errors = (errors.T @ outer) * (hidden > 0)
-        cells = contexts.reshape(-1, 1) * self.embedding + np.arange(self.embedding)
-        parts = [
-            np.bincount(cells.ravel(), (hidden_errors @ inner.T).ravel(), embeddings.size),
-            inputs.T @ hidden_errors,
-            hidden_errors.sum(axis=0),
-            errors @ hidden,
-            errors.sum(axis=1),
-        ]
-        return np.concatenate([part.ravel() for part in parts], dtype=weights.dtype)
+        errors *= 1 / (errors.sum(axis=0) * len(tokens))
+        errors.reshape(-1)[taken] -= 1 / len(tokens)
+
+        gradient, hidden_errors = np.zeros_like(weights), np.zeros_like(hidden)
+        by_embedding, by_inner, by_inner_bias, by_outer, by_outer_bias = self._layers(gradient)
+        for softmax, (level, span) in enumerate(spans):
+            own = errors[:, level, span]
+            by_outer[softmax], by_outer_bias[softmax, :, 0] = own @ hidden[span], own.sum(axis=1)
+            hidden_errors[span] += own.T @ outer[softmax]
+        hidden_errors *= hidden > 0
+        by_inner[:] = inputs.T @ hidden_errors
+        by_inner_bias[:] = np.ones(len(tokens), weights.dtype) @ hidden_errors
+        cells = self._embedding_cells.take(contexts, axis=0)
+        np.add.at(by_embedding.reshape(-1), cells.ravel(), (hidden_errors @ inner.T).ravel())
+        return gradient
 
     def train(
         self, weights: np.ndarray, windows: Windows, rate: float, batch_size: int, seed: list[int]
@@ -83,37 +107,54 @@ class WindowNetwork:
         weights, squares = weights.copy(), np.zeros_like(weights)
         order = np.random.default_rng(seed).permutation(len(windows.symbols))
         for step, start in enumerate(range(0, len(order), batch_size), 1):
-            tokens = order[start : start + batch_size]
-            targets = self.class_of_symbol[windows.symbols[tokens]]
-            gradient = self.gradient(weights, windows.around(tokens), targets)
-            squares += (gradient**2 - squares) / min(step, 1000)
+            gradient = self.gradient(weights, windows, order[start : start + batch_size])
+            squares += (gradient**2 - squares) * (1 / min(step, 1000))
             weights -= rate * gradient / np.sqrt(squares + 1e-10)
         return weights
 
-    @property
+    def _forward(
+        self, layers: list[np.ndarray], windows: Windows, tokens: np.ndarray
+    ) -> tuple[np.ndarray, _Pass]:
+        embeddings, inner, inner_bias, outer, outer_bias = layers
+        classes = self.class_of_symbol.take(windows.symbols.take(tokens)).astype(np.uint16)
+        order = classes.argsort(kind="stable")
+        tokens, paths = tokens.take(order), np.array(divmod(classes.take(order), self._branches))
+        bounds = paths[0].searchsorted(np.arange(self._branches + 1)).tolist()
+        spans = [(0, slice(None)), *((1, slice(*ends)) for ends in pairwise(bounds))]
+
+        contexts = windows.around(tokens)
+        inputs = embeddings.take(contexts, axis=0).reshape(len(tokens), -1)
+        hidden = inputs @ inner
+        hidden += inner_bias
+        np.maximum(hidden, 0, out=hidden)
+        logits = np.empty((self._branches, *paths.shape), hidden.dtype)
+        for softmax, (level, span) in enumerate(spans):
+            np.add(outer[softmax] @ hidden[span].T, outer_bias[softmax], out=logits[:, level, span])
+        logits -= logits.max(axis=0)
+        taken = paths.astype(np.intp) * paths.size + np.arange(paths.size).reshape(paths.shape)
+        return tokens, _Pass(contexts, inputs, hidden, spans, logits, taken)
+
+    @cached_property
+    def _branches(self) -> int:
+        return math.isqrt(self.classes - 1) + 1
+
+    @cached_property
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (len(self.class_of_symbol), self.embedding),
             (2 * self.radius * self.embedding, self.hidden),
             (self.hidden,),
-            (self.classes, self.hidden),
-            (self.classes, 1),
+            (1 + self._branches, self._branches, self.hidden),
+            (1 + self._branches, self._branches, 1),
         ]
 
+    @cached_property
+    def _embedding_cells(self) -> np.ndarray:
+        return np.arange(math.prod(self._shapes[0])).reshape(self._shapes[0])
+
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
         layers = []
         for shape in self._shapes:
             layers.append(weights[: math.prod(shape)].reshape(shape))
             weights = weights[math.prod(shape) :]
         return layers
-
-
-def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Inputs and hidden values with a row per token, and logits with a column per token."""
-    embeddings, inner, inner_bias, outer, outer_bias = layers
-    inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
-    hidden = np.maximum(inputs @ inner + inner_bias, 0)
-    logits = outer @ hidden.T
-    logits += outer_bias
-    logits -= logits.max(axis=0)
-    return inputs, hidden, logits
