@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm.batches import list_array, map_texts
+from riskloom.llm.batches import bounds_of, list_array, map_texts
 from riskloom.llm.prefix_table import Memo, PrefixTableEncoder
+from riskloom.llm.tokens import code_points, cut_bytes, utf8_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_SIGN = "▁"
-_WORD = re.compile(" +[^ ]*")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _PROBE = " Unaltered  ﬁne text,\twith 1234 uncharacteristically rare \U00013000 signs "
 
@@ -111,32 +111,36 @@ class PieceCodec:
         self._model = model
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        packed = [
-            b"".join(map(self._packed_ids.__getitem__, self._words(text))) if text else b""
-            for text in texts.to_pylist()
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, [len(row) // ids.itemsize for row in packed])
+        """The ids of each text.
+
+        Texts are cut between any two characters that no piece joins, and each distinct part is
+        encoded once.
+        """
+        spaced = [text and " " + text.replace(_SPACE_SIGN, " ") for text in texts.to_pylist()]
+        whole, starts = "".join(spaced), bounds_of([len(text) for text in spaced])
+        number_of, is_joined = self._joins
+        characters = number_of.take(code_points(whole), mode="clip")
+        begins = np.ones(len(whole) + 1, bool)
+        begins[1:-1] = ~is_joined.take(characters[:-1] * len(is_joined) + characters[1:])
+        begins[starts] = True
+
+        cuts, data = np.flatnonzero(begins), np.frombuffer(whole.encode() + b" ", np.uint8)
+        parts = cut_bytes(data, np.flatnonzero(data & 0xC0 != 0x80)[cuts]).dictionary_encode()
+        distinct = map(self._packed_ids.__getitem__, parts.dictionary.to_numpy(False))
+        packed = pa.array(list(distinct), pa.large_binary()).take(parts.indices)
+        ids, bounds = utf8_bytes(packed.view(pa.large_string()))
+        return list_array(ids.view(np.int32), np.diff(bounds[cuts.searchsorted(starts)]) // 4)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         return pa.array([self._text(ids.values) for ids in lists], pa.string())
 
-    def _words(self, text: str) -> list[str]:
-        spaced = " " + text.replace(_SPACE_SIGN, " ")
-        return [spaced] if self._pieces_span_words else _WORD.findall(spaced)
-
-    def _pack(self, word: str) -> bytes:
-        """A word's ids as native integers. It is cut wherever no piece could span two characters."""
-        joined, ids = self._joined_characters, self._model.ids
-        cuts = [at for at, pair in enumerate(pairwise(word), 1) if pair not in joined]
-        if cuts:
-            parts = [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
-            return b"".join(map(self._packed_ids.__getitem__, parts))
-        if word[0] not in ids:
-            return array("i", [self._model.byte_ids[byte] for byte in word.encode()]).tobytes()
-        return array("i", [ids[piece] for piece in self._encoder.split(word)]).tobytes()
+    def _pack(self, part: str) -> bytes:
+        """A part's ids as 32-bit integers. A character that is no piece falls back to its bytes."""
+        ids = self._model.ids
+        if part[0] not in ids:
+            return array("i", [self._model.byte_ids[byte] for byte in part.encode()]).tobytes()
+        return array("i", [ids[piece] for piece in self._encoder.split(part)]).tobytes()
 
     def _text(self, ids: pa.Array) -> str:
         surfaces = self._surfaces.take(ids)
@@ -159,12 +163,15 @@ class PieceCodec:
         return Memo(self._pack)
 
     @cached_property
-    def _joined_characters(self) -> set[tuple[str, str]]:
-        return {pair for piece in self._model.ids for pair in pairwise(piece)}
-
-    @cached_property
-    def _pieces_span_words(self) -> bool:
-        return any(" " in piece.lstrip(" ") for piece in self._model.ids)
+    def _joins(self) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each code point, and which two numbers stand side by side in some piece."""
+        pairs = code_points("".join({a + b for piece in self._model.ids for a, b in pairwise(piece)}))
+        alphabet = np.unique(pairs)
+        number_of = np.zeros(alphabet.max(initial=0) + 2, np.int32)
+        number_of[alphabet] = np.arange(1, len(alphabet) + 1)
+        is_joined = np.zeros((len(alphabet) + 1,) * 2, bool)
+        is_joined[number_of[pairs[0::2]], number_of[pairs[1::2]]] = True
+        return number_of, is_joined
 
     @cached_property
     def _surfaces(self) -> pa.Array:

@@ -7,23 +7,27 @@ every prefix, the encoding is read off backwards.
 """
 
 import math
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from itertools import pairwise
 from typing import Any, NamedTuple
 
 import ahocorasick
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 600_000
+_REMEMBERED_TESTS = 2_000_000
 
 
 class Memo(dict):
     """The results of a function by argument. It starts afresh when full, to bound its memory."""
 
-    def __init__(self, function: Callable[[Any], Any], longest_key: int = 64) -> None:
+    __slots__ = ("_function", "_longest_key")
+
+    def __init__(self, function: Callable[[str], Any], longest_key: int = 64) -> None:
         self._function = function
         self._longest_key = longest_key
 
-    def __missing__(self, key: Hashable) -> Any:
+    def __missing__(self, key: str) -> Any:
         value = self._function(key)
         if len(self) >= MEMO_ENTRIES:
             self.clear()
@@ -45,21 +49,23 @@ class PrefixTableEncoder:
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
+        self._stages = Memo(self._merge_stages)
+        self._may_follow = [Memo(partial(self._test_pair, second=piece)) for piece in scores]
+        self._tests = 0
         self._automaton = ahocorasick.Automaton()
-        for piece in scores:
-            self._automaton.add_word(piece, piece)
+        for piece, may_follow in zip(scores, self._may_follow):
+            self._automaton.add_word(piece, (piece, len(piece), may_follow))
         self._automaton.make_automaton()
-        self._stages = Memo(self._merge_stages)
-        self._compatible = Memo(self._test_pair)
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text in which every character is itself a piece."""
-        compatible = self._compatible
         # Entry i is the last token of text[:i + 1]. The spare entry, at -1, is the empty prefix.
         last_tokens = [""] * (len(text) + 1)
-        for end, piece in self._automaton.iter(text):
-            if not last_tokens[end] and compatible[last_tokens[end - len(piece)], piece]:
-                last_tokens[end] = piece
+        for end, match in self._automaton.iter(text):
+            if not last_tokens[end]:
+                piece, length, may_follow = match
+                if may_follow[last_tokens[end - length]]:
+                    last_tokens[end] = piece
 
         pieces, end = [], len(text) - 1
         while piece := last_tokens[end]:
@@ -67,12 +73,16 @@ class PrefixTableEncoder:
             end -= len(piece)
         return pieces[::-1]
 
-    def _test_pair(self, pair: tuple[str, str]) -> bool:
+    def _test_pair(self, first: str, second: str) -> bool:
         """Whether two tokens both form, side by side, before any merge crosses their boundary."""
-        right = self._stages[pair[1]]
-        if not pair[0] or not right:
+        self._tests += 1
+        if self._tests % _REMEMBERED_TESTS == 0:
+            for results in self._may_follow:
+                results.clear()
+        right = self._stages[second]
+        if not first or not right:
             return bool(right)
-        left = self._stages[pair[0]]
+        left = self._stages[first]
         i = j = 0
         while True:
             across = self._scores.get(left[i].last + right[j].first, -math.inf)

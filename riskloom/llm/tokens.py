@@ -68,6 +68,11 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The strings between each two bounds, without copying their bytes."""
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, data)))
+
+
 def code_points(text: str) -> np.ndarray:
     """The Unicode code points of a string."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -95,7 +100,6 @@ def _cut(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> Tokens:
     begins[:-1] |= (kinds == _MARK) & (data & 0xC0 != 0x80)
     begins[offsets] = True
     cuts = np.flatnonzero(begins)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     kept = np.flatnonzero(kinds[cuts[:-1]] != _SPACE)
-    encoded = pieces.take(kept).dictionary_encode()
+    encoded = cut_bytes(data, cuts).take(kept).dictionary_encode()
     return Tokens(encoded.dictionary, encoded.indices.to_numpy(), cuts[kept].searchsorted(offsets))
