@@ -1,4 +1,4 @@
-"""Running NumPy and Arrow code over whole texts inside tasks, a bounded number of bytes at a time."""
+"""Running NumPy and Arrow code over whole texts in tasks, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise

@@ -61,7 +61,7 @@ class CentroidGraph:
 
 
 def ranks_and_ratios(rows: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted search results: each one's rank from 0, and its distance over its point's least."""
+    """For sorted results: each one's rank from 0, and its distance over its point's least."""
     firsts = rows.searchsorted(rows)
     floored = np.maximum(distances, 1e-9)
     return np.arange(len(rows)) - firsts, floored / floored[firsts]

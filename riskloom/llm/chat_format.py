@@ -1,8 +1,8 @@
 r"""A reversible chat template with a loss mask.
 
 A turn is written as `<turn>role<says>text</turn>` and a line feed. Where a role or a text holds one
-of these three markers, a backslash goes after the bracket: `</turn>` becomes `<\/turn>`, and that in
-turn `<\\/turn>`. So no text can forge a turn, and all other backslashes stay as they are.
+of these three markers, a backslash goes after the bracket: `</turn>` becomes `<\/turn>`, and that
+in turn `<\\/turn>`. So no text can forge a turn, and all other backslashes stay as they are.
 """
 
 from collections.abc import Sequence
@@ -24,8 +24,8 @@ def format_conversations(
     """Write each of the `best_paths` of the reply trees as one conversation.
 
     The columns are `tree_id`, `branch`, `path_score`, the `formatted` text and `loss_spans`: the
-    `start` (from 0) and `length` in code points of each text of the `trained_roles`, in order. A null
-    role or text is empty. A conversation is one value, so it has to fit into a row.
+    `start` (from 0) and `length` in code points of each text of the `trained_roles`, in order. A
+    null role or text is empty. A conversation is one value, so it has to fit into a row.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     turns = best_paths(messages, branches).select(
@@ -68,7 +68,7 @@ def parse_turns(formatted: Column) -> Column:
 def masked_texts(formatted: Column, spans: Column) -> Column:
     """The original text under each span of the loss mask."""
 
-    # Spark's substring counts code points from the start each time, which is quadratic in the turns.
+    # Spark's substring counts code points from the start each time: quadratic in the turns.
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array, masks: pa.Array) -> pa.Array:
         pieces = [

@@ -14,7 +14,7 @@ LINKS_PER_TASK = 1_000_000
 
 
 def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes 0 to `size` - 1 and links between `left` and `right`, the least node each reaches."""
+    """For nodes below `size` and links from `left` to `right`, the least node each reaches."""
     parents = np.arange(size)
     while len(left):
         np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
@@ -42,7 +42,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     dealt = links.repartitionByRange(-(-count // links_per_task), end, "a", "b")
     partial = materialize(_unite_within_tasks(dealt))
     least = materialize(partial.groupBy("node").agg(F.min("root").alias("least")))
-    bridges = partial.join(least, "node").where("root != least").selectExpr("root AS a", "least AS b")
+    disputed = partial.join(least, "node").where("root != least")
+    bridges = disputed.selectExpr("root AS a", "least AS b")
     above = connected_components(materialize(bridges.distinct()), links_per_task)
     merged = skewed_join(least, above.withColumnRenamed("node", "least"), ["least"])
     return materialize(merged.selectExpr("node", "coalesce(root, least) AS root"))

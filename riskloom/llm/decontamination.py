@@ -66,12 +66,15 @@ class MatchRules:
     """The benchmark's windows are broadcast up to this size, and joined by shuffle beyond it."""
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def find_items(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
     """List which `item_id` of `benchmark` is found in the whole `text` of which `doc_id`.
 
-    `matched_tokens` and `coverage` tell how much of the item is there, and `reparameterised` whether
-    any of its values was changed. Null and empty texts match nothing. Documents that share an id,
-    null included, are one document, and items that share one are reported by their best match.
+    `matched_tokens` and `coverage` tell how much of the item is there, and `reparameterised`
+    whether any of its values was changed. Null and empty texts match nothing. Documents that share
+    an id, null included, are one document, and items that share one are reported by their best
+    match.
     """
     items = materialize(_item_windows(benchmark, rules))
     widths = [row[0] for row in items.selectExpr("size(item_template)").distinct().collect()]
@@ -85,9 +88,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     slots = """filter(transform(template, (kind, at) -> struct(
         item_start + at AS position, kind, item_words[at] AS asked, words[at] AS given
     )), slot -> startswith(slot.kind, '<'))"""
+    positions = "sequence(item_start, item_start + size(words) - 1)"
     alignments = hits.groupBy(*item, "cased", F.expr("start - item_start AS shift")).agg(
         F.expr(f"array_distinct(flatten(collect_set({slots}))) AS slots"),
-        F.expr("flatten(collect_set(sequence(item_start, item_start + size(words) - 1))) AS covered"),
+        F.expr(f"flatten(collect_set({positions})) AS covered"),
     )
     names = "filter(slots, slot -> slot.kind = '<name>')"
     conflicts = f"{_surplus_values('slots', 'asked')} + {_surplus_values(names, 'given')}"
@@ -110,7 +114,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """Give each row's `doc_id`, whether it is `contaminated`, and the sorted `item_ids` found in it.
+    """Give each row's `doc_id`, whether it is `contaminated`, and the sorted `item_ids` in it.
 
     `coverage` is that of its best covered item, else 0. See `find_items` for odd rows.
     """
@@ -146,7 +150,7 @@ def drop_contaminated(
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    """The windows of each item as written, and in lower case for copies that lost their capitals."""
+    """The windows of each item as written, and in lower case for copies without capitals."""
     items = (
         benchmark.select("item_id", "text")
         .distinct()

@@ -10,7 +10,7 @@ from riskloom.llm.batches import bounds_of
 from riskloom.llm.tokens import code_points, utf8_bytes
 
 # Characters that are typed in place of a letter to get past filters. They cost no edit.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "!": "i", "$": "s", "@": "a"}
+LOOKALIKES = dict(zip("013457!$@", "oieastisa", strict=True))
 NO_TERM = -1
 MAX_STATES = 100_000
 _DEAD, _START, _UNEXPLORED = 0, 1, -1

@@ -1,8 +1,8 @@
 """The operators applied to the corpus tables of a data folder.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic),
-`benchmark` (item_id, text) and `embeddings` (vec_id, embedding). The reports give digests in place of
-long texts and id lists, so that two runs or two implementations are cheap to compare.
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding). The reports give digests in place
+of long texts and id lists, so that two runs or two implementations are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +41,9 @@ def embedding_neighbours(
     return nearest_neighbours(build_index(vectors), vectors.where(f"vec_id % {query_every} = 0"), k)
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Encode and decode every document, giving its token count and digests of its ids and text."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return pieces.round_trip(docs, pieces.load_model(model_path)).selectExpr(
@@ -105,7 +107,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations, and describe each by the turns and the masked text that it reads back as.
+    """Format conversations, and describe each by the turns and masked text read back from it.
 
     `conversations` has the columns `conv_id`, `turn`, `role` and `text`.
     """

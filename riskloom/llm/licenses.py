@@ -24,7 +24,10 @@ from riskloom.sources.storage import materialize
 MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
-_LEGAL_WORDING = r"(?i)licen[cs]|rights reserved|permission|redistribut|public domain|(sed|ted) under"
+_LEGAL_WORDING = (
+    "(?i)licen[cs]|rights reserved|permission|redistribut|public domain"
+    "|(released|distributed) under"
+)
 _COMMENT_SIGNS = re.compile(r"(?m)^[ \t/*#;%!<>-]+|\r")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=\D)")
 _TERM = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
@@ -45,7 +48,9 @@ class LicenseMatcher:
     """An inverted index of the templates' TF-IDF vectors."""
 
     def __init__(
-        self, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY
+        self,
+        templates: Sequence[tuple[str, str]] = TEMPLATES,
+        min_similarity: float = MIN_SIMILARITY,
     ) -> None:
         self._licenses = [identifier for identifier, _ in templates]
         self._min_similarity = min_similarity
@@ -118,7 +123,8 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher | None = None) -> Da
     ancestors = materialize(scanned.select("directory").dropna().distinct()).selectExpr(
         "directory",
         """posexplode(transform(
-            sequence(1, size(split(directory, '/')) - 1), n -> substring_index(directory, '/', n) || '/'
+            sequence(1, size(split(directory, '/')) - 1),
+            n -> substring_index(directory, '/', n) || '/'
         )) AS (depth, ancestor)""",
     )
     nearest = (

@@ -36,8 +36,8 @@ class LineIndex:
 
     An exact table counts the documents that have each key. The keys that reach `min_documents` are
     also held in cuckoo filters, sharded by key, which clear nearly all other lines inside the task
-    that reads them. An update writes the counts that changed, and edits the filters by the keys that
-    crossed the threshold either way. It takes effect only when it is completely written.
+    that reads them. An update writes the counts that changed, and edits the filters by the keys
+    that crossed the threshold either way. It takes effect only when it is completely written.
 
     Every row counts as a document, also if it repeats another or its `doc_id` is null.
     """
@@ -52,12 +52,12 @@ class LineIndex:
         return self._update(docs, +1)
 
     def delete(self, docs: DataFrame) -> "LineIndex":
-        """Take back documents that were inserted. Lines that fall below the threshold stay again."""
+        """Take back inserted documents. Lines that fall below the threshold stay again."""
         return self._update(docs, -1)
 
     def counts(self) -> DataFrame:
         """Each key in use, as `key_high` and `key_low`, with its number of `documents`."""
-        return self._counts.read(self._version()).where("documents > 0").drop("documents_before")
+        return self._counts.read(self._version()).where("documents > 0").select(*_KEY, "documents")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Give each row's `doc_id`, `n_lines`, `text` without repeated lines, and those `dropped`.
@@ -69,16 +69,17 @@ class LineIndex:
             "original.doc_id AS doc_id",
             "bigint(size(lines)) AS n_lines",
             "kept AS text",
-            "transform(positions, position -> struct(position, lines[position] AS line)) AS dropped",
+            "transform(positions, at -> struct(at AS position, lines[at] AS line)) AS dropped",
         )
 
     def drop_repeated_lines(self, docs: DataFrame) -> DataFrame:
-        """The rows with all their columns and a shortened `text`, except those that it leaves blank."""
+        """The rows with all their columns and a shortened `text`, unless that leaves them blank."""
         columns = [
             f"kept AS {name}" if name.lower() == "text" else f"original.{quoted(name)}"
             for name in docs.columns
         ]
-        return self._split(docs).where(r"size(positions) = 0 OR kept RLIKE '\\S'").selectExpr(columns)
+        not_emptied = r"size(positions) = 0 OR kept RLIKE '\\S'"
+        return self._split(docs).where(not_emptied).selectExpr(columns)
 
     def _update(self, docs: DataFrame, sign: int) -> "LineIndex":
         version = self._version(default=-1) + 1
@@ -111,7 +112,7 @@ class LineIndex:
         return saved.where("slots IS NULL").isEmpty()
 
     def _build_filters(self, repeated: DataFrame, folder: str) -> None:
-        """Save new filters with a bucket per key, which leaves room for nearly four times as many."""
+        """Save new filters with a bucket per key, so with room for nearly four times as many."""
         buckets = max(1 << repeated.count().bit_length(), _LEAST_SHARDS * _LEAST_BUCKETS_PER_SHARD)
         shards = max(_LEAST_SHARDS, buckets // _MOST_BUCKETS_PER_SHARD)
         empty = self.spark.range(shards).selectExpr(
@@ -120,11 +121,12 @@ class LineIndex:
             f"{self.min_documents}L AS min_documents",
             f"rpad(X'', {buckets // shards * BUCKET_BYTES}, X'00') AS slots",
         )
-        save_table(_apply_edits(empty, repeated.selectExpr(*_KEY, "true AS enters"), shards), folder)
+        edits = repeated.selectExpr(*_KEY, "true AS enters")
+        save_table(_apply_edits(empty, edits, shards), folder)
 
     def _split(self, docs: DataFrame) -> DataFrame:
-        """Each `original` row with its `lines`, the `positions` of repeated ones and the `kept` text."""
-        repeated = self.counts().where(f"documents >= {self.min_documents}").select(*_KEY, "documents")
+        """Each `original` row, its `lines`, the repeated ones' `positions` and the `kept` text."""
+        repeated = self.counts().where(f"documents >= {self.min_documents}")
         suspects = materialize(self._suspects(docs))
         positions = (
             skewed_join(suspects, repeated, _KEY, self.broadcast_bytes)
@@ -133,7 +135,7 @@ class LineIndex:
             .agg(F.expr("sort_array(collect_set(position)) AS positions"))
         )
         positions = broadcast_if_small(materialize(positions), self.broadcast_bytes)
-        staying = "transform(array_except(sequence(0, size(lines) - 1), positions), at -> lines[at])"
+        staying = "transform(array_except(sequence(0, size(lines) - 1), positions), n -> lines[n])"
         return (
             docs.selectExpr("struct(*) AS original", *_ROW_KEY)
             .join(positions, ["id", "text_hash"], "left")
@@ -225,7 +227,7 @@ def _document_counts(docs: DataFrame) -> DataFrame:
 
 
 def _apply_edits(filters: DataFrame, edits: DataFrame, shards: int) -> DataFrame:
-    """Insert the keys that `enters` marks and delete the others. An overflowed shard becomes null."""
+    """Insert the keys that `enters` marks and delete the others. A full shard becomes null."""
     schema = arrow_schema(_FILTERS)
 
     def edit(stored: pa.Table, keys: pa.Table) -> pa.Table:

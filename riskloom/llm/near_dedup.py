@@ -3,8 +3,8 @@
 No step lists the pairs of a bucket. Documents with equal sets become one node. Each node that
 shares a bucket then follows the most central of its bucket mates, and is compared with the other
 followers in blocks of bounded size. That settles nearly all buckets in linear time, however large a
-group of copies is. The buckets whose members still lie in different components are finished exactly,
-block against block. Only links that join two components leave a task.
+group of copies is. The buckets whose members still lie in different components are finished
+exactly, block against block. Only links that join two components leave a task.
 """
 
 from dataclasses import dataclass
@@ -40,7 +40,7 @@ class Similarity:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Give each `doc_id` its `n_shingles`, the least id it is linked to as `component_id`, and `kept`.
+    """Give each `doc_id` its `n_shingles`, its group's least id as `component_id`, and `kept`.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle is one shingle. A null or blank text has none and is linked to nothing. Rows that share
@@ -128,7 +128,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _followers(buckets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's most central bucket mate as its `hub`, and its `block` among that hub's followers."""
+    """Each node's most central bucket mate as its `hub`, and its `block` of that hub."""
     followers = (
         _with_totals(buckets, ["bucket"], "max(centrality) AS top", _best("node", "centrality"))
         .groupBy(*_NODE)
@@ -147,8 +147,8 @@ def _follower_tiles(followers: DataFrame) -> DataFrame:
 def _unsettled(buckets: DataFrame, followers: DataFrame, components: DataFrame) -> DataFrame:
     """The members of buckets that span components and weren't verified in one block.
 
-    A bucket's `hub` is now its largest component. Buckets with the same hub form a neighbourhood, so
-    a group that crowds a bucket in every band is finished once.
+    A bucket's `hub` is now its largest component. Buckets with the same hub form a neighbourhood,
+    so a group that crowds a bucket in every band is finished once.
     """
     sized = _with_totals(components, ["root"], "count(1) AS size")
     nodes = followers.join(sized, "node", "left").selectExpr(
@@ -229,7 +229,9 @@ def _neighbourhood_tiles(members: DataFrame, similarity: Similarity) -> DataFram
         sized.where("is_open")
         .selectExpr("hub", "node", "root", f"{block} AS mine", f"explode({partners}) AS other")
         .selectExpr(
-            "hub", "node", "root", "least(mine, other) AS block", "greatest(mine, other) AS other_block"
+            *("hub", "node", "root"),
+            "least(mine, other) AS block",
+            "greatest(mine, other) AS other_block",
         )
     )
 

@@ -1,4 +1,4 @@
-"""Approximate search for the largest inner products, over balanced posting lists (Chen et al., 2021).
+"""Approximate search for large inner products over balanced posting lists (Chen et al., 2021).
 
 Each vector is posted to its nearest centroid, and to further ones if it lies near their boundary. A
 query probes the lists whose centroids are within some ratio of the distance to its nearest. That
@@ -42,7 +42,7 @@ class IndexSettings:
     """Centroids are fitted on a sample of this many coordinates in all. Every vector is indexed."""
     replicas: int = 4
     boundary_ratio: float = 1.1
-    """A vector goes to at most `replicas` lists, within this ratio of the distance to its nearest."""
+    """A vector goes to at most `replicas` lists, within this ratio of its least distance."""
     least_probes: int = 8
     recall: float = 0.96
     recall_queries: int = 256
@@ -54,7 +54,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The centroids' graph, and a stored table of all vectors with the `lists` they are posted to."""
+    """The centroids' graph, and a stored table of all vectors with their `lists`."""
 
     graph: CentroidGraph
     postings: DataFrame
@@ -156,7 +156,10 @@ def _ratios_to_reach(index: VectorIndex, point: np.ndarray) -> np.ndarray:
 
 def _tiles(probes: DataFrame, postings: DataFrame, settings: IndexSettings) -> tuple:
     """Group both sides so that each block of a list's queries meets each block of its postings."""
-    sides = {"query": (probes, settings.block_queries), "posting": (postings, settings.block_postings)}
+    sides = {
+        "query": (probes, settings.block_queries),
+        "posting": (postings, settings.block_postings),
+    }
     entries = {
         side: rows.selectExpr("vec_id", "embedding", "explode(lists) AS list")
         for side, (rows, _) in sides.items()
@@ -188,7 +191,7 @@ def _tiles(probes: DataFrame, postings: DataFrame, settings: IndexSettings) -> t
 def _best_matches(
     asking: pa.Table, posted: pa.Table, dimensions: int, k: int
 ) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Each query's exact best `k` among the posted vectors, and the rows of `posted` that they are."""
+    """Each query's exact best `k` among the posted vectors, and their rows in `posted`."""
     query_ids, ids = asking["vec_id"].to_numpy(), posted["vec_id"].to_numpy()
     queries, vectors = (_matrix(side["embedding"], dimensions) for side in (asking, posted))
     allowed = query_ids[:, None] != ids
@@ -204,12 +207,12 @@ def _best_matches(
         scores += query_values.take(askers) * values.take(rows)
     order = np.lexsort((ids[rows], -scores, askers))
     best = order[np.arange(len(order)) - askers.searchsorted(askers) < k]
-    matches = {"query_id": query_ids[askers[best]], "vec_id": ids[rows[best]], "score": scores[best]}
-    return matches, rows[best]
+    askers, rows = askers[best], rows[best]
+    return {"query_id": query_ids[askers], "vec_id": ids[rows], "score": scores[best]}, rows
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
-    """The best `k` distinct matches per query. Spark applies the limit before the shuffle as well."""
+    """The best `k` distinct matches per query. Spark also limits them before the shuffle."""
     place = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS place"
     return (
         matches.selectExpr("*", place)
@@ -229,7 +232,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
     """At most `size` of the `count` rows, chosen by a hash of their id."""
     draw = f"pmod(xxhash64(vec_id, 'sample'), {max(count, 1)})"
-    return vectors.where(f"{draw} < {2 * size}").orderBy(F.expr(draw), "vec_id").limit(size).toArrow()
+    likely = vectors.where(f"{draw} < {2 * size}")
+    return likely.orderBy(F.expr(draw), "vec_id").limit(size).toArrow()
 
 
 def _query_points(embeddings: pa.Array, dimensions: int) -> np.ndarray:

@@ -105,7 +105,7 @@ def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class PieceCodec:
-    """Encodes and decodes Arrow arrays. Its tables are built on first use, hence inside the task."""
+    """Encodes and decodes Arrow arrays. Its tables are built on first use, inside the task."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
@@ -165,7 +165,8 @@ class PieceCodec:
     @cached_property
     def _joins(self) -> tuple[np.ndarray, np.ndarray]:
         """A number for each code point, and which two numbers stand side by side in some piece."""
-        pairs = code_points("".join({a + b for piece in self._model.ids for a, b in pairwise(piece)}))
+        joined = {a + b for piece in self._model.ids for a, b in pairwise(piece)}
+        pairs = code_points("".join(joined))
         alphabet = np.unique(pairs)
         number_of = np.zeros(alphabet.max(initial=0) + 2, np.int32)
         number_of[alphabet] = np.arange(1, len(alphabet) + 1)

@@ -96,7 +96,7 @@ class PrefixTableEncoder:
                 return True
 
     def _merge_stages(self, piece: str) -> list[_Stage]:
-        """How a piece forms from its characters. It has no stages if merging never arrives at it."""
+        """How a piece forms from its characters. There are no stages if it never forms."""
         parts, stages = list(piece), []
         while len(parts) > 1:
             scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]

@@ -57,7 +57,7 @@ class Head:
     token_symbols: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's hash, its symbol for the network, and its count, which is 0 outside the head."""
+        """Each word's hash, its symbol for the network, and its count (0 outside the head)."""
         hashes, endings = _describe(words)
         places = self.hashes.searchsorted(hashes)
         known = np.flatnonzero(places < len(self.hashes))
@@ -181,7 +181,7 @@ def _token_counts(docs: DataFrame) -> DataFrame:
 
 
 def _encode(docs: DataFrame, head: Head, class_size_of_symbol: np.ndarray) -> DataFrame:
-    """Each text's symbols, its tokens' log-shares of their classes, and its tokens outside the head."""
+    """Each text's symbols, its tokens' log-shares of their classes, and its rare tokens."""
 
     def encode(batch: pa.RecordBatch) -> list:
         tokens = split_tokens(batch["text"])
@@ -209,7 +209,11 @@ def _windows(packed: pa.Array | pa.ChunkedArray, radius: int) -> tuple[Windows,
 
 
 def _train_shards(
-    corpus: DataFrame, network: WindowNetwork, weights: np.ndarray, settings: ModelSettings, step: int
+    corpus: DataFrame,
+    network: WindowNetwork,
+    weights: np.ndarray,
+    settings: ModelSettings,
+    step: int,
 ) -> np.ndarray:
     """Train a copy of the weights on each shard, and average the copies by their tokens."""
     rate = settings.learning_rate / (1 + step) ** 0.5

@@ -1,8 +1,9 @@
 """Choosing the best conversations out of trees of replies.
 
-A table of messages has the columns `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`.
-Paths are followed by pointer doubling: each self-join doubles how far up its path a message sees, so
-a depth of d takes log d joins. Those joins carry ids and scores only; texts are attached at the end.
+A table of messages has the columns `tree_id`, `message_id`, `parent_id`, `role`, `text` and
+`score`. Paths are followed by pointer doubling: each self-join doubles how far up its path a
+message sees, so a depth of d takes log d joins. Those joins carry ids and scores only; texts are
+attached at the end.
 """
 
 from pyspark.sql import DataFrame
@@ -30,9 +31,9 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """List the messages on the `branches` best paths from a root to a leaf of each tree.
 
-    The columns are `tree_id`, `branch` (the path's rank, from 1), `path_score` (the mean score of its
-    messages), `position` (from 0 at the root), `message_id`, `role` and `text`. Ties go to the longer
-    path, then to the smaller leaf id.
+    The columns are `tree_id`, `branch` (the path's rank, from 1), `path_score` (the mean score of
+    its messages), `position` (from 0 at the root), `message_id`, `role` and `text`. Ties go to the
+    longer path, then to the smaller leaf id.
 
     A null or NaN score counts as 0. A message whose parent is null or missing is a root. Messages
     without a tree or an id, and those in or below a cycle, lie on no path. Of rows that share their
@@ -67,7 +68,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         paths = paths.join(jumps, _MESSAGE, "left").selectExpr(
             *("tree_id", "branch", "path_score"),
             """inline(array(
-                struct(message_id, position), struct(above AS message_id, position - length AS position)
+                struct(message_id, position),
+                struct(above AS message_id, position - length AS position)
             ))""",
         )
         paths = paths.where("position >= 0")

@@ -30,7 +30,7 @@ class ShingleSets:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
-    """Each text's distinct runs of `width` words. Fewer words make one shingle, and none make none."""
+    """Each text's distinct runs of `width` words. Fewer words, if any, make one shingle."""
     words = split_words(texts)
     hashes = hash_strings(words.vocabulary)[words.ids]
     padded = np.insert(hashes, words.bounds[1:].repeat(width), 0)
@@ -48,9 +48,9 @@ def signatures(sets: ShingleSets) -> np.ndarray:
     """A row per set. Two rows agree in each slot with the probability of the Jaccard similarity.
 
     Every element deals the slots in an order of its own, and bids for each with its rank in that
-    order plus a random fraction. A slot keeps its lowest bid. Since an element can win only one slot
-    per rank, the slots go to more different elements than independent hashes would give them to,
-    which lowers the variance.
+    order plus a random fraction. A slot keeps its lowest bid. Since an element can win only one
+    slot per rank, the slots go to more different elements than independent hashes would give them
+    to, which lowers the variance.
     """
     lowest = np.full((len(sets.sizes), SIGNATURE_SIZE), _UNFILLED, np.uint64)
     owners = np.repeat(np.arange(len(sets.sizes)), sets.sizes)
@@ -81,7 +81,7 @@ def band_keys(signature_rows: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _bid(lowest: np.ndarray, states: np.ndarray, owners: np.ndarray) -> None:
-    """Run all elements' Fisher-Yates shuffles in step, each only until its set's slots are filled."""
+    """Run all elements' Fisher-Yates shuffles in step, each until its set's slots are filled."""
     orders = np.tile(np.arange(SIGNATURE_SIZE, dtype=np.uint8), len(states))
     origins = np.arange(len(states)) * SIGNATURE_SIZE
     for rank in range(SIGNATURE_SIZE):

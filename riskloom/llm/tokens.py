@@ -17,7 +17,7 @@ _NOT_WHITE = np.array([_SPACE if bytes([b]).isspace() else _WORD for b in range(
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of several texts. Text i consists of `vocabulary[ids[bounds[i]:bounds[i + 1]]]`."""
+    """The tokens of several texts. Text i is `vocabulary[ids[bounds[i]:bounds[i + 1]]]`."""
 
     vocabulary: pa.Array
     ids: np.ndarray

@@ -128,7 +128,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _context_scores(tokens: Tokens, hits: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Rate the window around each hit: low if the term is quoted or reported, high if it is aimed."""
+    """Rate the window around each hit: low if the term is quoted or reported, high if aimed."""
     starts, ends = tokens.bounds[rows], tokens.bounds[rows + 1]
 
     def places(words: Collection[str]) -> np.ndarray:
@@ -178,7 +178,7 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _learn_terms(words: DataFrame, odds: float, prior: float) -> dict[str, float]:
-    """The likely terms, likeliest first, by Bayes' rule. Other words are toxic at the base `odds`."""
+    """The likely terms in order, by Bayes' rule. Other words are toxic at the base `odds`."""
     per_toxic = math.log(_TOXIC_SHARE_OF_A_TERM * (1 + odds) / odds)
     per_clean = math.log((1 - _TOXIC_SHARE_OF_A_TERM) * (1 + odds))
     log_odds = math.log(prior) + per_toxic * F.col("toxic") + per_clean * F.col("clean")
@@ -192,7 +192,7 @@ def _learn_terms(words: DataFrame, odds: float, prior: float) -> dict[str, float
 
 
 def _with_spellings(terms: dict[str, float], words: DataFrame, odds: float) -> ToxicityModel:
-    """Learn which near spellings of the terms are ordinary words, and how far to trust the others."""
+    """Learn which near spellings are ordinary words, and how far to trust the others."""
     lexicon, listed = FuzzyLexicon(list(terms)), pa.array(list(terms), pa.string())
 
     def near_spellings(batch: pa.RecordBatch) -> list:
@@ -211,8 +211,8 @@ def _with_spellings(terms: dict[str, float], words: DataFrame, odds: float) -> T
             counts[row.term] += row.toxic, row.clean
     toxic, clean = counts.T
     trust = (np.maximum(toxic - odds * clean, 0) + _PRIOR_TRUST) / (toxic + clean + 1)
-    probabilities = np.array(list(terms.values()))
-    return ToxicityModel(list(terms), lexicon, probabilities, trust, pa.array(ordinary, pa.string()))
+    probabilities, harmless = np.array(list(terms.values())), pa.array(ordinary, pa.string())
+    return ToxicityModel(list(terms), lexicon, probabilities, trust, harmless)
 
 
 def _fit_curve(model: ToxicityModel, labelled: DataFrame) -> list[float]:

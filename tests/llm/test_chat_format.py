@@ -26,7 +26,7 @@ def test_best_paths_equal_a_walk_from_every_leaf(table):
         paths.sort(key=lambda path: (-sum(map(scores.get, path)) / len(path), -len(path), path[-1]))
         for branch, path in enumerate(paths[:3], 1):
             expected |= {(tree, branch, position, n) for position, n in enumerate(path)}
-    found = best_paths(table(MESSAGES, rows), 3).select("tree_id", "branch", "position", "message_id")
+    found = best_paths(table(MESSAGES, rows), 3).drop("path_score", "role", "text")
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 

@@ -37,6 +37,7 @@ def test_odd_rows_pass_every_stage(spark, corpus_dir, odd_documents):
 
 def test_empty_tables_give_an_empty_result(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        read_corpus_table(spark, corpus_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        empty = read_corpus_table(spark, corpus_dir, name).limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "ids", "n_tokens"] and result.isEmpty()

@@ -14,7 +14,7 @@ def test_a_text_is_the_bundle_of_its_bound_trigrams():
         signs = 1 - 2.0 * np.unpackbits(letter_bits(np.array(list(map(ord, trigram))), 128), axis=1)
         return np.roll(signs[0], 16) * np.roll(signs[1], 8) * signs[2]
 
-    bundle = bound(" éb") + bound("éb ") + bound("b a") + bound(" aa") + 2 * bound("aaa") + bound("aa ")
+    bundle = sum(map(bound, [" éb", "éb ", "b a", " aa", "aa "])) + 2 * bound("aaa")
     vector, letterless = text_vectors(pa.array(["Éb, 12 aaaaaa!", "1 + 2"]), 128)
     assert vector == pytest.approx(bundle / np.linalg.norm(bundle))
     assert not letterless.any()
@@ -30,7 +30,8 @@ def test_held_out_accuracy(spark, corpus_dir):
 
 def test_odd_rows_and_ties(table, odd_documents):
     same = "the very same row"
-    examples = [("zz", same), ("en", same), ("zh", "漢字"), (None, "größe"), ("xx", "12"), ("yy", None)]
+    examples = [("zz", same), ("en", same), ("zh", "漢字")]
+    examples += [(None, "größe"), ("xx", "12"), ("yy", None)]
     profiles = fit_profiles(table("lang string, text string", examples))
     assert profiles.languages == ["en", "zh", "zz"]
     rows = identify_languages(odd_documents, profiles).collect()

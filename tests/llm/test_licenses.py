@@ -49,7 +49,8 @@ def test_every_template_is_its_own_nearest():
 
 
 def test_similarity_is_the_largest_dense_cosine():
-    matcher, notice = LicenseMatcher(), "Made-up tool, licensed under the Mozilla Public License 2.0"
+    matcher = LicenseMatcher()
+    notice = "Made-up tool, licensed under the Mozilla Public License 2.0"
     given = matcher.vector(notice)
     cosines = [
         sum(weight * given.get(term, 0) for term, weight in vector.items())

@@ -32,7 +32,8 @@ def test_insertions_and_deletions_equal_a_fresh_count(spark, documents, tmp_path
 
     def check(corpus):
         result = index.deduplicate(documents(first + second)).orderBy("doc_id")
-        assert [row.text for row in result.collect()] == without_repeated_lines(first + second, corpus, 2)
+        expected = without_repeated_lines(first + second, corpus, 2)
+        assert [row.text for row in result.collect()] == expected
 
     index.insert(documents(first))
     check(first)
@@ -69,4 +70,5 @@ def test_empty_table(spark, documents, tmp_path):
 def test_job_matches_its_sql(spark, corpus_dir):
     with duckdb.connect() as duck:
         duck.sql(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")
-        assert_same_table(repeated_line_removal(spark, corpus_dir), duck.sql(REPEATED_LINE_REMOVAL_SQL))
+        expected = duck.sql(REPEATED_LINE_REMOVAL_SQL)
+        assert_same_table(repeated_line_removal(spark, corpus_dir), expected)

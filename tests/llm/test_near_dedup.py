@@ -40,7 +40,8 @@ def test_estimates_are_unbiased_with_less_variance_than_independent_hashes():
 
 
 def test_components_of_a_chain_and_a_star_beyond_one_task(table):
-    links = [(n, n + 1) for n in range(150)] + [(900, n) for n in range(200, 350)] + [(400, 401)] * 2
+    links = [(n, n + 1) for n in range(150)] + [(900, n) for n in range(200, 350)]
+    links += [(400, 401)] * 2
     found = connected_components(table("a long, b long", links), links_per_task=40)
     assert dict(found.collect()) == least_reachable({n for link in links for n in link}, links)
 

@@ -13,12 +13,12 @@ from riskloom.llm.jobs import piece_round_trip
 from riskloom.llm.prefix_table import PrefixTableEncoder
 from tests.llm.support import ODD_DOCUMENTS, rows_of
 
-FRAGMENTS = [" ", "   ", " " * 17, "▁", "\n", "\r\n", "the", "ing", "aaaa", "==", "<s>", "<0x41>", "�"]
+FRAGMENTS = [" ", "   ", " " * 17, "\n", "\r\n", *"▁ the ing aaaa == <s> <0x41> �".split()]
 
 
 @pytest.fixture(scope="module")
 def library():
-    return SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{pieces.DEFAULT_MODEL}")
+    return SentencePieceProcessor(f"{os.environ['TOKENIZER_DIR']}/{pieces.DEFAULT_MODEL}")
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,9 @@ def codec(model):
 @given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 3)), st.text("ab"))
 def test_prefix_table_equals_merging_for_any_vocabulary(merged, text):
     parts = list(text)
-    while pairs := [(-merged[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in merged]:
+    while pairs := [
+        (-merged[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in merged
+    ]:
         at = min(pairs)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     assert PrefixTableEncoder({"a": 0, "b": 0, **merged}).split(text) == parts
@@ -53,7 +55,9 @@ def test_every_two_neighbouring_pieces_encode_like_the_library(codec, library, m
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 280) | st.integers(0, 31999)))
+@given(
+    st.lists(st.sampled_from([0, 1, 2, 35, 28705]) | st.integers(0, 280) | st.integers(0, 31999))
+)
 def test_decoding_equals_the_library(codec, library, ids):
     decoded = codec.decode(pa.array([ids], pa.list_(pa.int32())))
     assert decoded.to_pylist() == [library.decode(ids) if ids else ""]
@@ -73,5 +77,6 @@ def test_job_gives_the_digests_of_the_library(spark, corpus_dir, library):
     for doc in rows_of(corpus_dir, "documents"):
         ids = library.encode(doc["text"])
         texts = ",".join(map(str, ids)), library.decode(ids)
-        expected.add((doc["doc_id"], len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in texts)))
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        expected.add((doc["doc_id"], len(ids), *digests))
     assert set(map(tuple, piece_round_trip(spark, corpus_dir).collect())) == expected
