@@ -74,11 +74,13 @@ def _join_target_maps(
     keyed = df.selectExpr("*", f"sha2(to_json({inputs}), 256) AS _combination")
     cells = (
         materialize(keyed.selectExpr("_combination", f"{inputs} AS inputs").distinct())
-        .selectExpr("_combination", "inputs.entry", "posexplode(inputs.levels) AS (position, level)")
+        .select("_combination", "inputs.*")
+        .selectExpr("_combination", "entry", "posexplode(levels) AS (position, level)")
         .selectExpr("*", f"{name_at(columns, 'position')} AS column_name")
     )
     in_order = "array_sort(collect_list(struct(position, element_at(means, entry) AS mean))).mean"
     found = skewed_join(cells, maps, ["column_name", "level"])
-    joined = skewed_join(keyed, aggregate(found, ["_combination"], {"_means": in_order}), ["_combination"])
+    means = aggregate(found, ["_combination"], {"_means": in_order})
+    joined = skewed_join(keyed, means, ["_combination"])
     encoded = {PREFIX + column: f"_means[{at}]" for at, column in enumerate(columns)}
     return with_expressions(joined, encoded).drop("_combination", "_means")

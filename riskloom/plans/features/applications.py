@@ -93,7 +93,7 @@ def usual_score_spreads(applications: DataFrame) -> DataFrame:
 
 
 def with_score_statistics(applications: DataFrame, spreads: DataFrame) -> DataFrame:
-    """Add `SCORE_STATISTICS`. A missing standard deviation gets the usual one of the row's split."""
+    """Add `SCORE_STATISTICS`. A missing standard deviation gets its split's usual one."""
     filled = {"new_scores_std": f"coalesce({SCORE_STATISTICS['new_scores_std']}, usual_spread)"}
     joined = lookup_join(applications, spreads, [SPLIT])
     return with_expressions(joined, SCORE_STATISTICS | filled).drop("usual_spread")

@@ -175,7 +175,9 @@ def _report_means(statuses: Vocabulary) -> Expressions:
     return prefixed("avg_buro_bal_", block)
 
 
-def _credit_means(credits: DataFrame, categories: Vocabulary, per_credit: Expressions) -> Expressions:
+def _credit_means(
+    credits: DataFrame, categories: Vocabulary, per_credit: Expressions
+) -> Expressions:
     block = {
         CREDIT: statistic("size", CREDIT),
         **means(feature_columns(credits.schema, NumericType)),

@@ -99,7 +99,9 @@ def schema_driven_features(
     return melt(save_table(roll_up_hierarchy(spark, data_dir, parent), path), [parent.key])
 
 
-def _features(spark: SparkSession, data_dir: str, table: Table, link: str | None = None) -> _Features:
+def _features(
+    spark: SparkSession, data_dir: str, table: Table, link: str | None = None
+) -> _Features:
     """A table's rows joined to its blocks, with expressions for its own and its gained features."""
     reader = spark.read.schema(table.schema) if table.schema else spark.read
     rows = reader.parquet(table_path(data_dir, table.name))
@@ -144,7 +146,8 @@ def _roll_up_block(spark: SparkSession, data_dir: str, block: Block, parent_key:
     }
     gained = of_numbers | indicator_statistics(conditions, block.statistics) | {"count": "count(1)"}
     prefix = block.prefix and column_name(block.prefix)
-    return roll_up(rows, block.link, prefixed(prefix, gained)).withColumnRenamed(block.link, parent_key)
+    rolled_up = roll_up(rows, block.link, prefixed(prefix, gained))
+    return rolled_up.withColumnRenamed(block.link, parent_key)
 
 
 def _number(column: str, placeholders: Mapping[str, float]) -> str:

@@ -142,7 +142,9 @@ def _card_means(snapshots: DataFrame, levels: Vocabulary) -> Expressions:
     return prefixed("avg_cc_bal_", average_row(snapshots, conditions))
 
 
-def _card_statistics(snapshots: DataFrame, levels: Vocabulary, null_level: bool = True) -> Expressions:
+def _card_statistics(
+    snapshots: DataFrame, levels: Vocabulary, null_level: bool = True
+) -> Expressions:
     numeric = feature_columns(snapshots.schema, NumericType)
     block = {
         **statistics(dict.fromkeys(numeric, CARD_STATISTICS)),

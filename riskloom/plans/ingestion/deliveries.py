@@ -63,8 +63,9 @@ def stage_deliveries(
 ) -> dict[str, DataFrame]:
     """Write `staged/<table>` and `quarantine` in place of earlier ones; return the good records.
 
-    A table of `schemas` is staged if it has an archive, was staged before, or is listed in `always`.
-    Every archive is parsed once: good and bad records go to two partitions of the same write.
+    A table of `schemas` is staged if it has an archive, was staged before, or is listed in
+    `always`. Every archive is parsed once: good and bad records go to two partitions of the same
+    write.
     """
     spark, folder = archives.sparkSession, f"{output_dir}/staged"
     earlier = [table for table in schemas if exists(spark, f"{folder}/{table}")]
@@ -118,7 +119,8 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def _save_quarantine(
     archives: DataFrame, tables: Sequence[str], records: Sequence[DataFrame], output_dir: str
 ) -> DataFrame:
-    unknown = archives.where(~archives["file_name"].isin(list(map(archive_name, tables)))).selectExpr(
+    known = archives["file_name"].isin(list(map(archive_name, tables)))
+    unknown = archives.where(~known).selectExpr(
         "archive_id", "0L AS record_no", "file_name", f"'{DAMAGED}' AS reason"
     )
     quarantine = reduce(DataFrame.unionByName, map(rejected, records), unknown)

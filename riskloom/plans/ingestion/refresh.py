@@ -42,7 +42,9 @@ class CreditStore:
         """The current version: 0 before any delivery, -1 before the store is created."""
         return len(finished_folders(self.spark, f"{self.path}/applied/layer=*")) - 1
 
-    def create(self, credits: DataFrame, reports: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> None:
+    def create(
+        self, credits: DataFrame, reports: DataFrame, bucket_bytes: int = BUCKET_BYTES
+    ) -> None:
         """Store both tables and their statistics as version 0."""
         records = credits.selectExpr(*(f"bigint(NULL) AS {name}" for name in RECORD_KEY), "*")
         writes = [

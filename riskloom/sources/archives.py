@@ -1,8 +1,8 @@
 """Zipped CSV deliveries: rows of `archive_id`, `file_name` and `content`.
 
-Spark can't open zip files, so tasks unzip the archives and find the ends of their records, a piece of
-bounded size at a time. A shuffle spreads the pieces, so even one huge archive is parsed by all cores.
-Splitting, typing and validating the fields is left to Spark expressions.
+Spark can't open zip files, so tasks unzip the archives and find the ends of their records, a piece
+of bounded size at a time. A shuffle spreads the pieces, so even one huge archive is parsed by all
+cores. Splitting, typing and validating the fields is left to Spark expressions.
 """
 
 import csv
@@ -88,7 +88,9 @@ def archive_records(
     the header and blank lines. An archive that isn't one readable UTF-8 file with the schema's
     columns gives a single row with `record_no` 0. Works on tables and streams alike.
     """
-    places = f"transform({constant_array(schema.names)}, name -> array_position(header, lower(name)))"
+    names = constant_array(name.lower() for name in schema.names)
+    places = f"transform({names}, name -> array_position(header, name))"
+    fields = {name: f"get(fields, int(places[{at}]) - 1)" for at, name in enumerate(schema.names)}
     texts = (
         _pieces(archives, piece_characters)
         .selectExpr("*", f"{places} AS places", "array_contains(places, 0) AS damaged")
@@ -101,7 +103,7 @@ def archive_records(
         .selectExpr(
             *("archive_id", "if(damaged, 0, first_record + at) AS record_no", "file_name"),
             f"if(damaged, '{DAMAGED}', if(size(fields) = width, NULL, 'field_count')) AS reason",
-            *aliased({x: f"get(fields, int(places[{at}]) - 1)" for at, x in enumerate(schema.names)}),
+            *aliased(fields),
         )
     )
     present = {name: text_or_null(quoted(name)) for name in schema.names}
@@ -200,7 +202,7 @@ def _open(content: bytes | None) -> io.TextIOBase:
 
 
 def _cut(text: io.TextIOBase, size: int) -> Iterator[list[str]]:
-    """The whole records of each stretch of text. The first list holds more than a header if it can."""
+    """The whole records of each stretch of text. Every list but the last holds at least two."""
     rest = ""
     while more := text.read(max(size, len(rest))):
         rest += more

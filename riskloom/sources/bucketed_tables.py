@@ -33,8 +33,8 @@ class BucketedTable:
         """Write a layer in place of any earlier attempt, and return its rows."""
         dealt = rows.selectExpr(*self._columns, f"{self._bucket_of_key()} AS bucket")
         # Unlike a repartition, a rebalance splits the bucket of a hot key between tasks.
-        saved = save_table(dealt.hint("rebalance", "bucket"), f"{self.path}/layer={layer}", ["bucket"])
-        return saved.drop("bucket")
+        balanced = dealt.hint("rebalance", "bucket")
+        return save_table(balanced, f"{self.path}/layer={layer}", ["bucket"]).drop("bucket")
 
     def read(self, layer: int = 0) -> DataFrame:
         """All rows up to `layer`."""

@@ -25,8 +25,8 @@ class LayeredTable:
     table, so a read never merges more than 16 layers and older ones can be retired. Nothing is
     changed in place: a write that stops halfway leaves the earlier state readable.
 
-    With `retire_own_layers`, each snapshot removes the layers before the previous snapshot, as far as
-    this object created them. `outdated_folders` lists what is left over from earlier runs.
+    With `retire_own_layers`, each snapshot removes the layers before the previous snapshot, as far
+    as this object created them. `outdated_folders` lists what is left over from earlier runs.
     """
 
     spark: SparkSession

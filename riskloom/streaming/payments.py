@@ -69,7 +69,8 @@ def stream_installment_stats(
 ) -> DataFrame:
     """Add the payments that have arrived to each applicant's lateness and payment totals.
 
-    The state gets a partition per 128 MB of the payments present at the first start, and some spare.
+    The state gets a partition per 128 MB of the payments present at the first start, and some
+    spare.
     """
     path = f"{output_folder(spark, output_dir)}/payment_totals"
     partitions = parts_for(read_table(spark, data_dir, _TABLE)) + _SPARE_STATE_PARTITIONS

@@ -84,7 +84,9 @@ def test_fields_are_split_like_the_csv_module_splits_them(table):
     draw, schema = random.Random(0), StructType.fromDDL("a string, b string")
     texts = ["a,b\n" + "".join(draw.choices('x é,,""\r\n', k=40)) for _ in range(400)]
     expected = [
-        (n, number, None, *(x or None for x in fields)) if len(fields) == 2 else (n, number, "field_count")
+        (n, number, None, *(x or None for x in fields))
+        if len(fields) == 2
+        else (n, number, "field_count")
         for n, text in enumerate(texts)
         for number, fields in enumerate(unzipped(zipped(text))[1:], 1)
     ]

@@ -76,10 +76,13 @@ def test_drop_list_matches_exactly_and_reports_the_rest(spark, data_dir, caplog)
 def test_options_and_added_columns_shape_the_blocks(spark, data_dir, tmp_path):
     tables = shutil.copytree(data_dir, tmp_path / "tables")
     loans = pq.read_table(tables / "pos_cash_balance.parquet")
-    loans = loans.append_column("fee", [[2.5] * len(loans)]).append_column("shop", [["a"] * len(loans)])
+    loans = loans.append_column("fee", [[2.5] * len(loans)])
+    loans = loans.append_column("shop", [["a"] * len(loans)])
     pq.write_table(loans, tables / "pos_cash_balance.parquet")
     schemas = SCHEMAS | {"pos_cash_balance": from_arrow_schema(loans.schema)}
-    options = BlockOptions(null_level=False, placeholder_columns=(), pos_prefix="pos_", pos_flag=True)
+    options = BlockOptions(
+        null_level=False, placeholder_columns=(), pos_prefix="pos_", pos_flag=True
+    )
     matrix.build_feature_matrix(spark, str(tables), str(tmp_path), options=options, schemas=schemas)
     found = frame(matrix.load_feature_columns(spark, str(tmp_path)))
     assert set(found.pos_fee.dropna()) == {2.5} and set(found.pos_shop_a.dropna()) == {1}

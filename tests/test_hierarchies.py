@@ -43,15 +43,17 @@ def test_customer_features_equal_a_roll_up_in_pandas(spark, data_root):
     cells = frame(schema_driven_features(spark, str(folder)))
     found = cells.pivot(index="c_custkey", columns="feature", values="value")
     assert sorted(found.columns) == sorted(expected.columns) and len(found) == len(customers)
-    np.testing.assert_allclose(found.loc[customers.c_custkey, expected.columns], expected, atol=1e-9)
+    aligned = found.loc[customers.c_custkey, expected.columns]
+    np.testing.assert_allclose(aligned, expected, atol=1e-9)
 
 
 def test_any_columns_and_options(spark, table, tmp_path, caplog):
     parents = [(1, "A", True), (2, "a", None), (3, None, None)]
     table("id int, `my.kind` string, seen boolean", parents).write.parquet(f"{tmp_path}/p.parquet")
-    children = [(1, 2.0, "x", 0), (1, 2.0, "x", 0), (2, inf, None, 0), (2, -9.0, "x", 0), (7, 1.0, "y", 0)]
+    children = [(1, 2.0, "x", 0)] * 2 + [(2, inf, None, 0), (2, -9.0, "x", 0), (7, 1.0, "y", 0)]
     table("of int, V double, t string, extra int", children).write.parquet(f"{tmp_path}/c.parquet")
-    child = Table("c", schema=StructType.fromDDL("of int, V double, t string"), placeholders={"V": -9})
+    schema = StructType.fromDDL("of int, V double, t string")
+    child = Table("c", schema=schema, placeholders={"V": -9})
     parent = Table("p", "id", [Block(child, "of", "C ", ["sum"], missing_flag=False)])
     with caplog.at_level("INFO", "riskloom"):
         cells = schema_driven_features(spark, str(tmp_path), parent=parent).orderBy("id").collect()

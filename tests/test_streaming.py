@@ -65,7 +65,9 @@ def test_one_applicant_is_enriched_from_one_bucket(spark, data_dir, tmp_path):
     assert applicants.enrich(alone, str(tmp_path)).collect() == [expected]
 
 
-def test_state_partitions_are_set_without_touching_the_session(spark, data_dir, tmp_path, monkeypatch):
+def test_state_partitions_are_set_without_touching_the_session(
+    spark, data_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr(spark.conf, "set", None)
     arriving = stream_table(spark, data_dir, "installments_payments")
     payments.start_payment_totals(arriving, f"{tmp_path}/totals", 3).awaitTermination()
