@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.names import literal
 from riskloom.llm.batches import map_texts, text_score
 from riskloom.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon
 from riskloom.llm.tokens import Tokens, hash_strings, mix, split_tokens
@@ -39,6 +40,8 @@ QUOTATION_WINDOW = 40
 _MASKING_MARKS = b"*@$!"
 _TOXIC_SHARE_OF_A_TERM = 0.95
 _LEAST_TERM_PROBABILITY = 0.5
+_STEM_LETTERS = 5
+_STEMS_PER_TERM = 0.02
 _PRIOR_TRUST = 0.8
 _PRIOR_CURVE = (-5.0, 3.0, 2.0)
 _MAX_NEAR_SPELLINGS = 1_000_000
@@ -178,14 +181,24 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _learn_terms(words: DataFrame, odds: float, prior: float) -> dict[str, float]:
-    """The likely terms in order, by Bayes' rule. Other words are toxic at the base `odds`."""
+    """The likely terms in order, by Bayes' rule. Other words are toxic at the base `odds`.
+
+    A word that no clean document has may also draw on the counts of all words with its stem, so
+    that a term is found although each of its inflections is rare.
+    """
     per_toxic = math.log(_TOXIC_SHARE_OF_A_TERM * (1 + odds) / odds)
     per_clean = math.log((1 - _TOXIC_SHARE_OF_A_TERM) * (1 + odds))
-    log_odds = math.log(prior) + per_toxic * F.col("toxic") + per_clean * F.col("clean")
+    evidence = f"{literal(per_toxic)} * toxic + {literal(per_clean)} * clean"
+    rated = words.where(r"word RLIKE '\\p{L}'").selectExpr(
+        "*", f"{evidence} AS own", f"left(word, {_STEM_LETTERS}) AS stem"
+    )
+    stems = rated.groupBy("stem").agg(F.sum("own").alias("pooled"))
+    best = f"if(clean = 0, greatest(own, pooled + ln({_STEMS_PER_TERM})), own)"
     likely = (
-        words.where(r"toxic > 1 AND word RLIKE '\\p{L}'")
-        .select("word", ((1 + F.tanh(log_odds / 2)) / 2).alias("probability"))
-        .where(F.col("probability") >= _LEAST_TERM_PROBABILITY)
+        rated.where("toxic > 0")
+        .join(stems, "stem")
+        .selectExpr("word", f"(1 + tanh((ln({literal(prior)}) + {best}) / 2)) / 2 AS probability")
+        .where(f"probability >= {_LEAST_TERM_PROBABILITY}")
     )
     rows = collect_bounded(likely, "abusive terms")
     return dict(sorted(rows, key=lambda row: (-row.probability, row.word)))
