@@ -3,14 +3,18 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from pathlib import Path
 
+from riskloom.operators.columns import DropList
 from riskloom.plans.end_to_end import raw_to_submission
 from riskloom.plans.features.matrix import build_feature_matrix
+from riskloom.plans.features.screening import load_drop_list
 from riskloom.plans.ingestion.deliveries import import_zip_folder
 from riskloom.plans.settings import PRODUCTION, TRIAL, Settings
+from riskloom.plans.training.diagnostics import feature_importance
+from riskloom.plans.training.scorer import apply_scorer, fit_scorer
 from riskloom.session import build_session
+from riskloom.sources.storage import save_table
 
 PRESETS = {"production": PRODUCTION, "trial": TRIAL}
 
@@ -18,6 +22,9 @@ COMMANDS = {
     "import": "turn a folder of <table>.csv.zip files into Parquet source tables",
     "features": "build the feature matrix from the source tables",
     "score": "run everything up to the exported scores, resuming an unfinished run",
+    "importance": "rank the features by their use in the trees, and save the unused as a drop list",
+    "fit-scorer": "fit features and trees on the training applicants, and save them",
+    "apply-scorer": "score the test applicants with a saved scorer",
 }
 
 
@@ -29,11 +36,15 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("input", help="folder to read")
         command.add_argument("output", help="folder to write, which all executors can reach")
-        command.set_defaults(preset="production", runs=None, drop_list=None)
-        if name != "import":
+        command.set_defaults(preset="production", runs=None, drop_list=None, saved_drop_list=None)
+        if name == "apply-scorer":
+            command.add_argument("--scorer", required=True, help="output folder of fit-scorer")
+        elif name != "import":
             command.add_argument("--drop-list", type=Path, help="more features to drop, one a line")
-        if name == "score":
+            command.add_argument("--saved-drop-list", help="drop list saved by importance")
+        if name in ("score", "importance", "fit-scorer"):
             command.add_argument("--preset", choices=PRESETS, help="size of the models")
+        if name == "score":
             command.add_argument("--runs", type=int, help="number of cross-validation runs")
     return parser.parse_args(argv)
 
@@ -45,8 +56,7 @@ def settings_from(arguments: argparse.Namespace) -> Settings:
         settings = settings.with_runs(arguments.runs)
     if arguments.drop_list is not None:
         listed = filter(None, arguments.drop_list.read_text(encoding="utf-8").split("\n"))
-        names = (*settings.drop_list.names, *listed)
-        settings = replace(settings, drop_list=replace(settings.drop_list, names=names))
+        settings = settings.also_dropping(DropList(tuple(listed)))
     return settings
 
 
@@ -57,9 +67,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
     spark = build_session()
-    if arguments.command == "import":
-        import_zip_folder(spark, arguments.input, arguments.output)
-    elif arguments.command == "features":
-        build_feature_matrix(spark, arguments.input, arguments.output, settings.drop_list)
-    else:
-        raw_to_submission(spark, arguments.input, arguments.output, settings)
+    if arguments.saved_drop_list:
+        settings = settings.also_dropping(load_drop_list(spark, arguments.saved_drop_list))
+    folders = (spark, arguments.input, arguments.output)
+    match arguments.command:
+        case "import":
+            import_zip_folder(*folders)
+        case "features":
+            build_feature_matrix(*folders, settings.drop_list)
+        case "score":
+            raw_to_submission(*folders, settings)
+        case "importance":
+            feature_importance(*folders, settings)
+        case "fit-scorer":
+            fit_scorer(*folders, settings)
+        case "apply-scorer":
+            save_table(apply_scorer(spark, arguments.input, arguments.scorer), arguments.output)

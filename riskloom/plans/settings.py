@@ -57,6 +57,12 @@ class Settings:
         """The same settings for another number of cross-validation runs."""
         return replace(self, validation=replace(self.validation, runs=runs))
 
+    def also_dropping(self, more: DropList) -> "Settings":
+        """The same settings with further entries on the drop list."""
+        names = dict.fromkeys([*self.drop_list.names, *more.names])
+        texts = dict.fromkeys([*self.drop_list.containing, *more.containing])
+        return replace(self, drop_list=DropList(tuple(names), tuple(texts)))
+
 
 PRODUCTION = Settings()
 

@@ -1,4 +1,6 @@
 from riskloom import cli
+from riskloom.operators.columns import DropList
+from riskloom.plans.features.screening import save_drop_list
 from riskloom.plans.settings import DROP_LIST, PRODUCTION, TRIAL
 
 
@@ -16,3 +18,12 @@ def test_options_reach_the_scoring_run(spark, tmp_path, monkeypatch):
     assert (session, folders) == (spark, ["in", "out"])
     assert (settings.validation.runs, settings.trees) == (3, TRIAL.trees)
     assert settings.drop_list.names == (*DROP_LIST.names, "Closed ", "amt_credit")
+
+
+def test_a_saved_drop_list_reaches_the_scorer(spark, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(cli, "fit_scorer", lambda *arguments: calls.append(arguments))
+    saved = DropList((*DROP_LIST.names, "two\nlines"), DROP_LIST.containing)
+    save_drop_list(spark, saved, str(tmp_path))
+    cli.main(["fit-scorer", "in", "out", "--saved-drop-list", str(tmp_path)])
+    assert calls[0][-1].drop_list == saved
