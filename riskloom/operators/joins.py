@@ -32,9 +32,14 @@ def left_join_features(parent: DataFrame, blocks: Sequence[DataFrame], key: str)
     return parent
 
 
+def is_small(stored: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure whether a stored table may be broadcast."""
+    return _size_in_bytes(stored) <= broadcast_bytes
+
+
 def broadcast_if_small(stored: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a stored table and mark it for broadcast if it is small. Else joins shuffle it."""
-    return F.broadcast(stored) if _size_in_bytes(stored) <= broadcast_bytes else stored
+    return F.broadcast(stored) if is_small(stored, broadcast_bytes) else stored
 
 
 def computed(df: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def skewed_join(
     """
     on = list(on)
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    if is_small(lookup, broadcast_bytes):
         return df.join(F.broadcast(lookup), on, "left")
 
     most_frequent = df.groupBy(*on).count().orderBy(F.desc("count"), *on).limit(hot_keys)
