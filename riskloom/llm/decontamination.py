@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import array_of, literal
-from riskloom.operators.joins import BROADCAST_BYTES, broadcast_if_small
+from riskloom.operators.joins import BROADCAST_BYTES, broadcast_if_small, is_small
 from riskloom.sources.storage import materialize
 
 NUMBER_WORDS = """
@@ -45,6 +45,7 @@ SENTENCE_OPENERS = """
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 _WINDOWS_PER_BLOCK = 256
+_BITMAP_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -78,11 +79,12 @@ def find_items(
     """
     items = materialize(_item_windows(benchmark, rules))
     widths = [row[0] for row in items.selectExpr("size(item_template)").distinct().collect()]
-    hits = (
-        _document_windows(docs, widths or [rules.window])
-        .join(broadcast_if_small(items, rules.broadcast_bytes), "key")
-        .where("template = item_template AND (distinctive OR words = item_words)")
-    )
+    windows = _document_windows(docs, widths or [rules.window])
+    if is_small(items, rules.broadcast_bytes):
+        joined = windows.join(F.broadcast(items), "key")
+    else:
+        joined = _screened(windows, items).join(items, "key")
+    hits = joined.where("template = item_template AND (distinctive OR words = item_words)")
 
     item = ["doc_id", "item_id", "item_hash", "item_tokens"]
     slots = """filter(transform(template, (kind, at) -> struct(
@@ -204,6 +206,14 @@ def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
+def _screened(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop most windows that match nothing, by a bitmap of the items' keys."""
+    cell, bit = f"pmod(key >> 6, {_BITMAP_CELLS}) AS cell", "shiftleft(1L, int(key & 63))"
+    bitmap = items.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bit}) AS bits"))
+    probed = windows.selectExpr("*", cell).join(F.broadcast(bitmap), "cell")
+    return probed.where(f"(bits & {bit}) != 0").select(windows.columns)
+
+
 def _tokens(text: str) -> str:
     return f"regexp_extract_all(coalesce({text}, ''), {literal(_TOKEN)}, 0)"
 
