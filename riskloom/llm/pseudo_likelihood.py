@@ -89,7 +89,7 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     and the settings, not on the cluster or the partitioning. Without any token it stays uniform.
     """
     counts = materialize(_token_counts(docs))
-    commonest = counts.orderBy(F.desc("n"), "token").limit(settings.head_tokens).toArrow()
+    commonest = _commonest(counts, settings.head_tokens)
     hashes, endings, sizes = (commonest[name].to_numpy() for name in ("token", "ending", "n"))
     order = np.argsort(hashes)
     head = Head(hashes[order], sizes[order], order, settings.token_symbols)
@@ -180,6 +180,16 @@ def _token_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("token", "ending").agg(F.sum("n").alias("n"))
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """The top `size` tokens. A histogram first rules out the rest, so tasks send few candidates."""
+    least, tokens = 0, 0
+    histogram = counts.groupBy(F.expr("length(bin(n))")).count().collect()
+    for bits, more in sorted(histogram, reverse=True):
+        if tokens < size:
+            least, tokens = 1 << (bits - 1), tokens + more
+    return counts.where(f"n >= {least}").orderBy(F.desc("n"), "token").limit(size).toArrow()
+
+
 def _encode(docs: DataFrame, head: Head, class_size_of_symbol: np.ndarray) -> DataFrame:
     """Each text's symbols, its tokens' log-shares of their classes, and its rare tokens."""
 
