@@ -23,6 +23,7 @@ from riskloom.sources.storage import materialize
 
 _NODE = ("node", "n_shingles", "fingerprint", "n_rows")
 _COLUMNS_AT_ONCE = 2048
+_FEW_NODES = 32
 
 
 @dataclass(frozen=True)
@@ -116,13 +117,21 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of buckets of two or more. A node's `centrality` adds up its buckets' sizes."""
+    """The members of buckets of two or more. A node's `centrality` adds up its buckets' sizes.
+
+    Its `clique` is its smallest bucket, if that is small, and keeps close copies in one block.
+    """
     entries = nodes.selectExpr(*_NODE, "explode(bands) AS bucket")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    clique = f"if(members <= {_FEW_NODES}, bucket, node)"
     return (
         skewed_join(entries, sizes, ["bucket"])
         .where("members IS NOT NULL")
-        .selectExpr("*", "sum(members) OVER (PARTITION BY node) AS centrality")
+        .selectExpr(
+            "*",
+            "sum(members) OVER (PARTITION BY node) AS centrality",
+            f"min_by({clique}, struct(members, bucket)) OVER (PARTITION BY node) AS clique",
+        )
         .drop("members")
     )
 
@@ -131,11 +140,11 @@ def _followers(buckets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's most central bucket mate as its `hub`, and its `block` of that hub."""
     followers = (
         _with_totals(buckets, ["bucket"], "max(centrality) AS top", _best("node", "centrality"))
-        .groupBy(*_NODE)
+        .groupBy(*_NODE, "clique")
         .agg(F.expr(_best("hub", "top")))
     )
     sized = _with_totals(materialize(followers), ["hub"], f"{_block_count(similarity)} AS blocks")
-    return sized.selectExpr(*_NODE, "hub", "pmod(xxhash64(node), blocks) AS block")
+    return sized.selectExpr(*_NODE, "hub", "pmod(xxhash64(clique), blocks) AS block")
 
 
 def _follower_tiles(followers: DataFrame) -> DataFrame:
@@ -165,48 +174,54 @@ def _unsettled(buckets: DataFrame, followers: DataFrame, components: DataFrame)
 
 
 def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members that provably have no link within their neighbourhood.
+    """Leave out the members that provably have no link to another component.
 
-    Shingles that no other member has can only enlarge a union. This dismisses, without comparing
-    them, the many documents that share a long passage but have too much text of their own.
+    Shingles that no other component has can only enlarge a union. This dismisses, without comparing
+    them, the many documents that share a long passage but have too much text of their own. A member
+    is `aloof` if its own shingles use up over half of the difference allowed, so no two such are
+    linked.
     """
     own = _count_own_shingles(members, sets, similarity)
     counted = materialize(members.join(own, ["hub", "node"], "left").fillna(0, "own"))
-    return _with_totals(counted, ["hub"], "min(own) AS least_own").where(
-        f"100 * (n_shingles - own) >= {similarity.percent} * (n_shingles + least_own)"
-    )
+
+    def could_link(others_own: str) -> str:
+        return f"100 * (n_shingles - own) >= {similarity.percent} * (n_shingles + {others_own})"
+
+    linkable = _with_totals(counted, ["hub"], "min(own) AS least").where(could_link("least"))
+    return linkable.selectExpr("*", f"NOT {could_link('own')} AS aloof")
 
 
 def _count_own_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per member, the shingles that no other member has.
+    """Per member, the shingles that no member of another component has, or fewer.
 
-    Each block first merges its members' sets, so what a crowd shares travels once per block. The
-    merged shingles then meet by range of hash, in as many ranges as there are blocks.
+    Each block first merges its members' sets, so what a crowd shares travels once per block, and is
+    nobody's own. The shingles then meet by range of hash, in as many ranges as there are blocks.
     """
+    columns = ["shingles", "nodes", "roots", "own"]
 
     def merge(block: pa.Table) -> pa.Table:
-        every, sizes = _flat(block["shingles"]), pc.list_value_length(block["shingles"]).to_numpy()
-        shingles, firsts, uses = np.unique(every, return_index=True, return_counts=True)
-        owners = block["node"].to_numpy().repeat(sizes)[firsts]
+        sizes = pc.list_value_length(block["shingles"]).to_numpy()
+        nodes, roots = (block[name].to_numpy().repeat(sizes) for name in ("node", "root"))
+        maybe_own = np.ones(len(nodes), bool)
+        shingles, *others = _merge_uses(_flat(block["shingles"]), nodes, roots, maybe_own)
         range_of = ((shingles >> 32) + 2**31) * block["blocks"][0].as_py() >> 32
         ranges, lengths = np.unique(range_of, return_counts=True)
-        lists = [list_array(values, lengths) for values in (shingles, owners, uses)]
+        lists = [list_array(values, lengths) for values in (shingles, *others)]
         hubs = pa.repeat(block["hub"][0], len(ranges))
-        return pa.table([hubs, ranges, *lists], ["hub", "range", "shingles", "owners", "uses"])
+        return pa.table([hubs, ranges, *lists], ["hub", "range", *columns])
 
     def count(merged: pa.Table) -> pa.Table:
-        _, firsts, blocks = np.unique(_flat(merged["shingles"]), True, return_counts=True)
-        alone = firsts[(blocks == 1) & (_flat(merged["uses"])[firsts] == 1)]
-        nodes, own = np.unique(_flat(merged["owners"])[alone], return_counts=True)
+        _, nodes, _, is_own = _merge_uses(*(_flat(merged[name]) for name in columns))
+        nodes, own = np.unique(nodes[is_own], return_counts=True)
         return pa.table({"hub": pa.repeat(merged["hub"][0], len(own)), "node": nodes, "own": own})
 
-    ddl = "hub long, range long, shingles array<long>, owners array<long>, uses array<long>"
+    lists = "shingles array<long>, nodes array<long>, roots array<long>, own array<boolean>"
     return (
         _with_totals(members, ["hub"], f"{_block_count(similarity)} AS blocks")
         .join(sets, "node")
-        .selectExpr("hub", "node", "shingles", "blocks", "pmod(xxhash64(node), blocks) AS block")
+        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
         .groupBy("hub", "block")
-        .applyInArrow(merge, ddl)
+        .applyInArrow(merge, f"hub long, range long, {lists}")
         .groupBy("hub", "range")
         .applyInArrow(count, "hub long, node long, own long")
         .groupBy("hub", "node")
@@ -214,17 +229,41 @@ def _count_own_shingles(members: DataFrame, sets: DataFrame, similarity: Similar
     )
 
 
+def _merge_uses(
+    shingles: np.ndarray, nodes: np.ndarray, roots: np.ndarray, own: np.ndarray
+) -> list[np.ndarray]:
+    """Sort uses by shingle. A few uses within one component stay `own`; others shrink to one."""
+    order = np.argsort(shingles)
+    shingles, nodes, roots = shingles[order], nodes[order], roots[order]
+    is_first = np.append(True, shingles[1:] != shingles[:-1])
+    firsts = np.flatnonzero(is_first)
+    uses = np.diff(firsts, append=len(order))
+    alike = own[order] & (roots == roots[firsts].repeat(uses))
+    own = (np.logical_and.reduceat(alike, firsts) & (uses <= _FEW_NODES)).repeat(uses)
+    return [values[own | is_first] for values in (shingles, nodes, roots, own)]
+
+
 def _neighbourhood_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each block of outsiders with each later block. The hub's own component comes last."""
+    """Pair each block of outsiders with each later block. Insiders come last and need no pairing.
+
+    The insiders are the hub's own component or the aloof members, whichever are more.
+    """
+    mostly_aloof = "count_if(aloof) > count_if(root = hub)"
+
+    def blocks(negation: str) -> str:
+        by_kind = (_block_count(similarity, negation + kind) for kind in ("aloof", "root = hub"))
+        return f"if({mostly_aloof}, {', '.join(by_kind)})"
+
     sized = _with_totals(
         members,
         ["hub"],
-        f"{_block_count(similarity, 'root != hub')} AS outside",
-        f"{_block_count(similarity, 'root = hub')} AS inside",
-        "min(root) < max(root) AS is_open",
-    )
-    block = "if(root = hub, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
-    partners = "sequence(0, if(root = hub, outside, outside + inside) - 1)"
+        f"{mostly_aloof} AS mostly_aloof",
+        f"{blocks('NOT ')} AS outside",
+        f"{blocks('')} AS inside",
+        "min(root) < max(root) AND NOT every(aloof) AS is_open",
+    ).selectExpr("*", "if(mostly_aloof, aloof, root = hub) AS insider")
+    block = "if(insider, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
+    partners = "sequence(0, if(insider, outside, outside + inside) - 1)"
     return (
         sized.where("is_open")
         .selectExpr("hub", "node", "root", f"{block} AS mine", f"explode({partners}) AS other")

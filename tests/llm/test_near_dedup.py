@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.llm import near_dedup
 from riskloom.llm.components import connected_components
 from riskloom.llm.jobs import near_duplicate_documents
 from riskloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -46,8 +48,13 @@ def test_components_of_a_chain_and_a_star_beyond_one_task(table):
     assert dict(found.collect()) == least_reachable({n for link in links for n in link}, links)
 
 
-@pytest.mark.parametrize("block_documents", [512, 7])
-def test_crowds_around_the_threshold_equal_all_pairs(documents, block_documents):
+@pytest.mark.parametrize("block_documents, first_pass", [(512, True), (7, True), (7, False)])
+def test_crowds_around_the_threshold_equal_all_pairs(
+    documents, monkeypatch, block_documents, first_pass
+):
+    if not first_pass:
+        follow, alone = near_dedup._followers, {"hub": F.col("node")}
+        monkeypatch.setattr(near_dedup, "_followers", lambda *x: follow(*x).withColumns(alone))
     draw, family = random.Random(0), [prose(90, 0).split()]
     for n in range(150):
         words = list(draw.choice(family[: 1 + n // 3]))
@@ -63,6 +70,15 @@ def test_crowds_around_the_threshold_equal_all_pairs(documents, block_documents)
     assert found == all_pairs_groups(dict(enumerate(texts)), 5, 80)
 
 
+def test_twins_that_share_a_passage_with_a_crowd_need_no_second_comparison(documents, monkeypatch):
+    compared, verify = [], near_dedup._verify
+    monkeypatch.setattr(near_dedup, "_verify", lambda *x: compared.append(x[0]) or verify(*x))
+    texts = [f"{prose(120, 0)} {prose(25, 1 + n // 2)} {n}" for n in range(200)]
+    groups = near_duplicate_groups(documents(texts), Similarity(block_documents=10))
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in groups.collect())
+    assert compared[1].isEmpty()
+
+
 def test_odd_rows(documents):
     more = [(10, f"{LONG_TEXT} end"), (11, "Two words"), (12, "two\n WORDS "), (13, ""), (11, "")]
     docs = documents(ODD_DOCUMENTS + more)
