@@ -67,6 +67,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     unsettled = materialize(_unsettled(buckets, followers, components))
     if not unsettled.isEmpty():
+        sets = sets.join(broadcast_if_small(unsettled.select("node")), "node", "left_semi")
         tiles = _neighbourhood_tiles(_linkable(unsettled, sets, similarity), similarity)
         more = materialize(_verify(tiles, sets, similarity))
         components = connected_components(links.union(more))
