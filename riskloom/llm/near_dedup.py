@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import list_array, map_texts
-from riskloom.llm.components import connected_components, union_find
+from riskloom.llm.components import connected_components
+from riskloom.llm.set_comparison import FEW_NODES, count_own_shingles, spanning_links
 from riskloom.llm.superminhash import band_keys, rows_per_band, shingle_sets, signatures
 from riskloom.operators.joins import broadcast_if_small, lookup_join, skewed_join
 from riskloom.sources.storage import materialize
 
 _NODE = ("node", "n_shingles", "fingerprint", "n_rows")
-_COLUMNS_AT_ONCE = 2048
-_FEW_NODES = 32
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     an id are one document, that of the text with the most shingles, and `n_rows` counts them. Rows
     without an id take no part.
     """
-    sketches = materialize(_sketches(docs, similarity))
+    sketches, percent = materialize(_sketches(docs, similarity)), similarity.percent
     classes = (
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")
@@ -62,14 +61,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     buckets = materialize(_shared_buckets(documents.where("node = doc_id AND n_shingles > 0")))
     followers = _followers(buckets, similarity)
     sets = materialize(_sets(docs, followers, similarity))
-    links = materialize(_verify(_follower_tiles(followers), sets, similarity))
+    links = materialize(spanning_links(_follower_tiles(followers).join(sets, "node"), percent))
     components = connected_components(links)
 
     unsettled = materialize(_unsettled(buckets, followers, components))
     if not unsettled.isEmpty():
         sets = sets.join(broadcast_if_small(unsettled.select("node")), "node", "left_semi")
         tiles = _neighbourhood_tiles(_linkable(unsettled, sets, similarity), similarity)
-        more = materialize(_verify(tiles, sets, similarity))
+        more = materialize(spanning_links(tiles.join(sets, "node"), percent))
         components = connected_components(links.union(more))
 
     return documents.join(broadcast_if_small(components), "node", "left").selectExpr(
@@ -124,7 +123,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """
     entries = nodes.selectExpr(*_NODE, "explode(bands) AS bucket")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    clique = f"if(members <= {_FEW_NODES}, bucket, node)"
+    clique = f"if(members <= {FEW_NODES}, bucket, node)"
     return (
         skewed_join(entries, sizes, ["bucket"])
         .where("members IS NOT NULL")
@@ -182,7 +181,9 @@ def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     is `aloof` if its own shingles use up over half of the difference allowed, so no two such are
     linked.
     """
-    own = _count_own_shingles(members, sets, similarity)
+    sized = _with_totals(members, ["hub"], f"{_block_count(similarity)} AS blocks")
+    dealt = sized.selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
+    own = count_own_shingles(dealt.join(sets, "node"))
     counted = materialize(members.join(own, ["hub", "node"], "left").fillna(0, "own"))
 
     def could_link(others_own: str) -> str:
@@ -192,58 +193,6 @@ def _linkable(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     return linkable.selectExpr("*", f"NOT {could_link('own')} AS aloof")
 
 
-def _count_own_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per member, the shingles that no member of another component has, or fewer.
-
-    Each block first merges its members' sets, so what a crowd shares travels once per block, and is
-    nobody's own. The shingles then meet by range of hash, in as many ranges as there are blocks.
-    """
-    columns = ["shingles", "nodes", "roots", "own"]
-
-    def merge(block: pa.Table) -> pa.Table:
-        sizes = pc.list_value_length(block["shingles"]).to_numpy()
-        nodes, roots = (block[name].to_numpy().repeat(sizes) for name in ("node", "root"))
-        maybe_own = np.ones(len(nodes), bool)
-        shingles, *others = _merge_uses(_flat(block["shingles"]), nodes, roots, maybe_own)
-        range_of = ((shingles >> 32) + 2**31) * block["blocks"][0].as_py() >> 32
-        ranges, lengths = np.unique(range_of, return_counts=True)
-        lists = [list_array(values, lengths) for values in (shingles, *others)]
-        hubs = pa.repeat(block["hub"][0], len(ranges))
-        return pa.table([hubs, ranges, *lists], ["hub", "range", *columns])
-
-    def count(merged: pa.Table) -> pa.Table:
-        _, nodes, _, is_own = _merge_uses(*(_flat(merged[name]) for name in columns))
-        nodes, own = np.unique(nodes[is_own], return_counts=True)
-        return pa.table({"hub": pa.repeat(merged["hub"][0], len(own)), "node": nodes, "own": own})
-
-    lists = "shingles array<long>, nodes array<long>, roots array<long>, own array<boolean>"
-    return (
-        _with_totals(members, ["hub"], f"{_block_count(similarity)} AS blocks")
-        .join(sets, "node")
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block")
-        .groupBy("hub", "block")
-        .applyInArrow(merge, f"hub long, range long, {lists}")
-        .groupBy("hub", "range")
-        .applyInArrow(count, "hub long, node long, own long")
-        .groupBy("hub", "node")
-        .agg(F.sum("own").alias("own"))
-    )
-
-
-def _merge_uses(
-    shingles: np.ndarray, nodes: np.ndarray, roots: np.ndarray, own: np.ndarray
-) -> list[np.ndarray]:
-    """Sort uses by shingle. A few uses within one component stay `own`; others shrink to one."""
-    order = np.argsort(shingles)
-    shingles, nodes, roots = shingles[order], nodes[order], roots[order]
-    is_first = np.append(True, shingles[1:] != shingles[:-1])
-    firsts = np.flatnonzero(is_first)
-    uses = np.diff(firsts, append=len(order))
-    alike = own[order] & (roots == roots[firsts].repeat(uses))
-    own = (np.logical_and.reduceat(alike, firsts) & (uses <= _FEW_NODES)).repeat(uses)
-    return [values[own | is_first] for values in (shingles, nodes, roots, own)]
-
-
 def _neighbourhood_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each block of outsiders with each later block. Insiders come last and need no pairing.
 
@@ -291,45 +240,6 @@ def _sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
     return sets if wanted.where("n_rows > 1").isEmpty() else sets.dropDuplicates(["node"])
 
 
-def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full sets within each tile, and give a spanning forest of links between roots."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        common = _intersection_sizes(tile["shingles"])
-        sizes = common.diagonal()
-        similar = 100 * common >= similarity.percent * (sizes[:, None] + sizes - common)
-        roots, root_of = np.unique(tile["root"].to_numpy(), return_inverse=True)
-        left, right = np.nonzero(np.triu(similar, 1))
-        united = roots[union_find(len(roots), root_of[left], root_of[right])]
-        return pa.table({"a": roots[united != roots], "b": united[united != roots]})
-
-    filled = tiles.join(sets, "node")
-    return filled.groupBy("hub", "block", "other_block").applyInArrow(link, "a long, b long")
-
-
-def _intersection_sizes(sets: pa.ChunkedArray) -> np.ndarray:
-    """The product of the incidence matrix with its transpose, over the shingles that are shared."""
-    sizes, elements = pc.list_value_length(sets).to_numpy(), _flat(sets)
-    order = np.argsort(elements)
-    rows, elements = np.repeat(np.arange(len(sets)), sizes)[order], elements[order]
-    repeats = np.append(False, elements[1:] == elements[:-1])
-    shared = repeats | np.roll(repeats, -1)
-    rows, columns = rows[shared], np.cumsum(~repeats[shared]) - 1
-
-    common = np.zeros((len(sets), len(sets)))
-    for first in range(0, columns.max(initial=-1) + 1, _COLUMNS_AT_ONCE):
-        cells = slice(*columns.searchsorted([first, first + _COLUMNS_AT_ONCE]))
-        incidence = np.zeros((len(sets), columns[cells][-1] - first + 1), np.float32)
-        incidence[rows[cells], columns[cells] - first] = 1
-        common += incidence @ incidence.T
-    np.fill_diagonal(common, sizes)
-    return common
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
-
-
 def _with_totals(stored: DataFrame, keys: list[str], *aggregates: str) -> DataFrame:
     """Write aggregates of each group onto its rows, without gathering a group in one task."""
     return lookup_join(stored, stored.groupBy(*keys).agg(*map(F.expr, aggregates)), keys)

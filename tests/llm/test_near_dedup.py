@@ -71,12 +71,12 @@ def test_crowds_around_the_threshold_equal_all_pairs(
 
 
 def test_twins_that_share_a_passage_with_a_crowd_need_no_second_comparison(documents, monkeypatch):
-    compared, verify = [], near_dedup._verify
-    monkeypatch.setattr(near_dedup, "_verify", lambda *x: compared.append(x[0]) or verify(*x))
+    compared, verify = [], near_dedup.spanning_links
+    monkeypatch.setattr(near_dedup, "spanning_links", lambda *x: compared.append(x) or verify(*x))
     texts = [f"{prose(120, 0)} {prose(25, 1 + n // 2)} {n}" for n in range(200)]
     groups = near_duplicate_groups(documents(texts), Similarity(block_documents=10))
     assert all(row.component_id == row.doc_id // 2 * 2 for row in groups.collect())
-    assert compared[1].isEmpty()
+    assert compared[1][0].isEmpty()
 
 
 def test_odd_rows(documents):
