@@ -39,6 +39,7 @@ def map_texts(
         for batch in batches:
             for rows in byte_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(list(kernel(batch[rows])), schema=schema)
+        _release_memory()
 
     return df.selectExpr(*columns, TEXT).mapInArrow(run, ddl)
 
@@ -51,6 +52,7 @@ def text_score(kernel: Callable[[pa.Array], np.ndarray]) -> Column:
         for texts in batches:
             for rows in byte_slices(texts, SLICE_BYTES):
                 yield pa.array(kernel(texts[rows]), pa.float64())
+        _release_memory()
 
     return score(F.expr(TEXT))
 
@@ -81,3 +83,8 @@ def byte_slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // slice_bytes, prepend=-1))
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]
+
+
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and Arrow would keep what it used while they are idle."""
+    pa.default_memory_pool().release_unused()

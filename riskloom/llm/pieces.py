@@ -10,7 +10,7 @@ import re
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -135,13 +135,6 @@ class PieceCodec:
         """The text of each list of ids."""
         return pa.array([self._text(ids.values) for ids in lists], pa.string())
 
-    def _pack(self, part: str) -> bytes:
-        """A part's ids as 32-bit integers. A character that is no piece falls back to its bytes."""
-        ids = self._model.ids
-        if part[0] not in ids:
-            return array("i", [self._model.byte_ids[byte] for byte in part.encode()]).tobytes()
-        return array("i", [ids[piece] for piece in self._encoder.split(part)]).tobytes()
-
     def _text(self, ids: pa.Array) -> str:
         surfaces = self._surfaces.take(ids)
         lengths = pc.binary_length(surfaces).to_numpy()
@@ -154,13 +147,9 @@ class PieceCodec:
         first = ids[int(np.flatnonzero(lengths)[0])].as_py()
         return text.removeprefix(" ") if first in self._piece_ids else text
 
-    @cached_property
-    def _encoder(self) -> PrefixTableEncoder:
-        return PrefixTableEncoder(self._model.scores)
-
     @cached_property
     def _packed_ids(self) -> Memo:
-        return Memo(self._pack)
+        return Memo(partial(_pack, self._model, PrefixTableEncoder(self._model.scores)))
 
     @cached_property
     def _joins(self) -> tuple[np.ndarray, np.ndarray]:
@@ -183,6 +172,13 @@ class PieceCodec:
         return set(self._model.ids.values())
 
 
+def _pack(model: PieceModel, encoder: PrefixTableEncoder, part: str) -> bytes:
+    """A part's ids as 32-bit integers. A character that is no piece falls back to its bytes."""
+    if part[0] not in model.ids:
+        return array("i", [model.byte_ids[byte] for byte in part.encode()]).tobytes()
+    return array("i", [model.ids[piece] for piece in encoder.split(part)]).tobytes()
+
+
 def _decode_bytes(raw: bytes) -> str:
     try:
         return raw.decode()

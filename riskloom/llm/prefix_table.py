@@ -14,8 +14,8 @@ from typing import Any, NamedTuple
 
 import ahocorasick
 
-MEMO_ENTRIES = 600_000
-_REMEMBERED_TESTS = 2_000_000
+MEMO_ENTRIES = 500_000
+_REMEMBERED_TESTS = 1_000_000
 
 
 class Memo(dict):
@@ -48,10 +48,9 @@ class PrefixTableEncoder:
     """Splits text as if neighbours were merged by highest piece score, leftmost first on a tie."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
-        self._scores = scores
-        self._stages = Memo(self._merge_stages)
-        self._may_follow = [Memo(partial(self._test_pair, second=piece)) for piece in scores]
-        self._tests = 0
+        # The garbage collector can't see into the automaton, so nothing in it may refer back here.
+        self._tester = _PairTester(scores)
+        self._may_follow = [Memo(partial(self._tester.may_follow, piece)) for piece in scores]
         self._automaton = ahocorasick.Automaton()
         for piece, may_follow in zip(scores, self._may_follow):
             self._automaton.add_word(piece, (piece, len(piece), may_follow))
@@ -59,6 +58,11 @@ class PrefixTableEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text in which every character is itself a piece."""
+        if self._tester.tests > _REMEMBERED_TESTS:
+            self._tester.tests = 0
+            for results in self._may_follow:
+                results.clear()
+
         # Entry i is the last token of text[:i + 1]. The spare entry, at -1, is the empty prefix.
         last_tokens = [""] * (len(text) + 1)
         for end, match in self._automaton.iter(text):
@@ -73,12 +77,16 @@ class PrefixTableEncoder:
             end -= len(piece)
         return pieces[::-1]
 
-    def _test_pair(self, first: str, second: str) -> bool:
+
+class _PairTester:
+    def __init__(self, scores: Mapping[str, float]) -> None:
+        self.tests = 0
+        self._scores = scores
+        self._stages = Memo(partial(_merge_stages, scores))
+
+    def may_follow(self, second: str, first: str) -> bool:
         """Whether two tokens both form, side by side, before any merge crosses their boundary."""
-        self._tests += 1
-        if self._tests % _REMEMBERED_TESTS == 0:
-            for results in self._may_follow:
-                results.clear()
+        self.tests += 1
         right = self._stages[second]
         if not first or not right:
             return bool(right)
@@ -95,15 +103,16 @@ class PrefixTableEncoder:
             else:
                 return True
 
-    def _merge_stages(self, piece: str) -> list[_Stage]:
-        """How a piece forms from its characters. There are no stages if it never forms."""
-        parts, stages = list(piece), []
-        while len(parts) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
-            best = max(scores)
-            if best == -math.inf:
-                return []
-            stages.append(_Stage(parts[0], parts[-1], best))
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*stages, _Stage(piece, piece, -math.inf)]
+
+def _merge_stages(scores: Mapping[str, float], piece: str) -> list[_Stage]:
+    """How a piece forms from its characters. There are no stages if it never forms."""
+    parts, stages = list(piece), []
+    while len(parts) > 1:
+        merges = [scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
+        best = max(merges)
+        if best == -math.inf:
+            return []
+        stages.append(_Stage(parts[0], parts[-1], best))
+        at = merges.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [*stages, _Stage(piece, piece, -math.inf)]

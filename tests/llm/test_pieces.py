@@ -1,5 +1,6 @@
 import hashlib
 import os
+import weakref
 from itertools import pairwise
 
 import pyarrow as pa
@@ -63,6 +64,14 @@ def test_decoding_equals_the_library(codec, library, ids):
     assert decoded.to_pylist() == [library.decode(ids) if ids else ""]
 
 
+def test_a_tasks_tables_are_freed_with_its_encoder():
+    encoder = PrefixTableEncoder({"a": 0, "aa": 1})
+    assert encoder.split("aaa") == ["aa", "a"]
+    alive = weakref.ref(encoder)
+    del encoder
+    assert alive() is None
+
+
 def test_odd_rows_make_the_round_trip(odd_documents, table, model):
     decoded = pieces.decode(pieces.encode(odd_documents, model), model).collect()
     expected = [(doc_id, text or "") for doc_id, text in ODD_DOCUMENTS]
