@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop abuse, repeated lines, near copies and benchmark leaks.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return rows with the columns that they were given.
+the last return rows with the columns that they were given. The stages that run Python on executors
+set the session's Arrow batches to `ARROW_BATCH_BYTES`, which changes no result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,26 @@ from riskloom.llm.near_dedup import drop_near_duplicates
 from riskloom.llm.toxicity import drop_toxic
 from riskloom.sources.storage import materialize, scratch_folder
 
+# The JVM and its Python workers each hold copies of a batch outside the heap, and keep that memory.
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labelled documents rejects."""
+    _use_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines found in ten or more documents, and the documents that this leaves blank."""
+    _use_small_batches(spark)
     index = LineIndex(spark, scratch_folder(spark)).insert(docs)
     return index.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group whose five-word shingles are at least 80% alike."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +46,7 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each `doc_id` its SentencePiece `ids` and their number, `n_tokens`."""
+    _use_small_batches(spark)
     return pieces.encode(docs, pieces.load_model()).selectExpr("*", "bigint(size(ids)) AS n_tokens")
 
 
@@ -57,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)

@@ -25,6 +25,8 @@ from riskloom.llm.prefix_table import Memo, PrefixTableEncoder
 from riskloom.llm.tokens import code_points, cut_bytes, utf8_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+_ENCODED = "doc_id long, ids array<int>"
+_SLICE_BYTES = 1 << 20
 _SPACE_SIGN = "▁"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _PROBE = " Unaltered  ﬁne text,\twith 1234 uncharacteristically rare \U00013000 signs "
@@ -74,7 +76,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     def run(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], codec.encode(batch["text"])]
 
-    return map_texts(docs, ["doc_id"], run, "doc_id long, ids array<int>")
+    return map_texts(docs, ["doc_id"], run, _ENCODED, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -101,7 +103,7 @@ def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
         ids = codec.encode(batch["text"])
         return [batch["doc_id"], ids, codec.decode(ids)]
 
-    return map_texts(docs, ["doc_id"], run, "doc_id long, ids array<int>, decoded string")
+    return map_texts(docs, ["doc_id"], run, f"{_ENCODED}, decoded string", _SLICE_BYTES)
 
 
 class PieceCodec:
