@@ -139,7 +139,8 @@ class LineIndex:
         return (
             docs.selectExpr("struct(*) AS original", *_ROW_KEY)
             .join(positions, ["id", "text_hash"], "left")
-            .selectExpr("*", r"split(coalesce(original.text, ''), '\n') AS lines")
+            # A later filter would inline a plain projection, and split the text once per line.
+            .selectExpr("*", r"explode(array(split(coalesce(original.text, ''), '\n'))) AS lines")
             .selectExpr(
                 "original",
                 "lines",

@@ -62,6 +62,13 @@ def test_odd_rows_are_restored_exactly(spark, documents, tmp_path, broadcast_byt
     assert (kept.columns, kept.count()) == (docs.columns, len(rows) - 4)
 
 
+def test_a_text_of_very_many_lines(spark, documents, tmp_path):
+    own = [f"line {n}" for n in range(100_000)]
+    docs = documents(["\nmenu\n".join(own), "menu"])
+    index = LineIndex(spark, str(tmp_path), min_documents=2).insert(docs)
+    assert [row.text for row in index.drop_repeated_lines(docs).collect()] == ["\n".join(own)]
+
+
 def test_empty_table(spark, documents, tmp_path):
     index = LineIndex(spark, str(tmp_path)).insert(documents([]))
     assert index.deduplicate(documents([])).isEmpty()
