@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 
 import ahocorasick
 
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 340_000
 _REMEMBERED_TESTS = 1_000_000
 
 
