@@ -149,9 +149,11 @@ def _own_licenses(files: DataFrame, matcher: LicenseMatcher) -> DataFrame:
     """What each file says itself, and its `directory` with a slash at both ends."""
 
     def scan(batch: pa.RecordBatch) -> list:
-        legal = pc.match_substring_regex(batch["text"], _LEGAL_WORDING)
-        texts = pc.if_else(legal, batch["text"], None).to_pylist()
-        matches = [text and matcher.match(text) for text in texts]
+        legal = pc.match_substring_regex(batch["text"], _LEGAL_WORDING).to_pylist()
+        matches = [
+            matcher.match(text.as_py()) if is_legal else None
+            for text, is_legal in zip(batch["text"], legal)
+        ]
         return [
             batch["doc_id"],
             batch["path"],

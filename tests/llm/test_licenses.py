@@ -89,3 +89,9 @@ def test_files_inherit_from_the_nearest_licence_file(table):
 def test_a_licence_at_the_top_covers_everything(table):
     files = table("doc_id long, path string, text string", [(1, "LICENSE", MIT), (2, "a/b", "x")])
     assert scan_licenses(files).where("doc_id = 2").first().inherited_from == "/"
+
+
+def test_notices_are_found_in_every_slice_of_a_large_batch(table):
+    rows = [(n, f"{n}.txt", f"{LONG_TEXT}\nReleased under the MIT License.") for n in range(12)]
+    files = table("doc_id long, path string, text string", rows).coalesce(1)
+    assert [row.license for row in scan_licenses(files).collect()] == ["MIT"] * 12
