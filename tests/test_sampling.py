@@ -1,3 +1,4 @@
+import re
 from math import sqrt
 
 import numpy as np
@@ -8,7 +9,7 @@ from riskloom.operators.sampling import NoiseSchedule
 from riskloom.plans.features.applications import DOUBLE_COLUMNS
 from riskloom.plans.preparation import shuffles
 from riskloom.sources.tables import read_applications
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def test_folds_are_balanced_and_shuffled_anew_per_run(spark, data_dir, many_tasks):
@@ -94,3 +95,21 @@ def test_every_epoch_has_fresh_noise_at_its_own_rate(spark, data_dir, stored):
     assert abs(donors.notna().corr()[0][200]) < 0.03
     alone = frame(shuffles.scheduled_swap_noise(spark, data_dir, epochs=[250]))
     np.testing.assert_array_equal(alone.sort_values(cell).donor_id, donors[250])
+
+
+@pytest.fixture
+def too_many_donors(spark, tmp_path, monkeypatch):
+    """Rows beyond the broadcast limit, in files so small that Spark would broadcast them."""
+    monkeypatch.setattr(sampling, "BROADCAST_BYTES", 0)
+    spark.range(200).selectExpr("id", "double(id) AS x").write.parquet(f"{tmp_path}/rows")
+    return spark.read.parquet(f"{tmp_path}/rows")
+
+
+def donor_joins(cells):
+    cells.collect()
+    return set(re.findall(r"(\w+Join) \[_donor", plan_of(cells)))
+
+
+def test_scheduled_noise_never_broadcasts_a_large_table(too_many_donors):
+    cells = sampling.scheduled_swap_noise(too_many_donors, ["id"], ["x"], NoiseSchedule(), [0, 299])
+    assert donor_joins(cells) == {"SortMergeJoin"}
