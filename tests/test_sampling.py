@@ -113,3 +113,8 @@ def donor_joins(cells):
 def test_scheduled_noise_never_broadcasts_a_large_table(too_many_donors):
     cells = sampling.scheduled_swap_noise(too_many_donors, ["id"], ["x"], NoiseSchedule(), [0, 299])
     assert donor_joins(cells) == {"SortMergeJoin"}
+
+
+def test_plain_noise_never_broadcasts_a_large_table(too_many_donors):
+    cells = sampling.swap_noise(too_many_donors, ["id"], ["x"], 0.6)
+    assert donor_joins(cells) == {"SortMergeJoin"}
