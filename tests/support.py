@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import riskloom
 from riskloom.sources.schemas import SCHEMAS
@@ -43,6 +43,16 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return sorted(map(tuple, df.collect()), key=lambda row: [(x is None, x) for x in row])
 
 
+def feature_rows(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Labelled training rows with two features, the second of which has only five values."""
+    return spark.range(n_rows).selectExpr(
+        "'train' AS split",
+        "id AS sk_id_curr",
+        "int(id % 3 = 0) AS target",
+        "array(float(abs(sin(id))), float(id % 5 / 4)) AS features",
+    )
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain()
