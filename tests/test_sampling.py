@@ -118,3 +118,16 @@ def test_scheduled_noise_never_broadcasts_a_large_table(too_many_donors):
 def test_plain_noise_never_broadcasts_a_large_table(too_many_donors):
     cells = sampling.swap_noise(too_many_donors, ["id"], ["x"], 0.6)
     assert donor_joins(cells) == {"SortMergeJoin"}
+
+
+def test_donors_are_broadcast_only_within_the_sessions_limit(spark):
+    joins, results = [], []
+    for limit in ("1m", "4k", "-1"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        rows = session.range(200).selectExpr("id", "nullif(double(id % 50), 7) AS x")
+        cells = sampling.swap_noise(rows, ["id"], ["x"], 0.6)
+        joins.append(donor_joins(cells))
+        results.append(sorted(cells.collect()))
+    assert joins == [{"BroadcastHashJoin"}, {"SortMergeJoin"}, {"SortMergeJoin"}]
+    assert results[0] == results[1] == results[2]
